@@ -27,6 +27,7 @@ from .config import (
 from .operators.metrics import Roles, evaluate
 from .plans import analysis, audits, reports
 from .plans import base as B
+from .sources.sinks import materialize, merge_by_key, output_root, replace_tables, write_csv
 from .sources.tables import read_sources
 
 # Report date of reproducible runs; the live job passes today.
@@ -385,3 +386,112 @@ def score_key_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def decision_score_quality(spark: SparkSession, root: str) -> DataFrame:
     return audits.decision_score_quality(read_sources(spark, root)["fraud_decisions"], fraud_config())
+
+
+# ---- publishing, merges and streams ------------------------------------------------------------
+
+
+def _run_folder(spark: SparkSession, job: str, root: str) -> str:
+    """Output folder of a job for one source root, under the warehouse location."""
+    tag = format(abs(hash_text(root)), "x")
+    return output_root(spark, f"scorewatch/{job}/{tag}")
+
+
+def hash_text(text: str) -> int:
+    import zlib
+
+    return zlib.crc32(text.encode("utf-8"))
+
+
+def report_run_to(spark: SparkSession, root: str, target: str, as_of: dt.date | None = PINNED_AS_OF) -> DataFrame:
+    """The weekly monitoring run: publish the weekly, periods and baseline tables under
+    ``target`` and return the rows written per table.
+
+    The scored table is built once and cached for the three reports; all three are computed
+    and checkpointed before any published table is replaced.
+    """
+    from pyspark import StorageLevel
+
+    config = fraud_config(as_of=as_of)
+    scored = _scored(spark, root, config).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = {
+            "weekly": reports.metrics_over_time(scored, config),
+            "periods": reports.compare_periods(scored, config, column_order=PERIOD_COLUMNS),
+            "baseline": reports.baseline_series(scored, config),
+        }
+        counts = replace_tables(tables, target)
+    finally:
+        scored.unpersist()
+    return spark.createDataFrame(list(counts.items()), "table_name STRING, rows BIGINT")
+
+
+def report_run(spark: SparkSession, root: str) -> DataFrame:
+    return report_run_to(spark, root, _run_folder(spark, "report", root))
+
+
+def weekly_display_to_csv(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the weekly report as spreadsheet text to a CSV file set, replacing it."""
+    shown = weekly_display(spark, root)
+    write_csv(shown, path)
+    return spark.read.option("header", True).schema(shown.schema).csv(path)
+
+
+def decision_cleanup_to(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Write one row per decision id with ``valid_json`` to ``{target}/clean`` and the rows
+    whose score text is not valid JSON to ``{target}/quarantine``; return the clean table."""
+    clean = materialize(audits.decisions_with_validity(read_sources(spark, root)["fraud_decisions"]))
+    clean.write.mode("overwrite").parquet(f"{target}/clean")
+    clean.where(~F.col("valid_json")).write.mode("overwrite").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/clean")
+
+
+def decision_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    return decision_cleanup_to(spark, root, _run_folder(spark, "decision_cleanup", root))
+
+
+def weekly_metrics_merge_into(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Merge the recomputed weekly report into the table at ``path`` keyed by week."""
+    merge_by_key(spark, weekly_metrics(spark, root), path, ["created_week"])
+    return spark.read.parquet(path).orderBy("created_week")
+
+
+def weekly_metrics_merge(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_metrics_merge_into(spark, root, _run_folder(spark, "weekly_metrics_merge", root))
+
+
+def base_table_upsert_into(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Merge the base table recomputed from the current sources into the table at ``path``,
+    keyed by loan: changed labels and decisions update rows, loans that no longer qualify go."""
+    merge_by_key(spark, base_table(spark, root), path, ["loan_id"])
+    return spark.read.parquet(path)
+
+
+def base_table_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return base_table_upsert_into(spark, root, _run_folder(spark, "base_table_upsert", root))
+
+
+def latest_score_stream_into(spark: SparkSession, source: str, folder: str, files_per_batch=None) -> DataFrame:
+    """Stream the decision files under ``source`` into a per-application latest-score table
+    kept in ``folder`` (with its checkpoint), then read the table."""
+    from .streaming.decisions import read_latest_scores, run_latest_scores
+
+    run_latest_scores(spark, source, f"{folder}/table", f"{folder}/checkpoint", files_per_batch)
+    return read_latest_scores(spark, f"{folder}/table", fraud_config())
+
+
+def latest_score_stream(spark: SparkSession, root: str) -> DataFrame:
+    source = f"{root.rstrip('/')}/fraud_decisions.parquet"
+    return latest_score_stream_into(spark, source, _run_folder(spark, "latest_score_stream", root))
+
+
+def weekly_score_stream_into(spark: SparkSession, source: str, folder: str, files_per_batch=None) -> DataFrame:
+    from .streaming.decisions import read_weekly_scores, run_weekly_scores
+
+    run_weekly_scores(spark, source, f"{folder}/table", f"{folder}/checkpoint", fraud_config(), files_per_batch)
+    return read_weekly_scores(spark, f"{folder}/table")
+
+
+def weekly_score_stream(spark: SparkSession, root: str) -> DataFrame:
+    source = f"{root.rstrip('/')}/fraud_decisions.parquet"
+    return weekly_score_stream_into(spark, source, _run_folder(spark, "weekly_score_stream", root))

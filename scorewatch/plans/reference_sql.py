@@ -492,6 +492,39 @@ SELECT decision_week,
   count(*)::BIGINT AS decisions
 FROM q GROUP BY ALL"""
 
+LATEST_SCORE_STREAM_SQL = f"""
+WITH d AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_application_id ORDER BY created_at DESC, id DESC) AS k
+  FROM (SELECT DISTINCT id, customer_application_id, created_at, model_scores FROM fraud_decisions))
+SELECT customer_application_id, id AS decision_id, created_at AS decision_time,
+  coalesce({_score(_key_text('model_scores', 'risk/en-US/2.0.0'))},
+           {_score(_key_text('model_scores', 'risk/en-US/2.0.0/alt'))}) AS score
+FROM d WHERE k = 1"""
+
+WEEKLY_SCORE_STREAM_SQL = f"""
+WITH d AS (
+  SELECT date_trunc('week', created_at)::DATE AS decision_week,
+    coalesce({_score(_key_text('model_scores', 'risk/en-US/2.0.0'))},
+             {_score(_key_text('model_scores', 'risk/en-US/2.0.0/alt'))}) AS s
+  FROM (SELECT DISTINCT id, created_at, model_scores FROM fraud_decisions))
+SELECT decision_week, count(*)::BIGINT AS decisions,
+  count(*) FILTER (WHERE isfinite(s))::BIGINT AS scored,
+  sum(CASE WHEN isfinite(s) THEN s::DECIMAL(38,18) END)::DOUBLE / NULLIF(count(*) FILTER (WHERE isfinite(s)), 0)
+    AS avg_score
+FROM d GROUP BY decision_week ORDER BY decision_week"""
+
+DECISION_CLEANUP_SQL = """
+SELECT id, customer_application_id, created_at, decision, model_scores,
+  CASE WHEN model_scores IS NULL THEN NULL
+       ELSE json_valid(model_scores) AND regexp_matches(model_scores, '^[ \\t\\n\\r]*\\{') END AS valid_json
+FROM (SELECT DISTINCT id, customer_application_id, created_at, decision, model_scores FROM fraud_decisions)"""
+
+REPORT_RUN_SQL = f"""
+SELECT 'weekly' AS table_name, (SELECT count(*) FROM ({WEEKLY_METRICS_SQL}))::BIGINT AS rows
+UNION ALL SELECT 'periods', 10
+UNION ALL SELECT 'baseline', (SELECT count(*) FROM ({BASELINE_SERIES_SQL}))::BIGINT"""
+
+
 EXPECTED_SQL = {
     "base_table": BASE_TABLE_SQL,
     "base_table_log_duplicates": BASE_TABLE_LOG_DUPLICATES_SQL,
@@ -543,4 +576,10 @@ EXPECTED_SQL = {
     "pr_points": PR_POINTS_SQL,
     "period_row_counts": PERIOD_ROW_COUNTS_SQL,
     "decision_score_quality": DECISION_SCORE_QUALITY_SQL,
+    "latest_score_stream": LATEST_SCORE_STREAM_SQL,
+    "weekly_score_stream": WEEKLY_SCORE_STREAM_SQL,
+    "decision_cleanup": DECISION_CLEANUP_SQL,
+    "weekly_metrics_merge": WEEKLY_METRICS_SQL,
+    "base_table_upsert": BASE_TABLE_SQL,
+    "report_run": REPORT_RUN_SQL,
 }
