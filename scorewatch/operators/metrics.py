@@ -13,7 +13,8 @@ and running counts in descending score order are taken with a two-level prefix s
 3. a window inside each ``(group, bucket)`` adds the counts of higher scores in the bucket.
 
 No window ever holds a whole group, so one huge group (the overall period, or a week that
-holds most of the data) is spread over many tasks while the result stays exact.
+holds most of the data) is spread over many tasks while the result stays exact.  The cell
+table, which both levels read, is checkpointed once so the input is never computed twice.
 
 An optional weight column counts each row that many times, which reproduces a join that
 repeats rows without materialising the copies.
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import MonitorConfig
+from ..session import materialize
 
 # Exact decimal types for sums that must not depend on summation order.
 SCORE_SUM_TYPE = "decimal(38,18)"
@@ -232,7 +234,9 @@ def evaluate(
     sums = _row_sums(roles)
     names = list(sums)
     if any(m in RANKING_METRICS for m in metrics):
-        cells = cumulative_cells(score_cells(df, by, roles), by)
+        # The cells feed both the bucket offsets and the running sums; materialising them
+        # keeps the input from being computed twice.
+        cells = cumulative_cells(materialize(score_cells(df, by, roles)), by)
         tp_cum, fp_cum = F.col("_tp_cum"), F.col("_fp_cum")
         roc = F.col("_neg").cast(PAIR_SUM_TYPE) * (2 * tp_cum - F.col("_pos"))
         pr = F.when(F.col("_pos") > 0, F.col("_pos") * _ratio(tp_cum, tp_cum + fp_cum)).otherwise(
@@ -254,7 +258,7 @@ def evaluate(
 def curve_points(df: DataFrame, roles: Roles) -> DataFrame:
     """Per distinct score: ``threshold``, ``tp`` and ``fp`` of flagging rows with score >= it,
     with the totals ``positives`` and ``negatives`` of the whole table."""
-    cells = cumulative_cells(score_cells(df, [], roles), [])
+    cells = cumulative_cells(materialize(score_cells(df, [], roles)), [])
     totals = cells.agg(
         F.struct(F.sum("_pos").alias("p"), F.sum("_neg").alias("n"))
     ).scalar()

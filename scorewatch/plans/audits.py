@@ -316,13 +316,14 @@ def _table_checks(df: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
     one = sizes.select(
         F.struct("rows", (F.col("rows") - F.col("_distinct")).alias("repeated_rows"))
     ).scalar()
-    return conflicts.select(
+    return conflicts.withColumn("_sizes", one).select(
         F.lit(name).alias("table_name"),
         F.inline(
             F.array(
-                F.struct(F.lit("rows").alias("check_name"), one["rows"].alias("failures")),
+                F.struct(F.lit("rows").alias("check_name"), F.col("_sizes.rows").alias("failures")),
                 F.struct(
-                    F.lit("repeated_rows").alias("check_name"), one["repeated_rows"].alias("failures")
+                    F.lit("repeated_rows").alias("check_name"),
+                    F.col("_sizes.repeated_rows").alias("failures"),
                 ),
                 F.struct(
                     F.lit("conflicting_keys").alias("check_name"),

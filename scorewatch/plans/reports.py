@@ -7,6 +7,8 @@
 Periods may overlap, so rows are tagged with every period they fall in and the metrics are
 computed in one grouped pass over the tagged rows; period bounds that depend on the data (the
 first scored day) are taken with a scalar subquery rather than collected to the driver.
+Functions that read ``scored`` more than once (for a bound or the list of weeks) should get a
+materialised table, see :func:`scorewatch.session.materialize`.
 """
 
 from __future__ import annotations
@@ -167,10 +169,19 @@ def baseline_series(
     broadcast beyond one row of numbers.
     """
     values = baseline_values(scored, config, period, metrics, roles)
-    one = values.select(F.struct(*[F.col(m).cast("double").alias(m) for m in metrics])).scalar()
     weeks = scored.select(config.bucket).distinct()
-    return weeks.select(config.bucket, *[one[m].alias(f"{m}_baseline") for m in metrics]).orderBy(
-        config.bucket
+    return attach_row(weeks, values, metrics, "_baseline").orderBy(config.bucket)
+
+
+def attach_row(df: DataFrame, one_row: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
+    """Add the columns of a one-row DataFrame to every row of ``df``.
+
+    The row is read once as a scalar subquery holding a struct, so nothing is joined and the
+    one-row plan runs a single time whatever the number of columns.
+    """
+    packed = one_row.select(F.struct(*[F.col(c).cast("double").alias(c) for c in columns])).scalar()
+    return df.withColumn("_attached", packed).select(
+        *df.columns, *[F.col(f"_attached.{c}").alias(f"{c}{suffix}") for c in columns]
     )
 
 
@@ -198,11 +209,11 @@ def metric_drift(
     current: str = "last30_values",
 ) -> DataFrame:
     """Per metric: the baseline value, the current value and their absolute difference."""
-    one = baseline.select(F.struct(*[F.col(m).cast("double").alias(m) for m in metrics])).scalar()
+    with_base = attach_row(comparison, baseline, metrics, "__base")
     base_value = F.element_at(
-        F.create_map(*[x for m in metrics for x in (F.lit(m), one[m])]), F.col("metric")
+        F.create_map(*[x for m in metrics for x in (F.lit(m), F.col(f"{m}__base"))]), F.col("metric")
     )
-    return comparison.select(
+    return with_base.select(
         "metric",
         base_value.alias("baseline_value"),
         F.col(current).alias("current_value"),
@@ -213,8 +224,8 @@ def week_vs_baseline(
     weekly: DataFrame, baseline: DataFrame, bucket: str, metrics: Sequence[str] = REPORT_METRICS
 ) -> DataFrame:
     """Long form: one row per (bucket, metric) with the value, baseline and difference."""
-    one = baseline.select(F.struct(*[F.col(m).cast("double").alias(m) for m in metrics])).scalar()
-    long = weekly.select(
+    wide = attach_row(weekly, baseline, metrics, "__base")
+    long = wide.select(
         bucket,
         F.inline(
             F.array(
@@ -222,7 +233,7 @@ def week_vs_baseline(
                     F.struct(
                         F.lit(m).alias("metric"),
                         F.col(m).cast("double").alias("value"),
-                        one[m].alias("baseline_value"),
+                        F.col(f"{m}__base").alias("baseline_value"),
                     )
                     for m in metrics
                 ]

@@ -14,18 +14,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir, materialize
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder: ``spark.checkpoint.dir`` if set, else a folder under
-    the warehouse location (shared storage on a cluster)."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    folder = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir()
+__all__ = [
+    "ensure_checkpoint_dir", "materialize", "output_root", "replace_tables", "write_csv",
+    "table_exists", "merge_by_key",
+]
 
 
 def output_root(spark: SparkSession, name: str) -> str:
@@ -33,12 +27,6 @@ def output_root(spark: SparkSession, name: str) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + name
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and cut its lineage with a reliable checkpoint."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def replace_tables(
     tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet"
 ) -> dict[str, int]:
