@@ -219,6 +219,14 @@ def cumulative_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def check_roles(df: DataFrame, by: Sequence[str], roles: Roles) -> None:
+    """Fail early, with the missing names, when ``df`` lacks a key or role column."""
+    needed = [*by, roles.label, roles.prediction, roles.score, roles.amount, roles.weight]
+    missing = [c for c in needed if c is not None and c not in df.columns]
+    if missing:
+        raise ValueError(f"columns {missing} are missing; the table has {df.columns}")
+
+
 def evaluate(
     df: DataFrame,
     by: Sequence[str],
@@ -231,6 +239,7 @@ def evaluate(
     The output has the ``by`` columns then one column per metric, in the given order.
     """
     by = list(by)
+    check_roles(df, by, roles)
     sums = _row_sums(roles)
     names = list(sums)
     if any(m in RANKING_METRICS for m in metrics):

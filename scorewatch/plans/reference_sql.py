@@ -525,6 +525,19 @@ UNION ALL SELECT 'periods', 10
 UNION ALL SELECT 'baseline', (SELECT count(*) FROM ({BASELINE_SERIES_SQL}))::BIGINT"""
 
 
+def _display(v: str) -> str:
+    text = f"CAST(CAST({v} AS DECIMAL(38,10)) AS VARCHAR)"
+    stripped = f"regexp_replace(regexp_replace({text}, '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')"
+    return f"CASE WHEN {v} IS NULL OR {v} = 0 THEN '' ELSE {stripped} END AS {v}"
+
+
+WEEKLY_DISPLAY_SQL = (
+    "SELECT strftime(created_week, '%Y-%m-%d') AS created_week, "
+    + ", ".join(_display(m) for m in TEN)
+    + f" FROM ({WEEKLY_METRICS_SQL})"
+)
+
+
 EXPECTED_SQL = {
     "base_table": BASE_TABLE_SQL,
     "base_table_log_duplicates": BASE_TABLE_LOG_DUPLICATES_SQL,
@@ -582,4 +595,5 @@ EXPECTED_SQL = {
     "weekly_metrics_merge": WEEKLY_METRICS_SQL,
     "base_table_upsert": BASE_TABLE_SQL,
     "report_run": REPORT_RUN_SQL,
+    "weekly_display": WEEKLY_DISPLAY_SQL,
 }
