@@ -538,6 +538,50 @@ WEEKLY_DISPLAY_SQL = (
 )
 
 
+# Keys and references of the source tables, for the quality report.
+QUALITY_TABLES = {
+    "customers": "id", "customer_applications": "id", "loans": "id", "fraud_decisions": "id",
+    "customer_fraud_reasons": "id", "confirmed_fraud_logs": "id", "verification_decisions": "id",
+    "installments": "loan_id, installment_number", "fraud_reason_types": "id",
+}
+QUALITY_REFERENCES = (
+    ("loans", "customer_application_id", "customer_applications", "id"),
+    ("loans", "customer_id", "customers", "id"),
+    ("customer_applications", "customer_id", "customers", "id"),
+    ("fraud_decisions", "customer_application_id", "customer_applications", "id"),
+    ("verification_decisions", "customer_application_id", "customer_applications", "id"),
+    ("customer_fraud_reasons", "customer_id", "customers", "id"),
+    ("customer_fraud_reasons", "customer_fraud_reason_type_id", "fraud_reason_types", "id"),
+    ("confirmed_fraud_logs", "customer_id", "customers", "id"),
+    ("installments", "loan_id", "loans", "id"),
+)
+SOURCE_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    [
+        f"""SELECT '{t}' AS table_name, 'rows' AS check_name, (SELECT count(*) FROM {t})::BIGINT AS failures
+        UNION ALL SELECT '{t}', 'repeated_rows',
+          ((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT
+        UNION ALL SELECT '{t}', 'conflicting_keys', (SELECT count(*) FROM (
+          SELECT {k} FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k} HAVING count(*) > 1))::BIGINT"""
+        for t, k in QUALITY_TABLES.items()
+    ]
+    + [
+        f"""SELECT '{t}', '{t}.{c}', (SELECT count(*) FROM {t} x WHERE x.{c} IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM {g} y WHERE y.{gc} = x.{c}))::BIGINT"""
+        for t, c, g, gc in QUALITY_REFERENCES
+    ]
+)
+
+SCORE_KEY_USAGE_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT id, created_at, model_scores FROM fraud_decisions
+  WHERE json_valid(model_scores) AND regexp_matches(model_scores, '^[ \\t\\n\\r]*\\{{')),
+k AS (SELECT id, created_at, model_scores, unnest(json_keys(model_scores)) AS model_key FROM d),
+v AS (SELECT id, created_at, model_key, json_extract(model_scores, '$."' || model_key || '"') AS val FROM k)
+SELECT date_trunc('week', created_at)::DATE AS decision_week, model_key, count(*)::BIGINT AS decisions,
+  count(*) FILTER (WHERE isfinite({_score("json_extract_string(val, '$.score')")}))::BIGINT AS numeric_scores
+FROM v WHERE json_type(val) = 'OBJECT' AND json_extract(val, '$.score') IS NOT NULL
+GROUP BY ALL"""
+
 EXPECTED_SQL = {
     "base_table": BASE_TABLE_SQL,
     "base_table_log_duplicates": BASE_TABLE_LOG_DUPLICATES_SQL,
@@ -596,4 +640,6 @@ EXPECTED_SQL = {
     "base_table_upsert": BASE_TABLE_SQL,
     "report_run": REPORT_RUN_SQL,
     "weekly_display": WEEKLY_DISPLAY_SQL,
+    "source_quality_report": SOURCE_QUALITY_REPORT_SQL,
+    "score_key_usage": SCORE_KEY_USAGE_SQL,
 }
