@@ -64,14 +64,14 @@ def distinct_loans(loans: DataFrame) -> DataFrame:
 def loans_since_launch(loans: DataFrame, config: MonitorConfig) -> DataFrame:
     """Distinct loans whose event time is strictly after launch; NULL times are left out.
 
-    Copies of a loan are identical rows, so they share an application id: hashing on the
-    application id serves both the removal of copies and the joins on the application that
-    follow, saving a shuffle of the loan table.
+    Copies are removed with a partial aggregate before the shuffle, so even a loan delivered
+    millions of times costs one row per task.  (Hashing on the application id first would save
+    the later shuffle for the application joins, but would send every copy of a loan to one
+    task.)
     """
     return (
         loans.where(after_launch(F.col(config.event_time), config.model_start))
         .select(*LOAN_COLUMNS)
-        .repartition("customer_application_id")
         .distinct()
     )
 
