@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import MonitorConfig
 from ..functions import scores as S
 from ..functions.time import midnight, week_start
+from ..operators.flags import customer_flags
 from ..operators.latest import latest_per_key
 from ..sources.tables import SCHEMAS, Sources
 from .base import distinct_loans, with_scores
@@ -176,8 +177,6 @@ def time_range(scored: DataFrame, config: MonitorConfig) -> DataFrame:
 
 
 def existence_flags(sources: Sources) -> DataFrame:
-    from ..operators.flags import customer_flags
-
     return customer_flags(
         sources["customers"], sources["customer_fraud_reasons"], sources["confirmed_fraud_logs"]
     )
@@ -195,7 +194,8 @@ def risk_tiers(sources: Sources) -> DataFrame:
     )
 
 
-def tier_name() -> "F.Column":
+def tier_name() -> Column:
+    """The identity-risk tier of a row: high, medium or low by the first set flag, else unknown."""
     return (
         F.when(F.col("risk_summary_identity_high") == 1, "high")
         .when(F.col("risk_summary_identity_medium") == 1, "medium")

@@ -13,7 +13,6 @@ materialised table, see :func:`scorewatch.session.materialize`.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -276,7 +275,3 @@ def period_sizes(
             )
         )
     return wide.select(F.inline(F.array(*entries)))
-
-
-def pinned(config: MonitorConfig, as_of: dt.date) -> MonitorConfig:
-    return config.with_(as_of=as_of)
