@@ -265,15 +265,10 @@ def weekly_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # ---- periods and baselines ------------------------------------------------------------------
 
 
-def _shared_scored(spark: SparkSession, root: str, config: MonitorConfig) -> DataFrame:
-    """The scored table materialised once, for reports that read it more than once."""
-    return materialize(_scored(spark, root, config))
-
-
 def _comparison(spark, root, periods, metrics=REPORT_METRICS, config=None) -> DataFrame:
     config = config or fraud_config()
     return reports.compare_periods(
-        _shared_scored(spark, root, config), config, periods, metrics, column_order=PERIOD_COLUMNS
+        _scored(spark, root, config), config, periods, metrics, column_order=PERIOD_COLUMNS
     )
 
 
@@ -303,7 +298,7 @@ def lagged_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def _baseline(spark, root, period, metrics=REPORT_METRICS) -> DataFrame:
     config = fraud_config()
-    return reports.baseline_series(_shared_scored(spark, root, config), config, period, metrics)
+    return reports.baseline_series(_scored(spark, root, config), config, period, metrics)
 
 
 def baseline_series(spark: SparkSession, root: str) -> DataFrame:
@@ -321,24 +316,26 @@ def baseline_series_trial(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_drift(spark: SparkSession, root: str) -> DataFrame:
     config = fraud_config()
-    scored = _shared_scored(spark, root, config)
-    base = reports.baseline_values(scored, config)
-    comparison = reports.compare_periods(scored, config, column_order=PERIOD_COLUMNS)
+    scored = _scored(spark, root, config)
+    cells = reports.day_cells(scored, config)
+    base = reports.baseline_values(scored, config, cells=cells)
+    comparison = reports.compare_periods(scored, config, column_order=PERIOD_COLUMNS, cells=cells)
     return reports.metric_drift(base, comparison)
 
 
 def weekly_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
     config = fraud_config()
-    scored = _shared_scored(spark, root, config)
-    weekly = reports.metrics_over_time(scored, config)
-    base = reports.baseline_values(scored, config)
+    scored = _scored(spark, root, config)
+    cells = reports.day_cells(scored, config)
+    weekly = reports.weekly_from_cells(cells, config)
+    base = reports.baseline_values(scored, config, cells=cells)
     return reports.week_vs_baseline(weekly, base, config.bucket)
 
 
 def period_row_counts(spark: SparkSession, root: str) -> DataFrame:
     config = fraud_config()
     periods = [*config.periods, config.baseline]
-    return reports.period_sizes(_shared_scored(spark, root, config), config, periods)
+    return reports.period_sizes(_scored(spark, root, config), config, periods)
 
 
 def time_range(spark: SparkSession, root: str) -> DataFrame:
@@ -412,15 +409,16 @@ def report_run_to(spark: SparkSession, root: str, target: str, as_of: dt.date |
     """The weekly monitoring run: publish the weekly, periods and baseline tables under
     ``target`` and return the rows written per table.
 
-    The scored table is built once and checkpointed for the three reports; all three are
-    computed and checkpointed before any published table is replaced.
+    The scored rows are reduced once to checkpointed day cells, from which all three reports
+    are computed; all three are checkpointed before any published table is replaced.
     """
     config = fraud_config(as_of=as_of)
-    scored = _shared_scored(spark, root, config)
+    scored = _scored(spark, root, config)
+    cells = reports.day_cells(scored, config)
     tables = {
-        "weekly": reports.metrics_over_time(scored, config),
-        "periods": reports.compare_periods(scored, config, column_order=PERIOD_COLUMNS),
-        "baseline": reports.baseline_series(scored, config),
+        "weekly": reports.weekly_from_cells(cells, config),
+        "periods": reports.compare_periods(scored, config, column_order=PERIOD_COLUMNS, cells=cells),
+        "baseline": reports.baseline_series(scored, config, cells=cells),
     }
     counts = replace_tables(tables, target)
     return spark.createDataFrame(list(counts.items()), "table_name STRING, rows BIGINT")

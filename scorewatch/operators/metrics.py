@@ -41,6 +41,8 @@ BUCKETS_PER_OCTAVE = 1024
 _MAX_OCTAVES = 1100
 
 COUNT_METRICS = ("tp", "fp", "fn", "tn", "n", "rows", "positives", "negatives")
+# Additive sums carried by a score cell; any grouping of cells can be summed again.
+CELL_SUMS = ("_pos", "_neg", "_tp", "_fp", "_fn", "_tn", "_sum_s", "_a_missed", "_a_pos", "_a_all")
 RANKING_METRICS = ("auc_pr", "auc_roc")
 
 
@@ -227,35 +229,34 @@ def check_roles(df: DataFrame, by: Sequence[str], roles: Roles) -> None:
         raise ValueError(f"columns {missing} are missing; the table has {df.columns}")
 
 
-def evaluate(
-    df: DataFrame,
-    by: Sequence[str],
-    metrics: Sequence[str],
-    roles: Roles,
-) -> DataFrame:
-    """Metrics per group of ``by`` (no keys: one row over all of ``df``).
+def rollup_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Re-group cells to coarser keys ``by`` (for example days to weeks); all sums add up."""
+    sums = [c for c in cells.columns if c in CELL_SUMS]
+    return cells.groupBy(*by, "_s").agg(*_resum(sums))
 
-    ``df`` must hold the role columns; rows whose score is unusable should be removed first.
-    The output has the ``by`` columns then one column per metric, in the given order.
-    """
+
+def evaluate_cells(cells: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Metrics per group of ``by`` from score cells (see :func:`score_cells`)."""
     by = list(by)
-    check_roles(df, by, roles)
-    sums = _row_sums(roles)
-    names = list(sums)
+    names = [c for c in cells.columns if c in CELL_SUMS and c not in ("_pos", "_neg")]
     if any(m in RANKING_METRICS for m in metrics):
         # The cells feed both the bucket offsets and the running sums; materialising them
-        # keeps the input from being computed twice.
-        cells = cumulative_cells(materialize(score_cells(df, by, roles)), by)
+        # keeps their input from being computed twice.
+        cum = cumulative_cells(materialize(cells), by)
         tp_cum, fp_cum = F.col("_tp_cum"), F.col("_fp_cum")
         roc = F.col("_neg").cast(PAIR_SUM_TYPE) * (2 * tp_cum - F.col("_pos"))
         pr = F.when(F.col("_pos") > 0, F.col("_pos") * _ratio(tp_cum, tp_cum + fp_cum)).otherwise(
             F.lit(0.0)
         )
-        agg = cells.groupBy(*by).agg(
+        agg = cum.groupBy(*by).agg(
             *_resum(names), F.sum(roc).alias("_roc_num"), F.sum(pr).alias("_pr_num")
         )
     else:
-        agg = df.groupBy(*by).agg(*[v.alias(k) for k, v in sums.items()])
+        agg = cells.groupBy(*by).agg(*_resum(names))
+    return _finish(agg, by, metrics)
+
+
+def _finish(agg: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     n = F.col("_tp") + F.col("_fp") + F.col("_fn") + F.col("_tn")
     # A global aggregate over no rows still yields one row; its ratios are undefined.
     cols = [
@@ -264,6 +265,26 @@ def evaluate(
     return agg.select(*by, *cols)
 
 
+def evaluate(
+    df: DataFrame,
+    by: Sequence[str],
+    metrics: Sequence[str],
+    roles: Roles,
+) -> DataFrame:
+    """Metrics per group of ``by`` (no keys: one row over all of ``df``).
+
+    ``df`` must hold the role columns; rows whose score is unusable should be removed first.
+    The output has the ``by`` columns then one column per metric, in the given order.
+    """
+    by = list(by)
+    check_roles(df, by, roles)
+    if any(m in RANKING_METRICS for m in metrics):
+        return evaluate_cells(score_cells(df, by, roles), by, metrics)
+    sums = _row_sums(roles)
+    agg = df.groupBy(*by).agg(*[v.alias(k) for k, v in sums.items()])
+    return _finish(agg, by, metrics)
+
+
 def curve_points(df: DataFrame, roles: Roles) -> DataFrame:
     """Per distinct score: ``threshold``, ``tp`` and ``fp`` of flagging rows with score >= it,
     with the totals ``positives`` and ``negatives`` of the whole table."""

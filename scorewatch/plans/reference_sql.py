@@ -582,6 +582,28 @@ SELECT date_trunc('week', created_at)::DATE AS decision_week, model_key, count(*
 FROM v WHERE json_type(val) = 'OBJECT' AND json_extract(val, '$.score') IS NOT NULL
 GROUP BY ALL"""
 
+_BASELINE_ROW = metrics_sql("bsrc", [], TEN, order=False)
+_BASELINE_CTES = (
+    "bsrc AS (SELECT * FROM scored WHERE created_date >= TIMESTAMP '2018-09-15' "
+    f"AND created_date < TIMESTAMP '2018-11-14'), bl AS (WITH {_BASELINE_ROW}), "
+    "bl_long AS (SELECT metric, value AS baseline_value FROM (SELECT * FROM bl) "
+    "UNPIVOT INCLUDE NULLS (value FOR metric IN (" + ", ".join(TEN) + ")))"
+)
+
+METRIC_DRIFT_SQL = (
+    _with(base_ctes(), _BASELINE_CTES)
+    + f"""SELECT pc.metric, b.baseline_value, pc.last30_values AS current_value,
+  abs(pc.last30_values - b.baseline_value) AS abs_drift
+FROM ({PERIOD_COMPARISON_SQL}) pc JOIN bl_long b ON b.metric = pc.metric"""
+)
+
+WEEKLY_VS_BASELINE_SQL = (
+    _with(base_ctes(), _BASELINE_CTES)
+    + f"""SELECT w.created_week, w.metric, w.value, b.baseline_value, w.value - b.baseline_value AS difference
+FROM (SELECT * FROM ({WEEKLY_METRICS_SQL}) UNPIVOT INCLUDE NULLS (value FOR metric IN ({", ".join(TEN)}))) w
+JOIN bl_long b ON b.metric = w.metric"""
+)
+
 EXPECTED_SQL = {
     "base_table": BASE_TABLE_SQL,
     "base_table_log_duplicates": BASE_TABLE_LOG_DUPLICATES_SQL,
@@ -642,4 +664,6 @@ EXPECTED_SQL = {
     "weekly_display": WEEKLY_DISPLAY_SQL,
     "source_quality_report": SOURCE_QUALITY_REPORT_SQL,
     "score_key_usage": SCORE_KEY_USAGE_SQL,
+    "metric_drift": METRIC_DRIFT_SQL,
+    "weekly_vs_baseline": WEEKLY_VS_BASELINE_SQL,
 }

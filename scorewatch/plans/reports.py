@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ..config import AS_OF, FIRST_SEEN, MODEL_START, REPORT_METRICS, MonitorConfig, Period
 from ..functions.display import date_text, number_text
 from ..functions.time import bucket_of, midnight
-from ..operators.metrics import Roles, evaluate
+from ..operators.metrics import Roles, evaluate, evaluate_cells, rollup_cells, score_cells
+from ..session import materialize
 
 
 def metrics_over_time(
@@ -39,9 +40,23 @@ def metrics_over_time(
     return evaluate(df, [name], metrics, roles).orderBy(name)
 
 
-def first_seen(scored: DataFrame, config: MonitorConfig) -> Column:
-    """The date of the earliest event time, as a scalar subquery."""
-    return scored.agg(F.min(F.to_date(F.col(config.event_time)))).scalar()
+def day_cells(scored: DataFrame, config: MonitorConfig, roles: Roles | None = None) -> DataFrame:
+    """The scored rows reduced to one cell per (day, at-midnight flag, score), checkpointed.
+
+    Every period bound is a date compared at midnight, so a day and whether the event fell
+    exactly at midnight decide membership in any period; weeks are unions of days.  The cells
+    carry all additive sums, so the comparison, baseline and weekly reports are computed from
+    this small table instead of the loan-level rows.
+    """
+    t = F.col(config.event_time)
+    day = F.to_date(t)
+    rows = scored.withColumn("_day", day).withColumn("_at_midnight", t == midnight(day))
+    return materialize(score_cells(rows, ["_day", "_at_midnight"], roles or Roles.of(config)))
+
+
+def first_seen(cells: DataFrame) -> Column:
+    """The first day with a scored row, as a scalar subquery over day cells."""
+    return cells.agg(F.min("_day")).scalar()
 
 
 def anchor_date(anchor: str, offset: int, config: MonitorConfig, seen: Column | None) -> Column:
@@ -66,11 +81,19 @@ def period_bounds(
     return start, end
 
 
-def in_period(t: Column, period: Period, config: MonitorConfig, seen: Column | None) -> Column:
-    """Whether event time ``t`` falls in the period (dates compare as midnight)."""
+def in_period(period: Period, config: MonitorConfig, seen: Column | None) -> Column:
+    """Whether a day cell falls in the period, bounds being dates compared at midnight.
+
+    ``t >= midnight(start)`` is ``day >= start``; ``t > midnight(start)`` also needs the event
+    not to sit exactly at midnight of the start day; ``t < midnight(end)`` is ``day < end``.
+    """
     start, end = period_bounds(period, config, seen)
-    lo = t >= midnight(start) if period.include_start else t > midnight(start)
-    return lo if end is None else lo & (t < midnight(end))
+    day = F.col("_day")
+    if period.include_start:
+        lo = day >= start
+    else:
+        lo = (day > start) | ((day == start) & ~F.col("_at_midnight"))
+    return lo if end is None else lo & (day < end)
 
 
 def _needs_first_seen(periods: Sequence[Period]) -> bool:
@@ -79,25 +102,22 @@ def _needs_first_seen(periods: Sequence[Period]) -> bool:
     )
 
 
-def tag_periods(
-    scored: DataFrame, config: MonitorConfig, periods: Sequence[Period]
-) -> DataFrame:
-    """One row per (row, period it falls in); rows outside every period are dropped."""
-    seen = first_seen(scored, config) if _needs_first_seen(periods) else None
-    t = F.col(config.event_time)
-    tags = F.array(*[F.when(in_period(t, p, config, seen), F.lit(p.name)) for p in periods])
-    return scored.withColumn("period", F.explode(F.array_compact(tags)))
+def tag_periods(cells: DataFrame, config: MonitorConfig, periods: Sequence[Period]) -> DataFrame:
+    """One row per (day cell, period it falls in); cells outside every period are dropped."""
+    seen = first_seen(cells) if _needs_first_seen(periods) else None
+    tags = F.array(*[F.when(in_period(p, config, seen), F.lit(p.name)) for p in periods])
+    return cells.withColumn("period", F.explode(F.array_compact(tags)))
 
 
 def period_metrics(
-    scored: DataFrame,
+    cells: DataFrame,
     config: MonitorConfig,
     periods: Sequence[Period],
     metrics: Sequence[str] = REPORT_METRICS,
-    roles: Roles | None = None,
 ) -> DataFrame:
-    """One row per non-empty period with its metrics."""
-    return evaluate(tag_periods(scored, config, periods), ["period"], metrics, roles or Roles.of(config))
+    """One row per non-empty period with its metrics, from day cells."""
+    tagged = rollup_cells(tag_periods(cells, config, periods), ["period"])
+    return evaluate_cells(tagged, ["period"], metrics)
 
 
 def compare_periods(
@@ -107,11 +127,16 @@ def compare_periods(
     metrics: Sequence[str] = REPORT_METRICS,
     roles: Roles | None = None,
     column_order: Sequence[str] | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """A metric-by-period table: one row per metric in the given order and one
-    ``<period>_values`` column per period, NULL for a period with no rows."""
+    ``<period>_values`` column per period, NULL for a period with no rows.
+
+    ``cells`` may pass day cells already built from ``scored`` (see :func:`day_cells`).
+    """
     periods = list(periods or config.periods)
-    by_period = period_metrics(scored, config, periods, metrics, roles)
+    cells = cells if cells is not None else day_cells(scored, config, roles)
+    by_period = period_metrics(cells, config, periods, metrics)
     names = list(column_order or sorted(p.name for p in periods))
     # A global aggregate always yields one row, so every metric row exists even when a
     # period (or all of them) is empty.
@@ -147,12 +172,18 @@ def baseline_values(
     period: Period | None = None,
     metrics: Sequence[str] = REPORT_METRICS,
     roles: Roles | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """One row of metrics over the baseline period (all NULL when it is empty)."""
     period = period or config.baseline
-    seen = first_seen(scored, config) if _needs_first_seen([period]) else None
-    rows = scored.where(in_period(F.col(config.event_time), period, config, seen))
-    return evaluate(rows, [], metrics, roles or Roles.of(config))
+    cells = cells if cells is not None else day_cells(scored, config, roles)
+    seen = first_seen(cells) if _needs_first_seen([period]) else None
+    inside = rollup_cells(cells.where(in_period(period, config, seen)), [])
+    return evaluate_cells(inside, [], metrics)
+
+
+def observed_weeks(cells: DataFrame, bucket: str) -> DataFrame:
+    return cells.select(F.trunc(F.col("_day"), "week").alias(bucket)).distinct()
 
 
 def baseline_series(
@@ -161,15 +192,24 @@ def baseline_series(
     period: Period | None = None,
     metrics: Sequence[str] = REPORT_METRICS,
     roles: Roles | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """The baseline metrics repeated on every observed week of the scored table.
 
     The single baseline row is attached as a scalar subquery, so nothing is joined or
     broadcast beyond one row of numbers.
     """
-    values = baseline_values(scored, config, period, metrics, roles)
-    weeks = scored.select(config.bucket).distinct()
-    return attach_row(weeks, values, metrics, "_baseline").orderBy(config.bucket)
+    cells = cells if cells is not None else day_cells(scored, config, roles)
+    values = baseline_values(scored, config, period, metrics, roles, cells)
+    return attach_row(observed_weeks(cells, config.bucket), values, metrics, "_baseline").orderBy(
+        config.bucket
+    )
+
+
+def weekly_from_cells(cells: DataFrame, config: MonitorConfig, metrics: Sequence[str] = REPORT_METRICS) -> DataFrame:
+    """The weekly report from day cells."""
+    weeks = rollup_cells(cells.withColumn(config.bucket, F.trunc(F.col("_day"), "week")), [config.bucket])
+    return evaluate_cells(weeks, [config.bucket], metrics).orderBy(config.bucket)
 
 
 def attach_row(df: DataFrame, one_row: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
@@ -243,13 +283,13 @@ def week_vs_baseline(
 
 
 def period_sizes(
-    scored: DataFrame, config: MonitorConfig, periods: Sequence[Period]
+    scored: DataFrame, config: MonitorConfig, periods: Sequence[Period], cells: DataFrame | None = None
 ) -> DataFrame:
     """Per period: first included date, first excluded date, rows and positives."""
-    seen = first_seen(scored, config) if _needs_first_seen(periods) else None
-    tagged = tag_periods(scored, config, periods)
-    counts = tagged.groupBy("period").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.col(config.label)).cast("long").alias("positives")
+    cells = cells if cells is not None else day_cells(scored, config)
+    seen = first_seen(cells) if _needs_first_seen(periods) else None
+    counts = tag_periods(cells, config, periods).groupBy("period").agg(
+        F.sum(F.col("_pos") + F.col("_neg")).alias("rows"), F.sum("_pos").alias("positives")
     )
     wide = counts.agg(
         *[
