@@ -235,14 +235,19 @@ def rollup_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     return cells.groupBy(*by, "_s").agg(*_resum(sums))
 
 
-def evaluate_cells(cells: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Metrics per group of ``by`` from score cells (see :func:`score_cells`)."""
+def evaluate_cells(
+    cells: DataFrame, by: Sequence[str], metrics: Sequence[str], shared_input: bool = True
+) -> DataFrame:
+    """Metrics per group of ``by`` from score cells (see :func:`score_cells`).
+
+    The cells feed both the bucket offsets and the running sums.  With ``shared_input`` they
+    are checkpointed first so their input is computed once; pass ``False`` when the cells are
+    a cheap re-grouping of an already checkpointed table.
+    """
     by = list(by)
     names = [c for c in cells.columns if c in CELL_SUMS and c not in ("_pos", "_neg")]
     if any(m in RANKING_METRICS for m in metrics):
-        # The cells feed both the bucket offsets and the running sums; materialising them
-        # keeps their input from being computed twice.
-        cum = cumulative_cells(materialize(cells), by)
+        cum = cumulative_cells(materialize(cells) if shared_input else cells, by)
         tp_cum, fp_cum = F.col("_tp_cum"), F.col("_fp_cum")
         roc = F.col("_neg").cast(PAIR_SUM_TYPE) * (2 * tp_cum - F.col("_pos"))
         pr = F.when(F.col("_pos") > 0, F.col("_pos") * _ratio(tp_cum, tp_cum + fp_cum)).otherwise(

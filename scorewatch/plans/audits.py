@@ -305,25 +305,25 @@ REFERENCES = (
 
 
 def _table_checks(df: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
+    """Rows, repeated rows and conflicting keys of one table in a single chain of aggregates:
+    distinct rows with their copy counts, then per key the number of distinct rows."""
     variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    conflicts = variants.groupBy(*key).agg(F.count(F.lit(1)).alias("_variants")).agg(
-        F.count_if(F.col("_variants") >= 2).alias("conflicting_keys")
+    per_key = variants.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_variants"), F.sum("_copies").alias("_rows")
     )
-    sizes = variants.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("_distinct"),
+    totals = per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum("_variants"), F.lit(0)).cast("long").alias("_distinct"),
+        F.count_if(F.col("_variants") >= 2).alias("conflicting_keys"),
     )
-    one = sizes.select(
-        F.struct("rows", (F.col("rows") - F.col("_distinct")).alias("repeated_rows"))
-    ).scalar()
-    return conflicts.withColumn("_sizes", one).select(
+    return totals.select(
         F.lit(name).alias("table_name"),
         F.inline(
             F.array(
-                F.struct(F.lit("rows").alias("check_name"), F.col("_sizes.rows").alias("failures")),
+                F.struct(F.lit("rows").alias("check_name"), F.col("rows").alias("failures")),
                 F.struct(
                     F.lit("repeated_rows").alias("check_name"),
-                    F.col("_sizes.repeated_rows").alias("failures"),
+                    (F.col("rows") - F.col("_distinct")).alias("failures"),
                 ),
                 F.struct(
                     F.lit("conflicting_keys").alias("check_name"),

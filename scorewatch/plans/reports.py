@@ -117,7 +117,7 @@ def period_metrics(
 ) -> DataFrame:
     """One row per non-empty period with its metrics, from day cells."""
     tagged = rollup_cells(tag_periods(cells, config, periods), ["period"])
-    return evaluate_cells(tagged, ["period"], metrics)
+    return evaluate_cells(tagged, ["period"], metrics, shared_input=False)
 
 
 def compare_periods(
@@ -179,7 +179,7 @@ def baseline_values(
     cells = cells if cells is not None else day_cells(scored, config, roles)
     seen = first_seen(cells) if _needs_first_seen([period]) else None
     inside = rollup_cells(cells.where(in_period(period, config, seen)), [])
-    return evaluate_cells(inside, [], metrics)
+    return evaluate_cells(inside, [], metrics, shared_input=False)
 
 
 def observed_weeks(cells: DataFrame, bucket: str) -> DataFrame:
@@ -209,7 +209,7 @@ def baseline_series(
 def weekly_from_cells(cells: DataFrame, config: MonitorConfig, metrics: Sequence[str] = REPORT_METRICS) -> DataFrame:
     """The weekly report from day cells."""
     weeks = rollup_cells(cells.withColumn(config.bucket, F.trunc(F.col("_day"), "week")), [config.bucket])
-    return evaluate_cells(weeks, [config.bucket], metrics).orderBy(config.bucket)
+    return evaluate_cells(weeks, [config.bucket], metrics, shared_input=False).orderBy(config.bucket)
 
 
 def attach_row(df: DataFrame, one_row: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:

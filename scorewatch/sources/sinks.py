@@ -35,11 +35,13 @@ def replace_tables(
     Returns the number of rows written per table.
     """
     ready = {name: materialize(df) for name, df in tables.items()}
-    counts = {}
     for name, df in ready.items():
         df.write.mode("overwrite").format(fmt).save(f"{root.rstrip('/')}/{name}")
-        counts[name] = df.count()
-    return counts
+    sizes = [df.select(F.lit(name).alias("table_name")) for name, df in ready.items()]
+    combined = sizes[0]
+    for part in sizes[1:]:
+        combined = combined.unionByName(part)
+    return {r.table_name: r["count"] for r in combined.groupBy("table_name").count().collect()}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
