@@ -50,6 +50,7 @@ OVERALL_METRICS = (
 
 
 def fraud_config(as_of: dt.date | None = PINNED_AS_OF, **changes) -> MonitorConfig:
+    """The fraud model's configuration with the given report date and changes."""
     return MonitorConfig(as_of=as_of).with_(**changes)
 
 
@@ -77,41 +78,58 @@ def scored_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct decision: the retired model's score and the current model's preferred, fallback
+    and chosen scores read from the decision JSON."""
     return audits.json_scores(read_sources(spark, root)["fraud_decisions"], fraud_config())
 
 
 def latest_decision(spark: SparkSession, root: str) -> DataFrame:
+    """For each loan since launch: the application's latest decision made at or after the loan
+    (ties to the highest id) and its scores."""
     return B.latest_decision_per_loan(read_sources(spark, root), fraud_config())
 
 
 def latest_decision_tz(spark: SparkSession, root: str) -> DataFrame:
+    """As latest_decision, with decision times read as UTC and shifted to Chicago wall-clock time
+    before matching and ranking."""
     config = fraud_config(decision_tz=("UTC", "America/Chicago"))
     return B.latest_decision_per_loan(read_sources(spark, root), config)
 
 
 def existence_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: suspected fraud when any fraud reason exists, high-confidence fraud when the
+    indicator is set or a confirmed log exists, with both counts."""
     return audits.existence_flags(read_sources(spark, root))
 
 
 def risk_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Per application: the identity-risk tier flags of its most recent verification decision, NULL
+    when it has none."""
     return audits.risk_tiers(read_sources(spark, root))
 
 
 def cents_to_dollars(spark: SparkSession, root: str) -> DataFrame:
+    """Per loan: the cents amount as whole dollars (remainder dropped) and exactly, and whether it
+    matches the stored dollar amount."""
     return audits.cents_to_dollars(read_sources(spark, root)["loans"])
 
 
 def reason_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Every recorded fraud reason with the name and third-party flag of its reason type."""
     src = read_sources(spark, root)
     return audits.reason_lookup(src["customer_fraud_reasons"], src["fraud_reason_types"])
 
 
 def mature_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Loans whose first installment fell due at least 64 days before the report date, so their
+    fraud label has had time to mature."""
     src = read_sources(spark, root)
     return audits.mature_loans(src["loans"], src["installments"], PINNED_AS_OF, MATURITY_DAYS)
 
 
 def dropped_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Loans that never reach the base table, with the first structural reason: before launch,
+    missing application or missing customer."""
     return audits.dropped_loans(read_sources(spark, root), fraud_config())
 
 
@@ -119,44 +137,55 @@ def dropped_loans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, root: str) -> DataFrame:
+    """True and false positives and negatives of the thresholded score over all scored loans."""
     config = fraud_config()
     return evaluate(_scored(spark, root, config), [], ["tp", "fp", "fn", "tn", "n"], Roles.of(config))
 
 
 def weekly_precision_recall(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of the thresholded score for each week of loan creation."""
     config = fraud_config()
     return reports.metrics_over_time(_scored(spark, root, config), config, metrics=("precision", "recall"))
 
 
 def weekly_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts and the count-based rates (precision, recall, F1, false-positive, fraud and
+    missed-fraud rates, mean score) per week."""
     config = fraud_config()
     return reports.metrics_over_time(_scored(spark, root, config), config, metrics=WEEKLY_RATE_METRICS)
 
 
 def weekly_dollar_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Missed fraud dollars, their share of fraud dollars, and the fraud share of all dollars, per
+    week."""
     config = fraud_config()
     metrics = ("fraudmissed_dollar", "fraudmissed_dollar_rate", "fraudrate_dollar")
     return reports.metrics_over_time(_scored(spark, root, config), config, metrics=metrics)
 
 
 def weekly_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC AUC and average precision of the score per week, with the class counts."""
     config = fraud_config()
     metrics = ("auc_roc", "auc_pr", "positives", "negatives")
     return reports.metrics_over_time(_scored(spark, root, config), config, metrics=metrics)
 
 
 def overall_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC AUC and average precision over all scored loans as one group."""
     config = fraud_config()
     metrics = ("auc_roc", "auc_pr", "positives", "negatives")
     return evaluate(_scored(spark, root, config), [], metrics, Roles.of(config))
 
 
 def overall_auc_approx(spark: SparkSession, root: str) -> DataFrame:
+    """ROC AUC and average precision from a bounded score histogram, for quick checks on very large
+    tables."""
     config = fraud_config()
     return analysis.approximate_auc(_scored(spark, root, config), config)
 
 
 def overall_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """All sixteen metrics over the whole scored table in one row."""
     config = fraud_config()
     return evaluate(_scored(spark, root, config), [], OVERALL_METRICS, Roles.of(config))
 
@@ -168,16 +197,19 @@ def weekly_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The ten report metrics per calendar month of loan creation."""
     config = fraud_config()
     return reports.metrics_over_time(_scored(spark, root, config), config, "month", "created_month")
 
 
 def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The ten report metrics per calendar day of loan creation."""
     config = fraud_config()
     return reports.metrics_over_time(_scored(spark, root, config), config, "day", "created_day")
 
 
 def high_confidence_label_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly report with the high-confidence fraud flag as the label."""
     config = fraud_config()
     roles = Roles.of(config, label="high_confidence_fraud_indicator")
     return reports.metrics_over_time(_scored(spark, root, config), config, roles=roles)
@@ -193,6 +225,7 @@ def weekly_metrics_log_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_metrics_cents_amount(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly report with money taken from the cents amount by integer division."""
     config = fraud_config()
     scored = _scored(spark, root, config).withColumn(
         "_dollars_truncated", F.expr("amount_cents div 100").cast("long")
@@ -202,16 +235,20 @@ def weekly_metrics_cents_amount(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_metrics_tz(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly report built from decisions matched on Chicago wall-clock time."""
     config = fraud_config(decision_tz=("UTC", "America/Chicago"))
     return reports.metrics_over_time(_scored(spark, root, config), config)
 
 
 def processing_time_weekly_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly report with the loan's processing start time as event time throughout."""
     config = fraud_config(event_time="loan_processing_start_time", bucket="processing_week")
     return reports.metrics_over_time(_scored(spark, root, config), config)
 
 
 def mature_weekly_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly report over loans whose labels have matured (first installment at least 64 days
+    old)."""
     config = fraud_config()
     src = read_sources(spark, root)
     mature = audits.mature_loans(src["loans"], src["installments"], PINNED_AS_OF, MATURITY_DAYS)
@@ -220,11 +257,14 @@ def mature_weekly_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The ten metrics for every value of product, state, payment method, status and issued flag,
+    one grouped pass."""
     config = fraud_config()
     return analysis.segment_metrics(_scored(spark, root, config), config)
 
 
 def weekly_segment_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly report split by product type."""
     config = fraud_config()
     return evaluate(
         _scored(spark, root, config), [config.bucket, "product_type"], ["rows", *REPORT_METRICS],
@@ -233,6 +273,7 @@ def weekly_segment_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_tier_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The ten metrics per identity-risk tier of the loan's application."""
     config = fraud_config()
     src = read_sources(spark, root)
     tiers = audits.risk_tiers(src).select("customer_application_id", audits.tier_name().alias("_tier"))
@@ -243,21 +284,27 @@ def risk_tier_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts, precision, recall and F1 at thresholds 0.01 to 0.20, to show the effect of
+    moving the cut."""
     config = fraud_config()
     return analysis.threshold_sweep(_scored(spark, root, config), config)
 
 
 def roc_points(spark: SparkSession, root: str) -> DataFrame:
+    """The ROC curve: one point per distinct score."""
     config = fraud_config()
     return analysis.roc_points(_scored(spark, root, config), config)
 
 
 def pr_points(spark: SparkSession, root: str) -> DataFrame:
+    """The precision-recall curve: one point per distinct score."""
     config = fraud_config()
     return analysis.pr_points(_scored(spark, root, config), config)
 
 
 def weekly_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the score per week, to watch the score
+    distribution."""
     config = fraud_config()
     return analysis.score_quantiles(_scored(spark, root, config), config)
 
@@ -278,18 +325,24 @@ def period_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_comparison_exclusive(spark: SparkSession, root: str) -> DataFrame:
+    """The period comparison with every period open at its start instant."""
     return _comparison(spark, root, EXCLUSIVE_PERIODS)
 
 
 def period_comparison_module(spark: SparkSession, root: str) -> DataFrame:
+    """The period comparison with a first-30-days period open at both ends and the dollar fraud
+    rate."""
     return _comparison(spark, root, MODULE_PERIODS, REPORT_METRICS_WITH_DOLLAR_RATE)
 
 
 def period_comparison_trial(spark: SparkSession, root: str) -> DataFrame:
+    """The period comparison with the second month after first scoring and the dollar fraud rate."""
     return _comparison(spark, root, TRIAL_PERIODS, REPORT_METRICS_WITH_DOLLAR_RATE)
 
 
 def lagged_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The last 30 days against the 30 before, with the report date moved back 60 days so labels
+    can mature."""
     config = fraud_config(as_of=PINNED_AS_OF - dt.timedelta(days=LABEL_LAG_DAYS))
     periods = [p for p in config.periods if p.name in ("last30", "prev30")]
     scored = _scored(spark, root, config)
@@ -307,14 +360,18 @@ def baseline_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def baseline_series_module(spark: SparkSession, root: str) -> DataFrame:
+    """The launch baseline over the 30 days after launch, open bounds, with the dollar fraud rate."""
     return _baseline(spark, root, MODULE_BASELINE, REPORT_METRICS_WITH_DOLLAR_RATE)
 
 
 def baseline_series_trial(spark: SparkSession, root: str) -> DataFrame:
+    """The launch baseline from launch to 60 days after the first scored day, with the dollar fraud
+    rate."""
     return _baseline(spark, root, TRIAL_BASELINE, REPORT_METRICS_WITH_DOLLAR_RATE)
 
 
 def metric_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per metric: the launch baseline value, the last-30-days value and their absolute difference."""
     config = fraud_config()
     scored = _scored(spark, root, config)
     cells = reports.day_cells(scored, config)
@@ -324,6 +381,8 @@ def metric_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Each week's metric values beside the launch baseline, with the difference, in long form for
+    alerting."""
     config = fraud_config()
     scored = _scored(spark, root, config)
     cells = reports.day_cells(scored, config)
@@ -333,12 +392,15 @@ def weekly_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bounds, scored rows and positives of each comparison period and of the baseline period."""
     config = fraud_config()
     periods = [*config.periods, config.baseline]
     return reports.period_sizes(_scored(spark, root, config), config, periods)
 
 
 def time_range(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest and latest scored loan times and the number of observed weeks: the anchor and
+    freshness check of the report."""
     config = fraud_config()
     return audits.time_range(_scored(spark, root, config), config)
 
@@ -347,6 +409,7 @@ def time_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def single_class_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks whose scored loans all carry one label, where ROC AUC is undefined."""
     config = fraud_config()
     return reports.single_class_buckets(_scored(spark, root, config), config)
 
@@ -358,35 +421,46 @@ def weekly_display(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_fallback_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per week: scored loans whose score came from the preferred key or fell back to the
+    alternative key."""
     config = fraud_config()
     return audits.score_fallback_usage(_scored(spark, root, config), config)
 
 
 def weekly_score_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per week: monitored loans, scored loans, loans without a qualifying decision and loans whose
+    chosen decision has no usable score."""
     config = fraud_config()
     return audits.score_coverage(B.monitored_loans(read_sources(spark, root), config), config)
 
 
 def unscored_loan_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Why each monitored loan without a usable score drops out of the metrics."""
     config = fraud_config()
     return audits.unscored_loan_reasons(B.monitored_loans(read_sources(spark, root), config), config)
 
 
 def fraud_reason_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per fraud reason type: customers carrying it and how many of their monitored loans were
+    scored and flagged."""
     config = fraud_config()
     src = read_sources(spark, root)
     return audits.fraud_reason_type_counts(src, B.monitored_loans(src, config), config)
 
 
 def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per source table: rows, repeated rows, conflicting keys and dangling references, as counts."""
     return audits.source_quality_report(read_sources(spark, root))
 
 
 def score_key_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of decisions and model key: decisions carrying the key with a score, and how many
+    scores are finite numbers."""
     return audits.score_key_usage(read_sources(spark, root)["fraud_decisions"])
 
 
 def decision_score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per week: decisions classed by whether their JSON yields a usable current-model score."""
     return audits.decision_score_quality(read_sources(spark, root)["fraud_decisions"], fraud_config())
 
 
@@ -400,6 +474,7 @@ def _run_folder(spark: SparkSession, job: str, root: str) -> str:
 
 
 def hash_text(text: str) -> int:
+    """A stable short hash of a path, to keep outputs of different table folders apart."""
     import zlib
 
     return zlib.crc32(text.encode("utf-8"))
@@ -425,6 +500,7 @@ def report_run_to(spark: SparkSession, root: str, target: str, as_of: dt.date |
 
 
 def report_run(spark: SparkSession, root: str) -> DataFrame:
+    """The monitoring run for a table folder, published under the warehouse location."""
     return report_run_to(spark, root, _run_folder(spark, "report", root))
 
 
@@ -445,6 +521,8 @@ def decision_cleanup_to(spark: SparkSession, root: str, target: str) -> DataFram
 
 
 def decision_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Clean decision table and invalid-JSON quarantine for a table folder, under the warehouse
+    location."""
     return decision_cleanup_to(spark, root, _run_folder(spark, "decision_cleanup", root))
 
 
@@ -455,6 +533,7 @@ def weekly_metrics_merge_into(spark: SparkSession, root: str, path: str) -> Data
 
 
 def weekly_metrics_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly report merged into its stored table under the warehouse location."""
     return weekly_metrics_merge_into(spark, root, _run_folder(spark, "weekly_metrics_merge", root))
 
 
@@ -466,6 +545,7 @@ def base_table_upsert_into(spark: SparkSession, root: str, path: str) -> DataFra
 
 
 def base_table_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The base table merged into its stored table under the warehouse location."""
     return base_table_upsert_into(spark, root, _run_folder(spark, "base_table_upsert", root))
 
 
@@ -479,11 +559,15 @@ def latest_score_stream_into(spark: SparkSession, source: str, folder: str, file
 
 
 def latest_score_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The latest-decision stream over a folder's decision table, kept under the warehouse
+    location."""
     source = f"{root.rstrip('/')}/fraud_decisions.parquet"
     return latest_score_stream_into(spark, source, _run_folder(spark, "latest_score_stream", root))
 
 
 def weekly_score_stream_into(spark: SparkSession, source: str, folder: str, files_per_batch=None) -> DataFrame:
+    """Stream the decision files under ``source`` into per-week counts kept in ``folder``, then
+    read the table."""
     from .streaming.decisions import read_weekly_scores, run_weekly_scores
 
     run_weekly_scores(spark, source, f"{folder}/table", f"{folder}/checkpoint", fraud_config(), files_per_batch)
@@ -491,5 +575,7 @@ def weekly_score_stream_into(spark: SparkSession, source: str, folder: str, file
 
 
 def weekly_score_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per decision week: distinct decisions, finite current-model scores and their mean,
+    maintained as a stream."""
     source = f"{root.rstrip('/')}/fraud_decisions.parquet"
     return weekly_score_stream_into(spark, source, _run_folder(spark, "weekly_score_stream", root))

@@ -69,16 +69,20 @@ def _batch_writer(table: str):
     return write
 
 
-def _run(updates: DataFrame, table: str, checkpoint: str, name: str):
-    query = (
+def _run(updates: DataFrame, table: str, checkpoint: str, name: str, every: str | None = None):
+    """Start the query.  ``every=None`` processes what is available and stops (a scheduled
+    job); an interval such as ``"1 minute"`` keeps it running and returns the live query."""
+    writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(table))
         .option("checkpointLocation", checkpoint)
         .queryName(name)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if every is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    else:
+        query = writer.trigger(processingTime=every).start()
     return query
 
 
@@ -93,11 +97,13 @@ def latest_decision_updates(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_latest_scores(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch=None):
-    """Process every decision file available under ``source`` and upsert the latest decision
-    per application into ``table``."""
-    return _run(latest_decision_updates(decision_stream(spark, source, files_per_batch)), table, checkpoint,
-                "latest_scores")
+def run_latest_scores(
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch=None, every=None
+):
+    """Upsert the latest decision per application from the decision files under ``source``
+    into ``table``."""
+    updates = latest_decision_updates(decision_stream(spark, source, files_per_batch))
+    return _run(updates, table, checkpoint, "latest_scores", every)
 
 
 def read_latest_scores(spark: SparkSession, table: str, config: MonitorConfig) -> DataFrame:
@@ -130,11 +136,17 @@ def weekly_score_updates(stream: DataFrame, config: MonitorConfig) -> DataFrame:
 
 
 def run_weekly_scores(
-    spark: SparkSession, source: str, table: str, checkpoint: str, config: MonitorConfig, files_per_batch=None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    config: MonitorConfig,
+    files_per_batch=None,
+    every=None,
 ):
-    """Process every decision file available under ``source`` and upsert per-week counts."""
+    """Upsert per-week decision and score counts from the decision files under ``source``."""
     updates = weekly_score_updates(decision_stream(spark, source, files_per_batch), config)
-    return _run(updates, table, checkpoint, "weekly_scores")
+    return _run(updates, table, checkpoint, "weekly_scores", every)
 
 
 def read_weekly_scores(spark: SparkSession, table: str) -> DataFrame:
