@@ -171,7 +171,7 @@ def _metrics_query(src_cte: str, keys, metrics, ctes: str | None = None, **kw) -
 BASE_TABLE_SQL = _with(base_ctes()) + f"SELECT {BASE_COLUMNS} FROM base"
 
 BASE_TABLE_LOG_DUPLICATES_SQL = _with(base_ctes()) + f"""SELECT {BASE_COLUMNS}
-FROM base b JOIN (SELECT unnest(range(0, 1000000)) AS i) n ON n.i < greatest(b.confirmed_logs, 1)"""
+FROM (SELECT *, unnest(range(greatest(confirmed_logs, 1))) AS copy FROM base)"""
 
 SCORED_TABLE_SQL = _with(base_ctes()) + f"SELECT {BASE_COLUMNS}, prediction FROM scored"
 

@@ -94,3 +94,14 @@ def test_bucket_order_never_contradicts_score_order(spark):
     df = spark.createDataFrame([(v,) for v in values], "s DOUBLE")
     buckets = [r.b for r in df.select(score_bucket(F.col("s")).alias("b")).orderBy("s").collect()]
     assert buckets == sorted(buckets)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows_strategy)
+def test_confusion_counts_sum_to_rows(spark, rows):
+    df = frame(spark, rows).withColumn("p", (F.col("s") > 0.25).cast("int"))
+    got = {r.g: r for r in evaluate(df, ["g"], ["tp", "fp", "fn", "tn", "n", "positives"], ROLES).collect()}
+    for g in {r[0] for r in rows}:
+        r = got[g]
+        assert r.tp + r.fp + r.fn + r.tn == r.n == sum(1 for x in rows if x[0] == g)
+        assert r.positives == sum(1 for x in rows if x[0] == g and x[1] == 1)
