@@ -58,3 +58,25 @@ def test_decision_cleanup_quarantines_invalid_json(spark, workdir):
     quarantine = spark.read.parquet(os.path.join(target, "quarantine"))
     assert quarantine.count() == clean.where(~F.col("valid_json")).count() > 0
     assert clean.count() == clean.select("id").distinct().count()
+
+
+def test_base_table_merge_relabels_loans_when_late_rows_arrive(spark, workdir):
+    from scorewatch.config import MonitorConfig
+    from scorewatch.plans import base as B
+    from scorewatch.sources.tables import read_sources, Sources
+
+    full = read_sources(spark, data_dir("odd"))
+    names = ("customer_applications", "loans", "customers", "customer_fraud_reasons",
+             "fraud_decisions", "confirmed_fraud_logs")
+    early = Sources.of(spark, **{n: full[n] for n in names})
+    # The first run sees only the reasons and decisions recorded before 2019.
+    early._frames["customer_fraud_reasons"] = full["customer_fraud_reasons"].where("created_at < '2019-01-01'")
+    early._frames["fraud_decisions"] = full["fraud_decisions"].where("created_at < '2019-01-01'")
+    config = MonitorConfig()
+    path = os.path.join(workdir, "base")
+    merge_by_key(spark, B.base_table(early, config), path, ["loan_id"])
+    counts = merge_by_key(spark, B.base_table(full, config), path, ["loan_id"])
+    assert counts["updated"] > 0
+    stored = spark.read.parquet(path)
+    assert stored.count() == stored.select("loan_id").distinct().count()
+    assert diff_rows(rows(stored), rows(B.base_table(full, config))) is None
