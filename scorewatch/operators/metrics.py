@@ -173,16 +173,6 @@ def _metric(name: str) -> Column:
     raise ValueError(f"unknown metric {name!r}")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL; keeps the left key columns."""
-    lhs, rhs = left.alias("_l"), right.alias("_r")
-    cond = [F.col(f"_l.`{k}`").eqNullSafe(F.col(f"_r.`{k}`")) for k in keys]
-    extra = [c for c in right.columns if c not in keys]
-    return lhs.join(rhs, cond, "inner").select(
-        *[F.col(f"_l.`{c}`") for c in left.columns], *[F.col(f"_r.`{c}`") for c in extra]
-    )
-
-
 def score_cells(df: DataFrame, by: Sequence[str], roles: Roles) -> DataFrame:
     """One row per distinct ``(group, score)`` with positive and negative counts and sums."""
     sums = _row_sums(roles)
@@ -197,23 +187,30 @@ def score_cells(df: DataFrame, by: Sequence[str], roles: Roles) -> DataFrame:
 
 
 def cumulative_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``_tp_cum`` and ``_fp_cum``: positives and negatives with score >= this cell's."""
+    """Add ``_tp_cum`` and ``_fp_cum``: positives and negatives with score >= this cell's.
+
+    The group keys travel as one struct column ``_g``: struct equality treats NULL fields as
+    equal, so a NULL segment still meets its own offsets, and the join and the running window
+    share one partitioning on ``(_g, _b)`` instead of shuffling the cells twice.
+    """
     by = list(by)
-    bucketed = cells.withColumn("_b", score_bucket(F.col("_s")))
-    totals = bucketed.groupBy(*by, "_b").agg(
+    group = ["_g"] if by else []
+    extra = [F.struct(*by).alias("_g")] if by else []
+    bucketed = cells.select("*", *extra, score_bucket(F.col("_s")).alias("_b"))
+    totals = bucketed.groupBy(*group, "_b").agg(
         F.sum("_pos").alias("_bpos"), F.sum("_neg").alias("_bneg")
     )
-    higher = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(
+    higher = Window.partitionBy(*group).orderBy(F.col("_b").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
-        *by,
+        *group,
         "_b",
         F.coalesce(F.sum("_bpos").over(higher), F.lit(0)).alias("_pos_above"),
         F.coalesce(F.sum("_bneg").over(higher), F.lit(0)).alias("_neg_above"),
     )
-    joined = _null_safe_join(bucketed, offsets, by + ["_b"])
-    running = Window.partitionBy(*by, "_b").orderBy(F.col("_s").desc()).rowsBetween(
+    joined = bucketed.join(offsets, [*group, "_b"], "inner")
+    running = Window.partitionBy(*group, "_b").orderBy(F.col("_s").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return joined.withColumn("_tp_cum", F.col("_pos_above") + F.sum("_pos").over(running)).withColumn(
