@@ -414,12 +414,20 @@ def single_class_weeks(spark: SparkSession, root: str) -> DataFrame:
     return reports.single_class_buckets(_scored(spark, root, config), config)
 
 
-def weekly_display(spark: SparkSession, root: str) -> DataFrame:
-    """The weekly report as spreadsheet text."""
+def weekly_display_text(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly report as spreadsheet text: week as yyyy-MM-dd, NULL and zero metrics blank."""
     config = fraud_config()
     return reports.for_display(reports.metrics_over_time(_scored(spark, root, config), config), config.bucket)
 
 
+def weekly_display(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly report as spreadsheet text, also written as a CSV file set with a header under
+    the warehouse location (replacing the previous one)."""
+    shown = materialize(weekly_display_text(spark, root))
+    write_csv(shown, _run_folder(spark, "weekly_display", root))
+    return shown
+
+
 def score_fallback_usage(spark: SparkSession, root: str) -> DataFrame:
     """Per week: scored loans whose score came from the preferred key or fell back to the
     alternative key."""
@@ -506,7 +514,7 @@ def report_run(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_display_to_csv(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Write the weekly report as spreadsheet text to a CSV file set, replacing it."""
-    shown = weekly_display(spark, root)
+    shown = materialize(weekly_display_text(spark, root))
     write_csv(shown, path)
     return spark.read.option("header", True).schema(shown.schema).csv(path)
 

@@ -47,7 +47,7 @@ def test_display_csv_round_trip(spark, workdir):
     path = os.path.join(workdir, "weekly_csv")
     jobs.weekly_display_to_csv(spark, root, path)
     back = jobs.weekly_display_to_csv(spark, root, path)
-    expected = jobs.weekly_display(spark, root)
+    expected = jobs.weekly_display_text(spark, root)
     got = [tuple("" if v is None else v for v in r) for r in back.collect()]
     assert diff_rows(got, rows(expected)) is None
 
