@@ -547,9 +547,12 @@ def weekly_metrics_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def base_table_upsert_into(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Merge the base table recomputed from the current sources into the table at ``path``,
-    keyed by loan: changed labels and decisions update rows, loans that no longer qualify go."""
-    merge_by_key(spark, base_table(spark, root), path, ["loan_id"])
-    return spark.read.parquet(path)
+    keyed by loan: changed labels and decisions update rows, loans that no longer qualify go.
+    The stored table is partitioned by week and only weeks holding a changed loan are
+    rewritten."""
+    fresh = base_table(spark, root)
+    merge_by_key(spark, fresh, path, ["loan_id"], partition_by="created_week")
+    return spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
 
 
 def base_table_upsert(spark: SparkSession, root: str) -> DataFrame:

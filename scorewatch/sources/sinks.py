@@ -64,25 +64,42 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_by_key(
-    spark: SparkSession, fresh: DataFrame, path: str, keys: Sequence[str]
+    spark: SparkSession,
+    fresh: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition_by: str | None = None,
 ) -> dict[str, int]:
     """Make the table stored at ``path`` equal ``fresh``, keyed by ``keys``.
 
-    Rows are classified against the stored table (inserted, updated, deleted, unchanged), and
-    the table is rewritten only when something changed.  ``fresh`` is checkpointed first, so
-    the rewrite never reads the files it replaces, and a rerun after a stop converges to the
-    same table without duplicate keys.
+    Rows are classified against the stored table (inserted, updated, deleted, unchanged) and
+    the table is rewritten only where something changed.  With ``partition_by`` the table is
+    stored partitioned by that column and only the partitions holding a changed row are
+    replaced (dynamic partition overwrite); if a touched partition would be left empty the whole
+    table is rewritten, since an overwrite cannot drop a partition.  ``fresh`` is checkpointed
+    first, so a rewrite never reads the files it replaces, and a rerun after a stop converges to
+    the same table without duplicate keys.
     """
     ready = materialize(fresh)
     counts = {"inserted": 0, "updated": 0, "deleted": 0, "unchanged": 0}
+
+    def write_all() -> None:
+        writer = ready.write.mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+
     if not table_exists(spark, path):
-        ready.write.mode("overwrite").parquet(path)
+        write_all()
         counts["inserted"] = ready.count()
         return counts
-    stored = spark.read.parquet(path).select(*fresh.columns)
+    stored = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
     cols = [c for c in fresh.columns if c not in keys]
-    new = ready.select(*keys, F.struct(*cols).alias("_new"), F.lit(True).alias("_in_new"))
-    old = stored.select(*keys, F.struct(*cols).alias("_old"), F.lit(True).alias("_in_old"))
+    part = F.col(partition_by) if partition_by else F.lit(None)
+    new = ready.select(
+        *keys, F.struct(*cols).alias("_new"), F.lit(True).alias("_in_new"), part.alias("_pn")
+    )
+    old = stored.select(
+        *keys, F.struct(*cols).alias("_old"), F.lit(True).alias("_in_old"), part.alias("_po")
+    )
     cond = [new[k].eqNullSafe(old[k]) for k in keys]
     state = (
         F.when(F.col("_in_old").isNull(), "inserted")
@@ -90,8 +107,25 @@ def merge_by_key(
         .when(~F.col("_new").eqNullSafe(F.col("_old")), "updated")
         .otherwise("unchanged")
     )
-    for row in new.join(old, cond, "full_outer").groupBy(state.alias("s")).count().collect():
-        counts[row.s] = row["count"]
-    if counts["inserted"] or counts["updated"] or counts["deleted"]:
-        ready.write.mode("overwrite").parquet(path)
+    # At most four states times the pairs of partition values: a small summary.
+    summary = new.join(old, cond, "full_outer").groupBy(state.alias("s"), "_pn", "_po").count().collect()
+    fresh_parts, touched = set(), set()
+    for row in summary:
+        counts[row.s] += row["count"]
+        if row._pn is not None:
+            fresh_parts.add(row._pn)
+        if row.s != "unchanged":
+            touched.update([row._pn, row._po])
+    if not (counts["inserted"] or counts["updated"] or counts["deleted"]):
+        return counts
+    if partition_by is None or None in touched or not touched <= fresh_parts:
+        write_all()
+        return counts
+    (
+        ready.where(F.col(partition_by).isin(sorted(touched)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(path)
+    )
     return counts

@@ -74,9 +74,34 @@ def test_base_table_merge_relabels_loans_when_late_rows_arrive(spark, workdir):
     early._frames["fraud_decisions"] = full["fraud_decisions"].where("created_at < '2019-01-01'")
     config = MonitorConfig()
     path = os.path.join(workdir, "base")
-    merge_by_key(spark, B.base_table(early, config), path, ["loan_id"])
-    counts = merge_by_key(spark, B.base_table(full, config), path, ["loan_id"])
+    merge_by_key(spark, B.base_table(early, config), path, ["loan_id"], partition_by="created_week")
+    fresh = B.base_table(full, config)
+    counts = merge_by_key(spark, fresh, path, ["loan_id"], partition_by="created_week")
     assert counts["updated"] > 0
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
     assert stored.count() == stored.select("loan_id").distinct().count()
     assert diff_rows(rows(stored), rows(B.base_table(full, config))) is None
+
+
+def test_partitioned_merge_rewrites_only_touched_weeks_and_drops_emptied_ones(spark, workdir):
+    root = data_dir("odd")
+    fresh = jobs.base_table(spark, root)
+    path = os.path.join(workdir, "base")
+    week_a, week_b = [r.created_week for r in fresh.select("created_week").distinct().orderBy("created_week").take(2)]
+    # Stored: week_a with one loan relabelled, plus a made-up week that no longer has loans.
+    stale = fresh.withColumn(
+        "suspected_fraud",
+        F.when(F.col("created_week") == F.lit(week_a), 1 - F.col("suspected_fraud")).otherwise(F.col("suspected_fraud")),
+    ).unionByName(fresh.where(F.col("created_week") == F.lit(week_b)).withColumn("loan_id", -F.col("loan_id"))
+                  .withColumn("created_week", F.lit("2031-01-06").cast("date")))
+    merge_by_key(spark, stale, path, ["loan_id"], partition_by="created_week")
+    counts = merge_by_key(spark, fresh, path, ["loan_id"], partition_by="created_week")
+    assert counts["updated"] > 0 and counts["deleted"] > 0
+    stored = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
+    assert diff_rows(rows(stored), rows(fresh)) is None
+    # Relabelling only: the partitions are replaced in place.
+    relabel = fresh.withColumn("issued", F.when(F.col("created_week") == F.lit(week_b), 1 - F.col("issued")).otherwise(F.col("issued")))
+    counts = merge_by_key(spark, relabel, path, ["loan_id"], partition_by="created_week")
+    assert counts["updated"] > 0 and counts["deleted"] == 0
+    stored = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
+    assert diff_rows(rows(stored), rows(relabel)) is None
