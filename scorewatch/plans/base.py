@@ -22,6 +22,7 @@ from ..functions import scores as S
 from ..functions.time import after_launch, shift_zone, week_start
 from ..operators.flags import customer_flags
 from ..operators.latest import chosen_if, latest_per_key
+from ..operators.skew import hot_keys, salted_join
 from ..sources.tables import Sources
 
 BASE_COLUMNS = (
@@ -160,9 +161,23 @@ def monitored_loans(sources: Sources, config: MonitorConfig) -> DataFrame:
     flags = customer_flags(
         sources["customers"], sources["customer_fraud_reasons"], sources["confirmed_fraud_logs"]
     )
-    rows = attach_latest_decision(
-        loans.join(apps, "customer_application_id", "inner"), latest, config.event_time
-    ).join(flags, "customer_id", "inner")
+    # One customer may hold a large share of all loans: the flag join spreads such customers
+    # over salted partitions (see operators.skew).
+    loan_counts = (
+        sources["loans"]
+        .where(after_launch(F.col(config.event_time), config.model_start))
+        .groupBy("customer_id")
+        .count()
+    )
+    rows = salted_join(
+        attach_latest_decision(
+            loans.join(apps, "customer_application_id", "inner"), latest, config.event_time
+        ),
+        flags,
+        "customer_id",
+        hot_keys(loan_counts, "customer_id"),
+        row_id="loan_id",
+    )
     event = F.col(config.event_time)
     issued = F.when(F.col("status").isin(*config.issued_statuses), 1).otherwise(0)
     return rows.select(
