@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 DEFAULT_HOT_SHARE = 0.001
 DEFAULT_SALTS = 64
 
@@ -27,10 +29,11 @@ DEFAULT_SALTS = 64
 def hot_keys(counts: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """Keys whose row count exceeds ``hot_share`` of all rows; ``counts`` has ``key, count``.
 
-    At most ``1 / hot_share`` keys qualify, whatever the data size.
+    At most ``1 / hot_share`` keys qualify, whatever the data size.  The list is checkpointed
+    (it is tiny) so both sides of a salted join read it without recomputing the counts.
     """
     total = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("count") > total * F.lit(hot_share)).select(key)
+    return materialize(counts.where(F.col("count") > total * F.lit(hot_share)).select(key))
 
 
 def salted_join(
