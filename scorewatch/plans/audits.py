@@ -17,6 +17,7 @@ from ..functions import scores as S
 from ..functions.time import midnight, week_start
 from ..operators.flags import customer_flags
 from ..operators.latest import latest_per_key
+from ..operators.skew import hot_keys, salted_join
 from ..sources.tables import SCHEMAS, Sources
 from .base import distinct_loans, with_scores
 
@@ -113,7 +114,15 @@ def dropped_loans(sources: Sources, config: MonitorConfig) -> DataFrame:
     customers = sources["customers"].select(
         F.col("id").alias("customer_id"), F.lit(True).alias("_has_customer")
     )
-    joined = loans.join(apps, "customer_application_id", "left").join(customers, "customer_id", "left")
+    loan_counts = sources["loans"].groupBy("customer_id").count()
+    joined = salted_join(
+        loans.join(apps, "customer_application_id", "left"),
+        customers,
+        "customer_id",
+        hot_keys(loan_counts, "customer_id"),
+        row_id="loan_id",
+        how="left",
+    )
     launch = midnight(config.model_start)
     reason = (
         F.when(~F.coalesce(F.col(config.event_time) > launch, F.lit(False)), "before_launch")
@@ -335,12 +344,23 @@ def _table_checks(df: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
 
 
 def _reference_check(sources: Sources, table: str, column: str, target: str, target_col: str) -> DataFrame:
-    refs = sources[table].select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
+    """Rows of ``table`` whose non-NULL ``column`` matches no ``target`` row.
+
+    References are counted per distinct value first (a partial aggregate), so a value that
+    fills a third of the table is one row when it meets the anti join.
+    """
+    refs = (
+        sources[table]
+        .select(F.col(column).alias("_ref"))
+        .where(F.col("_ref").isNotNull())
+        .groupBy("_ref")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
     keys = sources[target].select(F.col(target_col).alias("_ref"))
     return refs.join(keys, "_ref", "left_anti").agg(
         F.lit(table).alias("table_name"),
         F.lit(f"{table}.{column}").alias("check_name"),
-        F.count(F.lit(1)).alias("failures"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"),
     )
 
 
