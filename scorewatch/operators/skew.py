@@ -5,8 +5,8 @@ single customer (an internal test account, a platform partner) holds a large sha
 loans, that task holds that share of the data.  Adaptive execution only splits joins whose
 inputs are plain shuffles, which an aggregated dimension is not, so the split is made here:
 
-1. keys holding more than ``hot_share`` of the fact rows are *hot*; there are at most
-   ``1 / hot_share`` of them, which bounds what is broadcast;
+1. the ``top`` keys with the most fact rows are *hot* (any key holding more than ``1 / top``
+   of the rows is among them), which bounds what is broadcast;
 2. each fact row of a hot key gets a salt from a hash of its own id, spreading the key over
    ``salts`` partitions; other rows get salt 0;
 3. the dimension row of each hot key is repeated once per salt, other rows once;
@@ -20,20 +20,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
-
-DEFAULT_HOT_SHARE = 0.001
+# How many of the heaviest keys are salted; this bounds what is broadcast.
+DEFAULT_HOT_KEYS = 1000
 DEFAULT_SALTS = 64
 
 
-def hot_keys(counts: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys whose row count exceeds ``hot_share`` of all rows; ``counts`` has ``key, count``.
+def hot_keys(counts: DataFrame, key: str, top: int = DEFAULT_HOT_KEYS) -> DataFrame:
+    """The ``top`` keys with the most rows; ``counts`` has ``key, count``.
 
-    At most ``1 / hot_share`` keys qualify, whatever the data size.  The list is checkpointed
-    (it is tiny) so both sides of a salted join read it without recomputing the counts.
+    Any key holding more than ``1 / top`` of all rows is among them, and the list never has
+    more than ``top`` rows, whatever the data size.  Only the choice of salted keys is bounded:
+    every other key still joins, through the ordinary shuffle.
     """
-    total = counts.agg(F.sum("count")).scalar()
-    return materialize(counts.where(F.col("count") > total * F.lit(hot_share)).select(key))
+    return counts.orderBy(F.col("count").desc(), F.col(key)).limit(top).select(key)
 
 
 def salted_join(

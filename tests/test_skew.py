@@ -14,7 +14,7 @@ def test_hot_key_is_spread_and_result_is_unchanged(spark):
     ).unionByName(spark.createDataFrame([(99999, 500)], "fact_id BIGINT, k BIGINT"))
     dims = spark.range(0, 100).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
     counts = facts.groupBy("k").count()
-    hot = hot_keys(counts, "k", hot_share=0.05)
+    hot = hot_keys(counts, "k", top=1)
     assert [r.k for r in hot.collect()] == [7]
     joined = salted_join(facts, dims, "k", hot, row_id="fact_id", salts=16)
     plain = facts.join(dims, "k", "inner")
