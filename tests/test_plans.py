@@ -28,3 +28,15 @@ def test_overall_auc_windows_are_partitioned(spark):
     text = plan_text(jobs.overall_auc(spark, data_dir("odd")))
     # Running counts inside a score bucket are partitioned by the bucket, never by nothing.
     assert "_b#" in text and "Window [" in text
+
+
+def test_customer_join_is_salted_with_a_bounded_broadcast(spark):
+    text = plan_text(jobs.base_table(spark, data_dir("odd")))
+    assert "_salt" in text
+    # The salted keys come from a top-k, so the broadcast side is bounded by construction.
+    assert "TakeOrderedAndProject(limit=1000" in text or "limit=1000" in text
+
+
+def test_reference_checks_aggregate_before_the_anti_join(spark):
+    text = plan_text(jobs.source_quality_report(spark, data_dir("odd")))
+    assert "LeftAnti" in text and "partial_count" in text
