@@ -46,3 +46,11 @@ def test_nan_from_preferred_key_wins(spark):
     v = S.parse_scores(F.col("t"))
     s = S.first_score([S.key_score(v, KEY), S.key_score(v, KEY + "/alt")])
     assert math.isnan(df.select(s.alias("s")).first().s)
+
+
+def test_key_with_null_value_is_still_a_key(spark):
+    # Made-up decision texts for the test.
+    texts = ['{"risk/en-US/2.0.0": null}', '{"risk/en-US/2.0.0": {}}', '{"other": 1}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.h for r in df.select(S.has_key(S.parse_scores(F.col("t")), KEY).alias("h")).collect()]
+    assert got == [True, True, False]
