@@ -1,0 +1 @@
+"""Structured Streaming views of the decision feed."""
