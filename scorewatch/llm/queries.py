@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bpe import encode_and_decode
 from .packing import pack_documents
 
 # Tokenizer files are found in this folder unless a caller names another.
@@ -33,3 +34,14 @@ def pack_digests(pieces: DataFrame) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def coded_texts(spark: SparkSession, root: str, tokenizer_dir: str = TOKENIZER_DIR) -> DataFrame:
+    """Every document encoded and decoded again, as the number of tokens and two digests."""
+    coded = encode_and_decode(read(spark, root, "documents"), f"{tokenizer_dir}/word_bpe_49k.json")
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
