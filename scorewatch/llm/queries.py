@@ -13,11 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .bpe import encode_and_decode
+from .exact_dedup import exact_duplicates
+from .language import identify_languages, train
 from .packing import pack_documents
+from .quality import judge_quality
+from .simhash import near_duplicates
 
 # Tokenizer files are found in this folder unless a caller names another.
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
 
+# A quarter of all documents never takes part in training, so that accuracy can be measured.
+HELD_OUT = F.expr("crc32(CAST(doc_id AS STRING)) % 4 = 2")
+
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
@@ -45,3 +52,29 @@ def coded_texts(spark: SparkSession, root: str, tokenizer_dir: str = TOKENIZER_D
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read(spark, root, "documents")
+    found = identify_languages(docs, train(docs.where(~HELD_OUT)))
+    return found.select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document and whether it is kept."""
+    return judge_quality(read(spark, root, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by SimHashes of three-word shingles that differ in at most two bits."""
+    found = near_duplicates(read(spark, root, "documents"), shingle=3, distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that stays of its equals, and how many equals there are."""
+    found = exact_duplicates(read(spark, root, "documents"))
+    return found.select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"), "keep_file"
+    )
