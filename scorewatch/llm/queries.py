@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .bpe import encode_and_decode
 from .exact_dedup import exact_duplicates
 from .language import identify_languages, train
+from .line_dedup import apply_bitmaps, keep_bitmaps
 from .packing import pack_documents
 from .quality import judge_quality
 from .simhash import near_duplicates
@@ -78,3 +79,10 @@ def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"), "keep_file"
     )
+
+
+def line_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that five or more documents share, as a digest."""
+    docs = read(spark, root, "documents")
+    cut = apply_bitmaps(docs, keep_bitmaps(docs))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
