@@ -7,7 +7,7 @@ relatives are only ever told apart from each other, by machines trained on nothi
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .text import annotate
+
 # Families of languages by ISO 639-1 code.  A label outside this list is a family of its own.
 FAMILIES = {
     "germanic": "af da de en fo fy is lb nb nl nn no sv yi",
@@ -176,14 +178,14 @@ def identify_languages(
     Only the text is looked at.  A NULL text, or one without a letter, is ``und`` with score 0, as
     is every text if nothing was learned.  An empty table gives no rows.
     """
-    kept = [docs.schema[c] for c in carry]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "lang_pred string, score double"])
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def identify() -> Callable[[list[str]], list[pa.Array]]:
         identifier = Identifier(machines)
-        for batch in batches:
-            found = identifier.identify([t.as_py() or "" for t in batch.column(len(carry))])
-            columns = [pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())]
-            yield pa.record_batch([*batch.columns[: len(carry)], *columns], [*carry, "lang_pred", "score"])
 
-    return docs.select(*(F.col(c) for c in carry), F.col(text_col).cast("string").alias("_text")).mapInArrow(identify, schema)
+        def answer(texts: list[str]) -> list[pa.Array]:
+            found = identifier.identify(texts)
+            return [pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())]
+
+        return answer
+
+    return annotate(docs, text_col, carry, "lang_pred string, score double", identify)

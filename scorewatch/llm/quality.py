@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from .text import annotate
 
 # Largest share of a text's word characters that repeated n-grams may cover, by n-gram length.
 # These and the next two limits are the published ones of the MassiveText web filter.
@@ -104,14 +103,9 @@ def judge_quality(docs: DataFrame, text_col: str = "text", carry: tuple[str, ...
     words and is not kept.  Equal rows get equal answers, and an empty table gives no rows.
     """
     names = [c.split()[0] for c in COLUMNS.split(", ")]
-    kept = [docs.schema[c] for c in carry]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), COLUMNS])
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [measure(t.as_py() or "") for t in batch.column(len(carry))]
-            columns = [pa.array([x[c] for x in found], TYPES.get(c, pa.int64())) for c in names]
-            yield pa.record_batch([*batch.columns[: len(carry)], *columns], [*carry, *names])
+    def judge(texts: list[str]) -> list[pa.Array]:
+        found = [measure(t) for t in texts]
+        return [pa.array([x[c] for x in found], TYPES.get(c, pa.int64())) for c in names]
 
-    text = F.col(text_col).cast("string").alias("_text")
-    return docs.select(*(F.col(c) for c in carry), text).mapInArrow(judge, schema)
+    return annotate(docs, text_col, carry, COLUMNS, lambda: judge)

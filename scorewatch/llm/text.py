@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,32 @@ def squeeze_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), ASCII_SPACE + "+", " ")
 
 
+def annotate(
+    docs: DataFrame,
+    text_col: str,
+    carry: Sequence[str],
+    added: str,
+    compute: Callable[[], Callable[[list[str]], list[pa.Array]]],
+) -> DataFrame:
+    """The ``carry`` columns of every document with columns computed from its whole text.
+
+    ``added`` is the schema of the new columns.  ``compute`` is called once a task and returns the
+    function that gives their values for a list of texts; NULL texts arrive as empty ones.
+    """
+    columns = [*carry] if text_col in carry else [*carry, text_col]
+    at = columns.index(text_col)
+    names = [*carry, *(c.split()[0] for c in added.split(", "))]
+    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry), added])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answer = compute()
+        for batch in batches:
+            found = answer([t.as_py() or "" for t in batch.column(at)])
+            yield pa.record_batch([*batch.columns[: len(carry)], *found], names)
+
+    return docs.select(*columns).mapInArrow(run, schema)
+
+
 def stored(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """``df``, written once as compressed Parquet in the shared checkpoint folder and read back.
 
