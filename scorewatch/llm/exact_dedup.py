@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from .text import new_folder, squeeze_space, stored
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on disk.  A store is closed once its task has committed, so that executors don't keep the
+# files of all stores (4 MB each at least) after the stream has ended.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 # Up to so many repeated digests (some 40 bytes each) are sent to all executors to pick the texts
 # that have to be compared.  With more of them every text takes part in the comparison.
@@ -37,8 +41,9 @@ def first_seen(arrivals: DataFrame, state_dir: str) -> DataFrame:
     """
     spark = arrivals.sparkSession
     folder = arrivals.inputFiles()[0].rpartition("/")[0]
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, STATE_STORE)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         stream = spark.readStream.schema(arrivals.schema).parquet(folder)
         state = stream.groupBy("digest").agg(F.count("*").alias("seen"), SMALLEST_ID)
@@ -48,7 +53,8 @@ def first_seen(arrivals: DataFrame, state_dir: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     kept = spark.read.format("statestore").load(state_dir)
     count, first = (F.col("value").getField(name) for name in kept.schema["value"].dataType.names)
     return kept.select(
