@@ -87,7 +87,9 @@ TRIAL_BASELINE = Period("baseline", (MODEL_START, 0), (FIRST_SEEN, 60))
 class MonitorConfig:
     """Column roles and constants of one monitored model.
 
-    ``as_of`` is the report date; ``None`` means today, resolved once per run.
+    ``as_of`` is the report date; ``None`` means the day on which the configuration is made, so that
+    all bounds of a run agree.  ``score_keys`` are tried in order; the first one is the preferred key.
+    ``grain`` is the calendar bucket of the base table: week, month or day.
     ``decision_tz`` is ``(source_zone, target_zone)``: decision times are read as wall-clock
     time in the source zone and compared with loan times in the target zone.
     """
@@ -100,6 +102,7 @@ class MonitorConfig:
     issued_statuses: tuple[str, ...] = ISSUED_STATUSES
     event_time: str = "created_date"
     bucket: str = "created_week"
+    grain: str = "week"
     label: str = "suspected_fraud"
     prediction: str = "prediction"
     score: str = "score_5"
@@ -109,8 +112,9 @@ class MonitorConfig:
     periods: tuple[Period, ...] = field(default=DEFAULT_PERIODS)
     baseline: Period = DEFAULT_BASELINE
 
-    def report_date(self) -> dt.date:
-        return self.as_of if self.as_of is not None else dt.date.today()
+    def __post_init__(self) -> None:
+        if self.as_of is None:
+            object.__setattr__(self, "as_of", dt.date.today())
 
     def with_(self, **changes) -> "MonitorConfig":
         return replace(self, **changes)

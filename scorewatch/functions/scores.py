@@ -3,7 +3,8 @@
 A decision's ``model_scores`` is a JSON object from model key to an object with a ``score``
 field, for example ``{"risk/en-US/2.0.0": {"score": 0.0431}}``.  Keys hold ``/`` and ``.``, so
 they are addressed with bracket paths.  The text is parsed once into a VARIANT and every key is
-read from that, which also rejects text that is not valid JSON (cut short, bare ``NaN``).
+read from that.  Text that is not one valid JSON value as a whole (cut short, bare ``NaN``, or with
+anything after the value) gives no scores.
 """
 
 from __future__ import annotations
@@ -22,14 +23,20 @@ OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parse_scores(text: Column) -> Column:
-    """The decision JSON as a VARIANT; NULL for NULL text or text that is not valid JSON."""
-    return F.try_parse_json(text)
+    """The decision JSON as a VARIANT; NULL for NULL text or text that is not valid JSON.
+
+    The parser stops after the first value and ignores what follows.  So the text is parsed as a
+    field of an object and as an element of an array: only a text that is a single value fits both.
+    """
+    field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')))
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.when(element.isNotNull(), F.try_variant_get(field, "$.value", "variant"))
 
 
 def is_json_object(text: Column) -> Column:
     """True for a valid JSON object, false for other non-NULL text, NULL for NULL."""
     return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.try_parse_json(text).isNotNull() & text.rlike(OBJECT_START)
+        parse_scores(text).isNotNull() & text.rlike(OBJECT_START)
     )
 
 
@@ -65,7 +72,7 @@ def key_score(variant: Column, key: str) -> Column:
 
 def first_score(scores: Sequence[Column]) -> Column:
     """The first non-NULL score in key preference order; a NaN from an earlier key wins."""
-    return F.coalesce(*scores)
+    return F.coalesce(*scores, F.lit(None).cast("double"))
 
 
 def is_usable(score: Column) -> Column:

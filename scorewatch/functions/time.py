@@ -58,10 +58,7 @@ def shift_zone(ts: Column, source_zone: str, target_zone: str) -> Column:
 
 
 def parse_time(value: Column) -> Column:
-    """An event time that may arrive as text (``2018-09-15 00:08:16.781`` or a bare date) as
-    TIMESTAMP_NTZ; timestamps pass through.  Text that is no time gives NULL."""
-    return F.coalesce(
-        F.try_to_timestamp(value.cast("string"), F.lit("yyyy-MM-dd HH:mm:ss.SSS")).cast("timestamp_ntz"),
-        F.try_to_timestamp(value.cast("string"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
-        F.try_to_timestamp(value.cast("string"), F.lit("yyyy-MM-dd")).cast("timestamp_ntz"),
-    )
+    """An event time that may arrive as text (``2018-09-15 00:08:16.781204`` or a bare date) as
+    TIMESTAMP_NTZ, whatever the session's time zone; timestamps pass through.  Text that is no time
+    gives NULL."""
+    return value.try_cast("timestamp_ntz")

@@ -1,7 +1,8 @@
 """Ready-to-run monitoring jobs over a warehouse root.
 
 Each function takes a SparkSession and the root folder holding the source tables
-(``{root}/{table}.parquet``) and returns a lazy DataFrame.  They use the fraud model's
+(``{root}/{table}.parquet``) and returns a DataFrame.  Jobs that rank scores or write tables start work when called, the others
+are lazy.  They use the fraud model's
 configuration: launch 2018-09-15, threshold 0.05, the current model's preferred and fallback
 score keys, and a report date pinned by ``as_of`` (pass ``None`` for today).
 """
@@ -68,8 +69,7 @@ def base_table(spark: SparkSession, root: str) -> DataFrame:
 
 def base_table_log_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The base table with each loan repeated once per confirmed fraud log of its customer."""
-    monitored = B.monitored_loans(read_sources(spark, root), fraud_config())
-    return B.log_copies(monitored).select(*B.BASE_COLUMNS)
+    return B.base_table(read_sources(spark, root), fraud_config().with_(keep_log_duplicates=True))
 
 
 def scored_table(spark: SparkSession, root: str) -> DataFrame:

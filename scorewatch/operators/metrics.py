@@ -32,7 +32,10 @@ from ..config import MonitorConfig
 from ..session import materialize
 
 # Exact decimal types for sums that must not depend on summation order.
-SCORE_SUM_TYPE = "decimal(38,18)"
+# A score times its weight must keep all its decimals within 38 digits; the few scores outside
+# this range (a million or more) are summed as doubles beside the others.
+SCORE_TYPE = "decimal(24,18)"
+WEIGHT_TYPE = "decimal(13,0)"
 PAIR_SUM_TYPE = "decimal(38,0)"
 
 # Grid of the score buckets: 2**10 buckets per power of two of |score|.  |log2| of a finite
@@ -42,7 +45,7 @@ _MAX_OCTAVES = 1100
 
 COUNT_METRICS = ("tp", "fp", "fn", "tn", "n", "rows", "positives", "negatives")
 # Additive sums carried by a score cell; any grouping of cells can be summed again.
-CELL_SUMS = ("_pos", "_neg", "_tp", "_fp", "_fn", "_tn", "_sum_s", "_a_missed", "_a_pos", "_a_all")
+CELL_SUMS = ("_pos", "_neg", "_tp", "_fp", "_fn", "_tn", "_sum_s", "_sum_large_s", "_a_missed", "_a_pos", "_a_all")
 RANKING_METRICS = ("auc_pr", "auc_roc")
 
 
@@ -105,8 +108,9 @@ def _row_sums(roles: Roles) -> dict[str, Column]:
         "_fn": F.sum(F.when(pos & ~flagged, w).otherwise(zero)),
         "_tn": F.sum(F.when(~pos & ~flagged, w).otherwise(zero)),
     }
-    s_dec = s.try_cast(SCORE_SUM_TYPE)
-    sums["_sum_s"] = F.sum(s_dec * w if roles.weight else s_dec)
+    exact = s.try_cast(SCORE_TYPE)
+    sums["_sum_s"] = F.sum(exact * w.cast(WEIGHT_TYPE) if roles.weight else exact)
+    sums["_sum_large_s"] = F.sum(F.when(exact.isNull(), s * w))
     if roles.amount:
         a = F.col(roles.amount)
         a_w = a * w if roles.weight else a
@@ -157,7 +161,8 @@ def _metric(name: str) -> Column:
     if name == "fraudmissed_rate":
         return _ratio(fn, n)
     if name == "avg_score":
-        return _ratio(F.col("_sum_s"), n)
+        large = F.coalesce(F.col("_sum_large_s"), zero)
+        return _ratio(F.coalesce(F.col("_sum_s").cast("double"), zero) + large, n)
     if name == "fraudmissed_dollar":
         return F.coalesce(F.col("_a_missed"), F.lit(0)).cast("double")
     if name == "fraudmissed_dollar_rate":
@@ -260,9 +265,9 @@ def evaluate_cells(
 
 def _finish(agg: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     n = F.col("_tp") + F.col("_fp") + F.col("_fn") + F.col("_tn")
-    # A global aggregate over no rows still yields one row; its ratios are undefined.
+    # A global aggregate over no rows still yields one row: counts of zero and undefined ratios.
     cols = [
-        (_metric(m) if m in COUNT_METRICS else F.when(n > 0, _metric(m))).alias(m) for m in metrics
+        (F.coalesce(_metric(m), F.lit(0)) if m in COUNT_METRICS else F.when(n > 0, _metric(m))).alias(m) for m in metrics
     ]
     return agg.select(*by, *cols)
 
@@ -290,8 +295,9 @@ def evaluate(
 def curve_points(df: DataFrame, roles: Roles) -> DataFrame:
     """Per distinct score: ``threshold``, ``tp`` and ``fp`` of flagging rows with score >= it,
     with the totals ``positives`` and ``negatives`` of the whole table."""
-    cells = cumulative_cells(materialize(score_cells(df, [], roles)), [])
-    totals = cells.agg(
+    counted = materialize(score_cells(df, [], roles))
+    cells = cumulative_cells(counted, [])
+    totals = counted.agg(
         F.struct(F.sum("_pos").alias("p"), F.sum("_neg").alias("n"))
     ).scalar()
     return cells.select(

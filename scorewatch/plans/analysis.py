@@ -140,7 +140,7 @@ def approximate_auc(scored: DataFrame, config: MonitorConfig) -> DataFrame:
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("negatives"),
         F.sum(F.col("_neg").cast("decimal(38,0)") * (2 * F.col("_tp") - F.col("_pos"))).alias("_roc"),
-        F.sum(F.when(F.col("_pos") > 0, F.col("_pos") * F.col("_tp") / (F.col("_tp") + F.col("_fp")))).alias("_pr"),
+        F.sum(F.when(F.col("_pos") > 0, F.col("_pos").cast("double") * F.col("_tp") / (F.col("_tp") + F.col("_fp")))).alias("_pr"),
     )
     p, n = F.col("positives"), F.col("negatives")
     return agg.select(

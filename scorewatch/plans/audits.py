@@ -8,6 +8,7 @@ Every audit is a grouped count or an anti/semi join; nothing is collected.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ def distinct_decisions(decisions: DataFrame) -> DataFrame:
 
 def json_scores(decisions: DataFrame, config: MonitorConfig) -> DataFrame:
     """Per distinct decision: the retired, preferred, fallback and chosen model scores."""
-    d = decisions.select("id", "customer_application_id", "created_at", "model_scores").distinct()
-    return with_scores(d, config).select(
+    # Copies are removed after parsing: scores are shuffled, not JSON text.
+    return with_scores(decisions, config).select(
         F.col("id").alias("decision_id"),
         "customer_application_id",
         F.col("created_at").alias("decision_time"),
@@ -40,7 +41,7 @@ def json_scores(decisions: DataFrame, config: MonitorConfig) -> DataFrame:
         "score_old",
         "score_new",
         "score",
-    )
+    ).distinct()
 
 
 def decisions_with_validity(decisions: DataFrame) -> DataFrame:
@@ -52,22 +53,21 @@ def decisions_with_validity(decisions: DataFrame) -> DataFrame:
 
 def decision_quality(decisions: DataFrame, config: MonitorConfig) -> DataFrame:
     """Per distinct decision: its week and one quality class of its current-model score."""
-    d = decisions.select("id", "created_at", "model_scores").distinct()
     text = F.col("model_scores")
     v = F.col("_v")
-    preferred, fallback = config.score_keys[0], config.score_keys[1]
-    score = S.first_score([S.key_score(v, preferred), S.key_score(v, fallback)])
+    score = S.first_score([S.key_score(v, key) for key in config.score_keys])
+    has_current_key = reduce(Column.__or__, (S.has_key(v, key) for key in config.score_keys))
     quality = (
         F.when(text.isNull(), "null_text")
         .when(~S.is_json_object(text), "invalid_json")
-        .when(~(S.has_key(v, preferred) | S.has_key(v, fallback)), "no_current_key")
+        .when(~has_current_key, "no_current_key")
         .when(F.isnan(score), "nan")
         .when(S.is_finite(score), "usable")
         .otherwise("not_numeric")
     )
-    return d.withColumn("_v", S.parse_scores(text)).select(
+    return decisions.withColumn("_v", S.parse_scores(text)).select(
         "id", week_start(F.col("created_at")).alias("decision_week"), quality.alias("quality")
-    )
+    ).distinct()
 
 
 def decision_score_quality(decisions: DataFrame, config: MonitorConfig) -> DataFrame:
@@ -81,25 +81,23 @@ def decision_score_quality(decisions: DataFrame, config: MonitorConfig) -> DataF
 def score_key_usage(decisions: DataFrame) -> DataFrame:
     """Per (decision week, model key): decisions carrying the key with a score field, and how
     many of those scores are finite numbers."""
-    d = decisions.select("id", "created_at", "model_scores").distinct().where(
-        S.is_json_object(F.col("model_scores"))
+    values = F.try_variant_get(S.parse_scores(F.col("model_scores")), "$", "map<string,variant>")
+    entries = F.transform(
+        F.map_entries(values),
+        lambda e: F.struct(
+            e.key.alias("model_key"),
+            F.try_variant_get(e.value, "$.score", "variant").isNotNull().alias("has_score"),
+            S.is_finite(S.text_to_score(F.try_variant_get(e.value, "$.score", "string"))).alias("numeric"),
+        ),
     )
-    entries = d.select(
-        "id",
-        week_start(F.col("created_at")).alias("decision_week"),
-        F.explode(
-            F.try_variant_get(S.parse_scores(F.col("model_scores")), "$", "map<string,variant>")
-        ).alias("model_key", "_value"),
+    # Copies of a decision are removed after parsing: keys are shuffled, not JSON text.
+    d = decisions.where(S.is_json_object(F.col("model_scores"))).select(
+        "id", week_start(F.col("created_at")).alias("decision_week"), F.explode(entries).alias("e")
     )
-    score_field = F.try_variant_get(F.col("_value"), "$.score", "variant")
-    numeric = S.is_finite(S.text_to_score(F.try_variant_get(F.col("_value"), "$.score", "string")))
     return (
-        entries.where(score_field.isNotNull())
+        d.select("id", "decision_week", "e.*").where("has_score").distinct()
         .groupBy("decision_week", "model_key")
-        .agg(
-            F.count(F.lit(1)).alias("decisions"),
-            F.count_if(numeric).alias("numeric_scores"),
-        )
+        .agg(F.count(F.lit(1)).alias("decisions"), F.count_if("numeric").alias("numeric_scores"))
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..config import MonitorConfig
 from ..functions import scores as S
-from ..functions.time import after_launch, shift_zone, week_start
+from ..functions.time import after_launch, bucket_of, shift_zone
 from ..operators.flags import customer_flags
 from ..operators.latest import chosen_if, latest_per_key
 from ..operators.skew import hot_keys, salted_join
@@ -41,7 +41,15 @@ BASE_COLUMNS = (
     "loan_amount",
     "product_type",
 )
-SCORED_COLUMNS = BASE_COLUMNS + ("prediction",)
+
+
+def base_columns(config: MonitorConfig) -> list[str]:
+    """The published columns under the names that ``config`` gives to its column roles."""
+    renamed = {
+        "created_date": config.event_time, "created_week": config.bucket, "score_5": config.score,
+    }
+    return [renamed.get(c, c) for c in BASE_COLUMNS]
+
 
 LOAN_COLUMNS = (
     "id",
@@ -91,16 +99,17 @@ def decision_times(decisions: DataFrame, config: MonitorConfig) -> DataFrame:
 
 
 def with_scores(df: DataFrame, config: MonitorConfig, text: str = "model_scores") -> DataFrame:
-    """Add score_retired, score_old, score_new and score from the JSON in ``text``."""
+    """Add scores from the JSON in ``text``: score_retired, score_old (preferred key), score_new
+    (first score of the other keys) and score (the first of all keys)."""
     parsed = S.parse_scores(F.col(text))
-    preferred, fallback = config.score_keys[0], config.score_keys[1]
+    preferred, *others = config.score_keys
     out = df.withColumn("_scores_v", parsed)
     v = F.col("_scores_v")
     out = out.withColumns(
         {
             "score_retired": S.key_score(v, config.retired_key),
             "score_old": S.key_score(v, preferred),
-            "score_new": S.key_score(v, fallback),
+            "score_new": S.first_score([S.key_score(v, key) for key in others]),
         }
     )
     return out.withColumn("score", S.first_score([F.col("score_old"), F.col("score_new")])).drop(
@@ -180,12 +189,12 @@ def monitored_loans(sources: Sources, config: MonitorConfig) -> DataFrame:
     )
     event = F.col(config.event_time)
     issued = F.when(F.col("status").isin(*config.issued_statuses), 1).otherwise(0)
-    return rows.select(
+    out = rows.select(
         "loan_id",
         "customer_application_id",
         "customer_id",
         event.alias(config.event_time),
-        week_start(event).alias(config.bucket),
+        bucket_of(event, config.grain).alias(config.bucket),
         "status",
         issued.alias("issued"),
         "high_confidence_fraud_indicator",
@@ -203,11 +212,12 @@ def monitored_loans(sources: Sources, config: MonitorConfig) -> DataFrame:
         "decision_time",
         "has_decisions",
     )
+    return log_copies(out) if config.keep_log_duplicates else out
 
 
 def base_table(sources: Sources, config: MonitorConfig) -> DataFrame:
     """The published base table: one row per monitored loan."""
-    return monitored_loans(sources, config).select(*BASE_COLUMNS)
+    return monitored_loans(sources, config).select(*base_columns(config))
 
 
 def score_loans(df: DataFrame, config: MonitorConfig) -> DataFrame:
@@ -228,7 +238,7 @@ def scored_loans(sources: Sources, config: MonitorConfig) -> DataFrame:
 
 
 def scored_table(sources: Sources, config: MonitorConfig) -> DataFrame:
-    return scored_loans(sources, config).select(*SCORED_COLUMNS)
+    return scored_loans(sources, config).select(*base_columns(config), config.prediction)
 
 
 def log_copies(df: DataFrame) -> DataFrame:

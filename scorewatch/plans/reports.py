@@ -61,7 +61,7 @@ def first_seen(cells: DataFrame) -> Column:
 
 def anchor_date(anchor: str, offset: int, config: MonitorConfig, seen: Column | None) -> Column:
     if anchor == AS_OF:
-        base = F.lit(config.report_date())
+        base = F.lit(config.as_of)
     elif anchor == MODEL_START:
         base = F.lit(config.model_start)
     elif anchor == FIRST_SEEN:

@@ -31,7 +31,6 @@ from ..operators.latest import latest_per_key
 from ..plans.base import with_scores
 from ..sources.tables import SCHEMAS
 
-SCORE_SUM_TYPE = "decimal(38,18)"
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -120,7 +119,7 @@ def read_latest_scores(spark: SparkSession, table: str, config: MonitorConfig) -
 def weekly_score_updates(stream: DataFrame, config: MonitorConfig) -> DataFrame:
     """Streaming aggregate: per decision week, distinct decisions and finite scores so far."""
     v = S.parse_scores(F.col("model_scores"))
-    score = S.first_score([S.key_score(v, k) for k in config.score_keys[:2]])
+    score = S.first_score([S.key_score(v, k) for k in config.score_keys])
     finite = S.is_finite(F.col("_score"))
     return (
         stream.select("id", "created_at", "model_scores")
@@ -130,7 +129,7 @@ def weekly_score_updates(stream: DataFrame, config: MonitorConfig) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("decisions"),
             F.count_if(finite).alias("scored"),
-            F.sum(F.when(finite, F.col("_score").try_cast(SCORE_SUM_TYPE))).alias("score_sum"),
+            F.sum(F.when(finite, F.col("_score"))).alias("score_sum"),
         )
     )
 

@@ -7,7 +7,7 @@ from fractions import Fraction as Fr
 import pytest
 
 from scorewatch.config import MonitorConfig
-from scorewatch.operators.metrics import Roles, evaluate
+from scorewatch.operators.metrics import COUNT_METRICS, Roles, evaluate
 from scorewatch.plans import reports
 from scorewatch.plans.base import score_loans
 
@@ -136,4 +136,6 @@ def test_display_blanks_nulls_and_zeros(scored):
 def test_empty_period_gives_nulls(spark, scored):
     empty = scored.where("false")
     row = evaluate(empty, [], METRICS, Roles.of(CONFIG)).collect()[0]
-    assert all(row[m] is None for m in METRICS if m not in ("tp", "fp", "fn", "tn"))
+    counts = {m for m in METRICS if m in COUNT_METRICS}
+    assert all(row[m] == 0 for m in counts)
+    assert all(row[m] is None for m in METRICS if m not in counts)
