@@ -26,7 +26,7 @@ STATE_SETTINGS = {
 BROADCAST_DIGESTS = 500_000
 
 # The document with the smallest id; NULL ids come last.
-SMALLEST_ID = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "file")).alias("first")
+SMALLEST_ID = "min(struct(id IS NULL AS no_id, id, file)) AS first"
 
 
 def sha256(text: Column) -> Column:
@@ -46,7 +46,7 @@ def first_seen(arrivals: DataFrame, state_dir: str) -> DataFrame:
         spark.conf.set(name, value)
     try:
         stream = spark.readStream.schema(arrivals.schema).parquet(folder)
-        state = stream.groupBy("digest").agg(F.count("*").alias("seen"), SMALLEST_ID)
+        state = stream.groupBy("digest").agg(F.count("*").alias("seen"), F.expr(SMALLEST_ID))
         query = (
             state.writeStream.format("noop").outputMode("update")
             .option("checkpointLocation", state_dir).trigger(availableNow=True).start()
@@ -86,7 +86,7 @@ def exact_duplicates(
     clashes = stored(unequal_texts(texts, groups))
     if clashes.take(1):  # there, the texts themselves tell the groups apart
         same = texts.join(clashes, "digest", "left_semi")
-        apart = same.groupBy("digest", "text").agg(F.count("*").alias("seen"), SMALLEST_ID)
+        apart = same.groupBy("digest", "text").agg(F.count("*").alias("seen"), F.expr(SMALLEST_ID))
         apart = apart.select("digest", "text", "seen", F.col("first.id").alias("keep_id"), F.col("first.file").alias("keep_file"))
         told = same.drop("file").join(apart, ["digest", "text"]).drop("text")
         rows = rows.join(clashes, "digest", "left_anti").unionByName(told)

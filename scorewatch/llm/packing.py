@@ -25,6 +25,10 @@ from .text import WHITE_SPACE
 # crosses the start of such a chunk, so each distinct chunk has to be encoded only once.
 CHUNKS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
+# Punctuation at the end of a chunk.  After a letter or digit it always begins a new token, so word
+# and punctuation are remembered apart.  Characters of special tokens and ``'s`` are not listed.
+PUNCTUATION = ".,;:!?*$%&#)]}\""
+
 # Distinct chunks remembered per Python worker, about 200 bytes each.
 REMEMBERED_CHUNKS = 1_000_000
 
@@ -41,7 +45,11 @@ class ChunkIds(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED_CHUNKS:
             self.clear()
-        ids = array("I", self._encode(chunk, add_special_tokens=False).ids).tobytes()
+        word = chunk.rstrip(PUNCTUATION)
+        if word != chunk and word and word[-1].isalnum() and word[-1] < "\u0250":
+            ids = self[word] + self[chunk[len(word) :]]
+        else:
+            ids = array("I", self._encode(chunk, add_special_tokens=False).ids).tobytes()
         self[chunk] = ids
         return ids
 

@@ -24,8 +24,8 @@ from .simhash import near_duplicates
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
 
 # A quarter of all documents never takes part in training, so that accuracy can be measured.
-HELD_OUT = F.expr("crc32(CAST(doc_id AS STRING)) % 4 = 2")
-TRAINING_DOCUMENTS = ~HELD_OUT
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
+TRAINING_DOCUMENTS = f"NOT ({HELD_OUT})"
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -60,7 +60,7 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read(spark, root, "documents")
     found = identify_languages(docs, train(docs.where(TRAINING_DOCUMENTS)))
-    return found.select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

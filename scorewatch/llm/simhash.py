@@ -9,7 +9,6 @@ equal: they are chosen to give the fewest candidates.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -215,7 +214,7 @@ def compare_buckets(found: DataFrame, distance: int) -> DataFrame:
         at, step = np.arange(len(keys)), 1
         a, b = np.array([], np.int64), np.array([], np.int64)
         while len(at := at[at + step < after[at]]):
-            near = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= distance]
+            near = at[np.bitwise_count((prints[at] ^ prints[at + step]).view(np.uint64)) <= distance]
             a, b = np.append(a, prints[near]), np.append(b, prints[near + step])
             if len(a) > 1_000_000:
                 a, b = star_links(a, b)

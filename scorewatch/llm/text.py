@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import atexit
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +57,8 @@ def stored(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """``df``, written once as compressed Parquet in the shared checkpoint folder and read back.
 
     Like a reliable checkpoint it cuts the lineage and survives lost executors, but it is
-    columnar, so readers load only the columns they use.  The folder is deleted when this Python
-    process ends.
+    columnar, so readers load only the columns they use.  The folder is deleted when the
+    session's JVM ends.
     """
     spark = df.sparkSession
     path = new_folder(spark)
@@ -67,18 +68,17 @@ def stored(df: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """The path of a new folder for intermediate data, deleted when this process ends."""
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
-    atexit.register(_delete, spark, path)
+    """The path of a new folder for intermediate data, deleted when the session's JVM ends."""
+    return f"{_session_folder(ensure_checkpoint_dir(spark), spark.sparkContext.applicationId)}/{uuid.uuid4().hex}"
+
+
+@lru_cache
+def _session_folder(checkpoints: str, application: str) -> str:
+    """A folder of this process's own, made on the first call."""
+    path = f"{checkpoints.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    context = SparkContext._active_spark_context
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
     return path
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    if jvm is None:
-        return
-    try:
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-    except Exception as err:  # the session's JVM may have ended first
-        print(f"left intermediate data in {path}: {type(err).__name__}")
