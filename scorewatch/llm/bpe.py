@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .text import WHITE_SPACE
+from .text import CHUNKS, split_punctuation
 
 # Distinct chunks of text, and distinct words, remembered per Python worker: about 200 bytes each.
 REMEMBERED_CHUNKS = 600_000
@@ -213,10 +213,10 @@ class BytePairCoder:
 
     def learn(self, chunks: set[str]) -> None:
         """Encode the chunks that are not remembered yet, all their words together."""
-        new = [c for c in chunks if c not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_CHUNKS:
+        if len(self.known) + len(chunks) > REMEMBERED_CHUNKS:
             self.known.clear()
-            new = list(chunks)
+        split = {c: split_punctuation(c) for c in chunks if c not in self.known}
+        new = [c for c in {p for pair in split.values() for p in pair} if c not in self.known]
         parts = [self.words(c) for c in new]
         ids = self.known_words
         if len(ids) > REMEMBERED_CHUNKS:
@@ -227,6 +227,8 @@ class BytePairCoder:
             self.known[chunk] = b"".join(
                 ids[w] if isinstance(w, str) else array("I", [w]).tobytes() for w in words
             )
+        for chunk, (word, signs) in split.items():
+            self.known[chunk] = self.known[word] + self.known[signs]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
@@ -240,10 +242,6 @@ class BytePairCoder:
         return " ".join(tokens) if self.decoder is None else self.decoder.decode(tokens)
 
 
-# White space with what follows it.  No word of a pre-tokenizer that keeps or drops white space
-# before words crosses the start of such a chunk.
-CHUNKS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-
 # Texts encoded together, in characters: bounds what a task holds besides the batch it reads.
 TOGETHER = 8_000_000
 

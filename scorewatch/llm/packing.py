@@ -7,7 +7,6 @@ knowledge of other tasks, so packing is a single pass over the documents without
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,18 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .text import WHITE_SPACE
-
-# White space, then what follows up to the next white space.  No token of a byte-level tokenizer
-# crosses the start of such a chunk, so each distinct chunk has to be encoded only once.
-CHUNKS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-
-# Punctuation at the end of a chunk.  After a letter or digit it always begins a new token, so word
-# and punctuation are remembered apart.  Characters of special tokens and ``'s`` are not listed.
-PUNCTUATION = ".,;:!?*$%&#)]}\""
+from .text import CHUNKS, split_punctuation
 
 # Distinct chunks remembered per Python worker, about 200 bytes each.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 700_000
 
 
 class ChunkIds(dict):
@@ -45,9 +36,9 @@ class ChunkIds(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED_CHUNKS:
             self.clear()
-        word = chunk.rstrip(PUNCTUATION)
-        if word != chunk and word and word[-1].isalnum() and word[-1] < "\u0250":
-            ids = self[word] + self[chunk[len(word) :]]
+        word, signs = split_punctuation(chunk)
+        if signs:
+            ids = self[word] + self[signs]
         else:
             ids = array("I", self._encode(chunk, add_special_tokens=False).ids).tobytes()
         self[chunk] = ids

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
@@ -17,11 +18,28 @@ from ..session import ensure_checkpoint_dir
 # Unicode's White_Space characters, as a regular expression class without its brackets.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
+# White space with what follows it, up to the next white space.  No token of a tokenizer that drops
+# white space or keeps it before words crosses the start of such a chunk, so that each distinct
+# chunk has to be encoded only once.
+CHUNKS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+
+# Signs that always begin a new token after a letter or digit.  Characters of special tokens and
+# the apostrophe of ``'s`` are not among them.
+PUNCTUATION = ".,;:!?*$%&#)]}\""
+
 # The six ASCII white space characters, which separate words and are stripped from lines.
 # ``bytes.split()`` and ``bytes.strip()`` without arguments use exactly these.
 ASCII_SPACE = "[\\x20\\x09-\\x0D]"
 
 
+def split_punctuation(chunk: str) -> tuple[str, str]:
+    """A chunk as a word and the signs after it; no signs where the two might share a token."""
+    word = chunk.rstrip(PUNCTUATION)
+    if word and word != chunk and word[-1].isalnum() and word[-1] < "\u0100":
+        return word, chunk[len(word) :]
+    return chunk, ""
+
+
 def squeeze_space(text: Column) -> Column:
     """``text`` with each run of ASCII white space as one space; NULL counts as empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), ASCII_SPACE + "+", " ")
