@@ -87,7 +87,8 @@ class BytePairCoder:
         codes = np.array([a * size + b for a, b in self.merges], np.int64)
         order = np.argsort(codes)
         self.pair_codes = np.append(codes[order], NEVER)
-        self.pair_ranks = np.append(np.array([r for r, _ in self.merges.values()], np.int64)[order], NEVER)
+        ranks, results = np.array([*self.merges.values()], np.int64).reshape(-1, 2)[order].T
+        self.pair_ranks, self.pair_results = np.append(ranks, NEVER), np.append(results, -1)
         # Only tokens that encode themselves are proposed.
         built = np.flatnonzero(self.made >= 0)
         sound = self.made < 0
@@ -98,6 +99,12 @@ class BytePairCoder:
                 self.ids[text[i]] = int(i)
         self.longest = max(map(len, self.ids))
 
+    def look_up(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place in the list and the result of each pair's merge; NEVER if there is none."""
+        codes = a * len(self.tokens) + b
+        found = np.searchsorted(self.pair_codes, codes)
+        return np.where(self.pair_codes[found] == codes, self.pair_ranks[found], NEVER), self.pair_results[found]
+
     def compatible(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
         """Whether each pair of neighbouring tokens stays apart, up to merge ``until``.
 
@@ -105,16 +112,13 @@ class BytePairCoder:
         which gives the pair that met there before.  A pair would have merged if its own merge
         comes before the merge that ended the meeting; among equal merges the leftmost is first.
         """
-        size = len(self.tokens)
         good = np.ones(len(a), bool)
         # Merges strictly before ``end_a`` and up to ``end_b`` happen while the present pair meets.
         end_a = np.full(len(a), NEVER) if until is None else until.copy()
         end_b = end_a - 1
         at = np.arange(len(a))
         while len(at):
-            codes = a * size + b
-            found = np.searchsorted(self.pair_codes, codes)
-            rank = np.where(self.pair_codes[found] == codes, self.pair_ranks[found], NEVER)
+            rank, _ = self.look_up(a, b)
             merged = (rank < end_a) & (rank <= end_b)
             good[at[merged]] = False
             made_a, made_b = self.made[a], self.made[b]
@@ -140,23 +144,41 @@ class BytePairCoder:
                 return None
         return out
 
-    def merge(self, word: str) -> list[int]:
-        """Exact merging: the earliest merge in the list first, from left to right."""
+    def characters(self, word: str) -> list[int]:
+        """The token of each character, without unknown ones."""
         last = len(word) - 2 if word.endswith(WORD_END) else len(word)
-        parts = [self.ids[c] for c in word[:last] if c in self.ids]
-        if last < len(word) and word[last:] in self.ids:
-            parts.append(self.ids[word[last:]])
-        if len(parts) > LONG_WORD:
-            return self._merge_long(parts)
-        never, merges = (NEVER, -1), self.merges
-        while len(parts) > 1:
-            ranks = [merges.get(pair, never) for pair in zip(parts, parts[1:])]
-            first = min(ranks)
-            if first is never:
-                break
-            at = ranks.index(first)
-            parts[at : at + 2] = [first[1]]
-        return parts
+        parts = [*word[:last], word[last:]] if last < len(word) else word
+        return [self.ids[c] for c in parts if c in self.ids]
+
+    def merge(self, words: list[str]) -> list[list[int]]:
+        """Exact merging: the earliest merge in the list first, from left to right.
+
+        Every step makes one merge in each word that still has one, all words at once.
+        """
+        out = [self.characters(w) for w in words]
+        short = [i for i, parts in enumerate(out) if 1 < len(parts) <= LONG_WORD]
+        for i, parts in enumerate(out):
+            if len(parts) > LONG_WORD:
+                out[i] = self._merge_long(parts)
+        lengths = np.array([len(out[i]) for i in short], np.int64)
+        ids = np.fromiter((p for i in short for p in out[i]), np.int64, lengths.sum())
+        owner = np.repeat(np.array(short, np.int64), lengths)
+        while len(ids):
+            rank, result = self.look_up(ids, np.append(ids[1:], 0))
+            rank[np.append(owner[1:] != owner[:-1], True)] = NEVER
+            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            lengths = np.diff(np.append(starts, len(ids)))
+            first = np.minimum.reduceat(rank, starts)
+            done = first == NEVER
+            for start, length in zip(starts[done].tolist(), lengths[done].tolist()):
+                out[owner[start]] = ids[start : start + length].tolist()
+            at = np.flatnonzero((rank == np.repeat(first, lengths)) & (rank != NEVER))
+            at = at[np.append(True, owner[at[1:]] != owner[at[:-1]])] if len(at) else at
+            ids[at] = result[at]
+            keep = np.repeat(~done, lengths)
+            keep[at + 1] = False
+            ids, owner = ids[keep], owner[keep]
+        return out
 
     def _merge_long(self, parts: list[int]) -> list[int]:
         """The same for a very long word, in time that grows little faster than its length."""
@@ -191,8 +213,9 @@ class BytePairCoder:
         owner = np.repeat(np.arange(len(words)), lengths)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         fails = owner[inside[~self.compatible(flat[inside], flat[inside + 1])]]
-        for i in {*fails.tolist(), *np.flatnonzero(lengths == 0).tolist()}:
-            proposals[i] = self.merge(words[i])
+        failed = np.union1d(fails, np.flatnonzero(lengths == 0)).tolist()
+        for i, ids in zip(failed, self.merge([words[i] for i in failed])):
+            proposals[i] = ids
         return proposals
 
     def words(self, chunk: str) -> list[str | int]:
