@@ -26,7 +26,7 @@ from .config import (
     MonitorConfig,
 )
 from .operators.metrics import Roles, evaluate
-from .plans import analysis, audits, reports
+from .plans import analysis, audits, drift, labels, reports
 from .plans import base as B
 from .sources.sinks import materialize, merge_by_key, output_root, replace_tables, write_csv
 from .sources.tables import read_sources
@@ -472,6 +472,24 @@ def decision_score_quality(spark: SparkSession, root: str) -> DataFrame:
     return audits.decision_score_quality(read_sources(spark, root)["fraud_decisions"], fraud_config())
 
 
+def missed_fraud_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud loans that the model let through, with the first fraud reason and the best score."""
+    config = fraud_config()
+    return labels.missed_fraud_cases(_scored(spark, root, config), read_sources(spark, root), config)
+
+
+def label_maturity_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per number of days after loan creation: the share of fraud labels recorded by then."""
+    config = fraud_config()
+    return labels.label_maturity_curve(_scored(spark, root, config), read_sources(spark, root), config)
+
+
+def weekly_score_psi(spark: SparkSession, root: str) -> DataFrame:
+    """Per week: how far the scores have moved from those of the 60 days after launch."""
+    config = fraud_config()
+    return drift.score_psi(_scored(spark, root, config), config)
+
+
 # ---- publishing, merges and streams ------------------------------------------------------------
 
 

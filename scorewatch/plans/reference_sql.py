@@ -604,6 +604,56 @@ FROM (SELECT * FROM ({WEEKLY_METRICS_SQL}) UNPIVOT INCLUDE NULLS (value FOR metr
 JOIN bl_long b ON b.metric = w.metric"""
 )
 
+_FIRST_REASON = """
+first_reason AS (
+  SELECT r.customer_id, r.created_at AS first_reason_time, t.name AS first_reason
+  FROM customer_fraud_reasons r LEFT JOIN fraud_reason_types t ON t.id = r.customer_fraud_reason_type_id
+  QUALIFY row_number() OVER (PARTITION BY r.customer_id ORDER BY r.created_at, r.id) = 1),
+fraud AS (
+  SELECT s.*, l.customer_application_id AS application, f.first_reason, f.first_reason_time
+  FROM scored s JOIN loans_l l USING (loan_id) JOIN first_reason f ON f.customer_id = l.customer_id
+  WHERE s.suspected_fraud = 1)"""
+
+MISSED_FRAUD_CASES_SQL = (
+    _with(base_ctes(), _FIRST_REASON)
+    + f"""SELECT f.loan_id, f.created_date, f.loan_amount, f.score_5, f.first_reason, f.first_reason_time,
+  (SELECT max(j.score) FROM ({JSON_SCORES_SQL}) j
+   WHERE j.customer_application_id = f.application AND NOT isnan(j.score)) AS highest_score
+FROM fraud f WHERE f.prediction = 0"""
+)
+
+LABEL_MATURITY_CURVE_SQL = (
+    _with(base_ctes(), _FIRST_REASON)
+    + """SELECT n::INTEGER AS days, count(*) FILTER (delay <= n * 86400000000) AS recorded_loans,
+  count(*) FILTER (delay <= n * 86400000000) / count(*) AS share
+FROM (SELECT date_diff('microsecond', created_date, first_reason_time) AS delay FROM fraud),
+  range(0, (SELECT greatest(0, ceil(max(date_diff('microsecond', created_date, first_reason_time)) / 86400000000))::BIGINT + 1
+            FROM fraud)) days(n)
+GROUP BY n"""
+)
+
+WEEKLY_SCORE_PSI_SQL = (
+    _with(
+        base_ctes(),
+        """
+launch AS (SELECT score_5 AS s FROM scored WHERE created_date < TIMESTAMP '2018-11-14'),
+ranks AS (SELECT DISTINCT s, count(*) OVER (ORDER BY s) AS up_to, count(*) OVER () AS n FROM launch),
+cuts AS (SELECT k, min(s) AS cut FROM ranks, range(1, 10) ks(k) WHERE 10 * up_to >= k * n GROUP BY k),
+binned AS (
+  SELECT created_week, created_date < TIMESTAMP '2018-11-14' AS early,
+         (SELECT count(*) FROM cuts WHERE score_5 > cut) AS bin FROM scored),
+weeks AS (SELECT created_week, count(*) AS n FROM binned GROUP BY ALL),
+shares AS (
+  SELECT w.created_week, w.n, coalesce(nullif(count(b.bin) / w.n, 0), 0.0001) AS w,
+         (SELECT coalesce(nullif(count(*) FILTER (x.bin = i) / nullif(count(*), 0), 0), CASE WHEN count(*) > 0 THEN 0.0001 END)
+          FROM binned x WHERE x.early) AS b
+  FROM weeks w CROSS JOIN range(0, 10) bins(i)
+  LEFT JOIN binned b ON b.created_week = w.created_week AND b.bin = i
+  GROUP BY w.created_week, w.n, i)""",
+    )
+    + "SELECT created_week, n AS rows, sum((w - b) * ln(w / b)) AS psi FROM shares GROUP BY ALL"
+)
+
 EXPECTED_SQL = {
     "base_table": BASE_TABLE_SQL,
     "base_table_log_duplicates": BASE_TABLE_LOG_DUPLICATES_SQL,
@@ -666,4 +716,7 @@ EXPECTED_SQL = {
     "score_key_usage": SCORE_KEY_USAGE_SQL,
     "metric_drift": METRIC_DRIFT_SQL,
     "weekly_vs_baseline": WEEKLY_VS_BASELINE_SQL,
+    "missed_fraud_cases": MISSED_FRAUD_CASES_SQL,
+    "label_maturity_curve": LABEL_MATURITY_CURVE_SQL,
+    "weekly_score_psi": WEEKLY_SCORE_PSI_SQL,
 }
