@@ -1,15 +1,16 @@
 """Ready-to-run monitoring jobs over a warehouse root.
 
 Each function takes a SparkSession and the root folder holding the source tables
-(``{root}/{table}.parquet``) and returns a DataFrame.  Jobs that rank scores or write tables start work when called, the others
-are lazy.  They use the fraud model's
-configuration: launch 2018-09-15, threshold 0.05, the current model's preferred and fallback
-score keys, and a report date pinned by ``as_of`` (pass ``None`` for today).
+(``{root}/{table}.parquet``) and returns a DataFrame.  Jobs that rank scores or write tables start
+work when called, the others are lazy.  They use the fraud model's configuration: launch
+2018-09-15, threshold 0.05, the current model's preferred and fallback score keys, and a report
+date pinned by ``as_of`` (pass ``None`` for today).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from .plans import analysis, audits, drift, labels, reports
 from .plans import base as B
 from .sources.sinks import materialize, merge_by_key, output_root, replace_tables, write_csv
 from .sources.tables import read_sources
+from .streaming import decisions
 
 # Report date of reproducible runs; the live job passes today.
 PINNED_AS_OF = dt.date(2020, 7, 1)
@@ -37,6 +39,8 @@ PINNED_AS_OF = dt.date(2020, 7, 1)
 LABEL_LAG_DAYS = 60
 # Age of the first installment after which a loan's label counts as mature.
 MATURITY_DAYS = 64
+# Raised when a job's stored tables or stream state change, so that it never resumes from old ones.
+OUTPUT_VERSION = 2
 
 PERIOD_COLUMNS = ("last30", "overall", "prev30")
 WEEKLY_RATE_METRICS = (
@@ -495,15 +499,8 @@ def weekly_score_psi(spark: SparkSession, root: str) -> DataFrame:
 
 def _run_folder(spark: SparkSession, job: str, root: str) -> str:
     """Output folder of a job for one source root, under the warehouse location."""
-    tag = format(abs(hash_text(root)), "x")
-    return output_root(spark, f"scorewatch/{job}/{tag}")
-
-
-def hash_text(text: str) -> int:
-    """A stable short hash of a path, to keep outputs of different table folders apart."""
-    import zlib
-
-    return zlib.crc32(text.encode("utf-8"))
+    tag = hashlib.sha256(root.encode()).hexdigest()[:32]
+    return output_root(spark, f"scorewatch/{job}/v{OUTPUT_VERSION}/{tag}")
 
 
 def report_run_to(spark: SparkSession, root: str, target: str, as_of: dt.date | None = PINNED_AS_OF) -> DataFrame:
@@ -581,10 +578,9 @@ def base_table_upsert(spark: SparkSession, root: str) -> DataFrame:
 def latest_score_stream_into(spark: SparkSession, source: str, folder: str, files_per_batch=None) -> DataFrame:
     """Stream the decision files under ``source`` into a per-application latest-score table
     kept in ``folder`` (with its checkpoint), then read the table."""
-    from .streaming.decisions import read_latest_scores, run_latest_scores
-
-    run_latest_scores(spark, source, f"{folder}/table", f"{folder}/checkpoint", files_per_batch)
-    return read_latest_scores(spark, f"{folder}/table", fraud_config())
+    state = decisions.state_folder(spark, source, folder)
+    decisions.run_latest_scores(spark, source, state, files_per_batch)
+    return decisions.read_latest_scores(spark, state, fraud_config())
 
 
 def latest_score_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -597,10 +593,9 @@ def latest_score_stream(spark: SparkSession, root: str) -> DataFrame:
 def weekly_score_stream_into(spark: SparkSession, source: str, folder: str, files_per_batch=None) -> DataFrame:
     """Stream the decision files under ``source`` into per-week counts kept in ``folder``, then
     read the table."""
-    from .streaming.decisions import read_weekly_scores, run_weekly_scores
-
-    run_weekly_scores(spark, source, f"{folder}/table", f"{folder}/checkpoint", fraud_config(), files_per_batch)
-    return read_weekly_scores(spark, f"{folder}/table")
+    state = decisions.state_folder(spark, source, folder)
+    decisions.run_weekly_scores(spark, source, state, fraud_config(), files_per_batch)
+    return decisions.read_weekly_scores(spark, state)
 
 
 def weekly_score_stream(spark: SparkSession, root: str) -> DataFrame:

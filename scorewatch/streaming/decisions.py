@@ -11,12 +11,11 @@ Two stateful streaming aggregations over the fraud decisions as they land:
   their own week.
 
 Both run in update mode with ``foreachBatch``: each micro-batch's changed rows are written to
-the partition ``batch_id=N`` of the output table with dynamic partition overwrite, so a batch
+the partition ``batch_id=N`` of a change log with dynamic partition overwrite, so a batch
 replayed after a restart rewrites its own partition and never duplicates rows.  Readers
-(:func:`read_latest_scores`, :func:`read_weekly_scores`) take, per key, the row of the highest
-batch, which is the current state, with the same grouped maximum used everywhere else.
-Progress and state live in the checkpoint folder, so a restarted query loses and repeats
-nothing.
+(:func:`read_latest_scores`, :func:`read_weekly_scores`) first upsert the changes they have not
+seen into the maintained table, which holds one row per key.  Progress and state live beside
+it, so a restarted query loses and repeats nothing.
 """
 
 from __future__ import annotations
@@ -29,10 +28,11 @@ from ..functions import scores as S
 from ..functions.time import week_start
 from ..operators.latest import latest_per_key
 from ..plans.base import with_scores
+from ..session import materialize
+from ..sources.sinks import table_exists
 from ..sources.tables import SCHEMAS
 
 
-
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -55,6 +55,47 @@ def decision_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
+def state_folder(spark: SparkSession, source: str, folder: str) -> str:
+    """The folder under ``folder`` for the stream's progress and tables.
+
+    A file stream reads every file name once, and the rows of a file cannot be taken out of its
+    state again.  So when a file that was read has since been rewritten or removed, the stream
+    starts anew in the next folder.  Only names, times and sizes of the files are compared.
+    """
+    marks = ["path", "modificationTime", "length"]
+    files = spark.read.format("binaryFile").load(source).select(*marks)
+    log, attempt = f"{folder}/source_files", 0
+    if table_exists(spark, log):
+        logged = spark.read.parquet(log)
+        attempt = logged.agg(F.max("attempt")).first()[0] or 0
+        known = logged.where(F.col("attempt") == attempt).select(*marks)
+        if known.join(files, marks, "left_anti").isEmpty():
+            files = files.join(known, marks, "left_anti")
+        else:
+            attempt += 1
+    files.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(log)
+    return f"{folder}/stream-{attempt}"
+
+
+def _upserted(spark: SparkSession, folder: str, key: str, columns: list[str]) -> DataFrame:
+    """The table under ``folder`` with one row per ``key``, brought up to date from the change log.
+
+    Only changes newer than the table are read.  A table lost while being replaced is built again
+    from the whole log.
+    """
+    table, changes = f"{folder}/table", spark.read.parquet(f"{folder}/changes")
+    if table_exists(spark, table):
+        stored = spark.read.parquet(table)
+        newest = stored.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            changes = changes.where(F.col("batch_id") > newest)
+            if changes.isEmpty():
+                return stored
+            changes = changes.unionByName(stored)
+    materialize(latest_per_key(changes, key, ["batch_id"], columns)).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 def _batch_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (
@@ -68,13 +109,13 @@ def _batch_writer(table: str):
     return write
 
 
-def _run(updates: DataFrame, table: str, checkpoint: str, name: str, every: str | None = None):
+def _run(updates: DataFrame, folder: str, name: str, every: str | None = None):
     """Start the query.  ``every=None`` processes what is available and stops (a scheduled
     job); an interval such as ``"1 minute"`` keeps it running and returns the live query."""
     writer = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(table))
-        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_batch_writer(f"{folder}/changes"))
+        .option("checkpointLocation", f"{folder}/checkpoint")
         .queryName(name)
     )
     if every is None:
@@ -96,20 +137,17 @@ def latest_decision_updates(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_latest_scores(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch=None, every=None
-):
-    """Upsert the latest decision per application from the decision files under ``source``
-    into ``table``."""
+def run_latest_scores(spark: SparkSession, source: str, folder: str, files_per_batch=None, every=None):
+    """Log the latest decision per application from the decision files under ``source``, with all
+    state in ``folder``."""
     updates = latest_decision_updates(decision_stream(spark, source, files_per_batch))
-    return _run(updates, table, checkpoint, "latest_scores", every)
+    return _run(updates, folder, "latest_scores", every)
 
 
-def read_latest_scores(spark: SparkSession, table: str, config: MonitorConfig) -> DataFrame:
+def read_latest_scores(spark: SparkSession, folder: str, config: MonitorConfig) -> DataFrame:
     """The maintained table: one row per application with its latest decision and score."""
-    rows = spark.read.parquet(table)
-    latest = latest_per_key(
-        rows, "customer_application_id", ["batch_id"], ["decision_id", "decision_time", "model_scores"]
+    latest = _upserted(
+        spark, folder, "customer_application_id", ["decision_id", "decision_time", "model_scores"]
     )
     return with_scores(latest, config).select(
         "customer_application_id", "decision_id", "decision_time", "score"
@@ -135,23 +173,17 @@ def weekly_score_updates(stream: DataFrame, config: MonitorConfig) -> DataFrame:
 
 
 def run_weekly_scores(
-    spark: SparkSession,
-    source: str,
-    table: str,
-    checkpoint: str,
-    config: MonitorConfig,
-    files_per_batch=None,
-    every=None,
+    spark: SparkSession, source: str, folder: str, config: MonitorConfig, files_per_batch=None, every=None
 ):
-    """Upsert per-week decision and score counts from the decision files under ``source``."""
+    """Log per-week decision and score counts from the decision files under ``source``, with all
+    state in ``folder``."""
     updates = weekly_score_updates(decision_stream(spark, source, files_per_batch), config)
-    return _run(updates, table, checkpoint, "weekly_scores", every)
+    return _run(updates, folder, "weekly_scores", every)
 
 
-def read_weekly_scores(spark: SparkSession, table: str) -> DataFrame:
-    latest = latest_per_key(
-        spark.read.parquet(table), "decision_week", ["batch_id"], ["decisions", "scored", "score_sum"]
-    )
+def read_weekly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The maintained table: one row per decision week."""
+    latest = _upserted(spark, folder, "decision_week", ["decisions", "scored", "score_sum"])
     return latest.select(
         "decision_week",
         "decisions",

@@ -55,3 +55,33 @@ def test_weekly_scores_count_repeated_ids_once(spark, workdir):
     assert diff_rows(got, expected(WEEKLY_SCORE_STREAM_SQL)) is None
     # A restart with nothing new leaves the table as it was.
     assert diff_rows(rows(jobs.weekly_score_stream_into(spark, source, out)), got) is None
+
+
+def test_a_rewritten_file_is_read_again_and_keys_stay_single(spark, workdir):
+    source, out = os.path.join(workdir, "decisions"), os.path.join(workdir, "rewritten")
+    os.makedirs(source)
+    table = pq.read_table(os.path.join(data_dir("odd"), "fraud_decisions.parquet"))
+    pq.write_table(table.slice(0, 200), os.path.join(source, "part.parquet"))
+    for job, sql in (
+        (jobs.latest_score_stream_into, LATEST_SCORE_STREAM_SQL),
+        (jobs.weekly_score_stream_into, WEEKLY_SCORE_STREAM_SQL),
+    ):
+        pq.write_table(table.slice(0, 200), os.path.join(source, "part.parquet"))
+        folder = os.path.join(out, job.__name__)
+        few = job(spark, source, folder).count()
+        pq.write_table(table, os.path.join(source, "part.parquet"))
+        got = rows(job(spark, source, folder))
+        assert len(got) > few
+        assert diff_rows(got, expected(sql)) is None
+        stored = spark.read.parquet(f"{folder}/stream-1/table")
+        assert stored.count() == stored.select(stored.columns[0]).distinct().count() == len(got)
+
+
+def test_changes_are_merged_into_one_row_per_key(spark, workdir):
+    source, out = os.path.join(workdir, "decisions"), os.path.join(workdir, "merged")
+    os.makedirs(source)
+    for part in range(3):
+        split_decisions(source, 3, only={part})
+        got = rows(jobs.latest_score_stream_into(spark, source, out))
+        assert spark.read.parquet(f"{out}/stream-0/table").count() == len(got)
+    assert diff_rows(got, expected(LATEST_SCORE_STREAM_SQL)) is None
