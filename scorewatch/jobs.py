@@ -537,10 +537,11 @@ def weekly_display_to_csv(spark: SparkSession, root: str, path: str) -> DataFram
 def decision_cleanup_to(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Write one row per decision id with ``valid_json`` to ``{target}/clean`` and the rows
     whose score text is not valid JSON to ``{target}/quarantine``; return the clean table."""
-    clean = materialize(audits.decisions_with_validity(read_sources(spark, root)["fraud_decisions"]))
-    clean.write.mode("overwrite").parquet(f"{target}/clean")
+    decided = audits.decisions_with_validity(read_sources(spark, root)["fraud_decisions"])
+    decided.write.mode("overwrite").parquet(f"{target}/clean")
+    clean = spark.read.schema(decided.schema).parquet(f"{target}/clean")
     clean.where(~F.col("valid_json")).write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/clean")
+    return clean
 
 
 def decision_cleanup(spark: SparkSession, root: str) -> DataFrame:

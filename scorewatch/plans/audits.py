@@ -311,10 +311,25 @@ REFERENCES = (
 )
 
 
+def row_digest(df: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 of the given columns, each as text with its length before it; NULL differs from ''."""
+    parts = []
+    for c in columns:
+        # Adding zero turns a negative zero into zero, which equals it.
+        value = F.col(c) + 0.0 if df.schema[c].dataType.typeName() in ("double", "float") else F.col(c)
+        text = value.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.sha2(F.concat(F.lit(""), *parts), 256).alias("_digest")
+
+
 def _table_checks(df: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
     """Rows, repeated rows and conflicting keys of one table in a single chain of aggregates:
-    distinct rows with their copy counts, then per key the number of distinct rows."""
-    variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct rows with their copy counts, then per key the number of distinct rows.
+
+    Rows are told apart by their key and a digest of the rest, so no long text is shuffled."""
+    variants = df.groupBy(*key, row_digest(df, [c for c in df.columns if c not in key])).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
     per_key = variants.groupBy(*key).agg(
         F.count(F.lit(1)).alias("_variants"), F.sum("_copies").alias("_rows")
     )

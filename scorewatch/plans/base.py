@@ -14,6 +14,8 @@ parsed, and the result joins the loans one-to-one on the application id.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +87,15 @@ def loans_since_launch(loans: DataFrame, config: MonitorConfig) -> DataFrame:
     )
 
 
+def decisions_since_launch(decisions: DataFrame, config: MonitorConfig) -> DataFrame:
+    """Decisions that can belong to a loan created after launch: older ones precede every loan.
+
+    The test reads the stored time, so that it reaches the scan; a day is allowed for shifted zones.
+    """
+    margin = dt.timedelta(days=1 if config.decision_tz else 0)
+    return decisions.where(after_launch(F.col("created_at"), config.model_start - margin))
+
+
 def decision_times(decisions: DataFrame, config: MonitorConfig) -> DataFrame:
     """Decisions with the time they are ranked and matched on, optionally zone-shifted."""
     t = F.col("created_at")
@@ -149,15 +160,18 @@ def latest_decision_per_loan(sources: Sources, config: MonitorConfig) -> DataFra
     loans = loans_since_launch(sources["loans"], config).select(
         F.col("id").alias("loan_id"), "customer_application_id", config.event_time
     )
-    latest = latest_decisions(sources["fraud_decisions"], config)
+    latest = latest_decisions(decisions_since_launch(sources["fraud_decisions"], config), config)
     return attach_latest_decision(loans, latest, config.event_time).select(
         "loan_id", "decision_id", "decision_time", "score_old", "score_new", "score"
     )
 
 
-def monitored_loans(sources: Sources, config: MonitorConfig) -> DataFrame:
+def monitored_loans(sources: Sources, config: MonitorConfig, all_decisions: bool = True) -> DataFrame:
     """The base table with its working columns.
 
+    Without ``all_decisions`` those made before launch are not read; ``has_decisions`` then leaves
+    them out.
+
     One row per loan since launch whose application and customer exist.  Besides the
     published columns it keeps customer_application_id, customer_id, amount_cents,
     confirmed_logs, decision_id, decision_time and has_decisions for audits and variants.
@@ -166,7 +180,8 @@ def monitored_loans(sources: Sources, config: MonitorConfig) -> DataFrame:
     apps = sources["customer_applications"].select(
         F.col("id").alias("customer_application_id"), "product_type"
     )
-    latest = latest_decisions(sources["fraud_decisions"], config)
+    decisions = sources["fraud_decisions"]
+    latest = latest_decisions(decisions if all_decisions else decisions_since_launch(decisions, config), config)
     flags = customer_flags(
         sources["customers"], sources["customer_fraud_reasons"], sources["confirmed_fraud_logs"]
     )
@@ -217,7 +232,7 @@ def monitored_loans(sources: Sources, config: MonitorConfig) -> DataFrame:
 
 def base_table(sources: Sources, config: MonitorConfig) -> DataFrame:
     """The published base table: one row per monitored loan."""
-    return monitored_loans(sources, config).select(*base_columns(config))
+    return monitored_loans(sources, config, all_decisions=False).select(*base_columns(config))
 
 
 def score_loans(df: DataFrame, config: MonitorConfig) -> DataFrame:
@@ -234,7 +249,7 @@ def score_loans(df: DataFrame, config: MonitorConfig) -> DataFrame:
 
 def scored_loans(sources: Sources, config: MonitorConfig) -> DataFrame:
     """Scored table with working columns (see :func:`monitored_loans`)."""
-    return score_loans(monitored_loans(sources, config), config)
+    return score_loans(monitored_loans(sources, config, all_decisions=False), config)
 
 
 def scored_table(sources: Sources, config: MonitorConfig) -> DataFrame:

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder: ``spark.checkpoint.dir`` if set, else a folder under
-    the warehouse location (shared storage on a cluster)."""
+    the warehouse location.  A cluster whose warehouse is a local folder must set it."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    folder = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not configured and not sc.master.startswith("local") and warehouse.startswith("file:"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = configured or warehouse + "/_checkpoints"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
 

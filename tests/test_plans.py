@@ -13,6 +13,18 @@ def test_launch_filter_is_pushed_into_the_loan_scan(spark):
     assert "PushedFilters: [IsNotNull(created_date), GreaterThan(created_date," in text
 
 
+def test_old_decisions_are_not_read(spark):
+    for job in (jobs.base_table, jobs.scored_table, jobs.latest_decision):
+        text = plan_text(job(spark, data_dir("odd")))
+        assert "PushedFilters: [IsNotNull(created_at), GreaterThan(created_at," in text
+
+
+def test_quality_report_shuffles_no_json(spark):
+    text = plan_text(jobs.source_quality_report(spark, data_dir("odd")))
+    keys = [line for line in text.splitlines() if "hashpartitioning" in line]
+    assert keys and not any("model_scores" in line for line in keys)
+
+
 def test_no_python_evaluation_in_reports(spark):
     for job in (jobs.weekly_metrics, jobs.period_comparison, jobs.baseline_series, jobs.base_table):
         text = plan_text(job(spark, data_dir("odd")))
