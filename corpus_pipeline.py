@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorewatch.llm.exact_dedup import exact_duplicates
 from scorewatch.llm.language import UNDETERMINED, identify_languages, train
@@ -34,16 +35,31 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where(found.lang_pred != UNDETERMINED).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored ``row_key`` that no two rows share, whatever their ids are."""
+    if "row_key" in docs.columns:
+        return docs
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
+def ranked(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``rank``, by id and then row; rows without an id come last."""
+    return docs.withColumn("rank", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key"))
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each set of equal texts."""
-    copies = stored(exact_duplicates(docs).where("NOT kept").select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each set of equal texts."""
+    docs = numbered(docs)
+    copies = exact_duplicates(ranked(docs), "rank").where("NOT kept").select("rank.row_key")
+    return docs.join(stored(copies), "row_key", "left_anti").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose SimHashes are linked."""
-    found = near_duplicates(docs, shingle=3, distance=2)
-    return docs.join(stored(found.where("doc_id != component_id").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group whose SimHashes are linked."""
+    docs = numbered(docs)
+    found = near_duplicates(ranked(docs), shingle=3, distance=2, id_col="rank")
+    copies = found.where("rank != component_id").select("rank.row_key")
+    return docs.join(stored(copies), "row_key", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
