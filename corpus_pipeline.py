@@ -29,8 +29,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language that can be told."""
+    """Documents whose text is in a language that can be told.
+
+    If no document has a label there is nothing to learn from, and every text with a letter stays.
+    """
     machines = train(docs.where(TRAINING_DOCUMENTS))
+    if not machines.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, machines, carry=docs.columns)
     return found.where(found.lang_pred != UNDETERMINED).select(docs.columns)
 

@@ -18,3 +18,8 @@ def test_one_row_of_each_text_stays_whatever_the_ids(spark):
     wanted = Counter([(None, say("a")), (1, say("b")), (2, say("c")), (3, say("d")), (None, None)])
     for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
         assert Counter((r.doc_id, r.text) for r in stage(spark, df, "").collect()) == wanted
+
+
+def test_texts_stay_if_no_document_has_a_language_label(spark):
+    df = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None), (None, "\n語", None)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, df, "").collect()} == {1, None}
