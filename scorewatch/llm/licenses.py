@@ -1,10 +1,12 @@
-"""Licence detection: TF-IDF similarity of notices to templates, then inheritance by directory."""
+"""Licence detection by TF-IDF similarity to licence texts and notices, inherited by directory."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files as resources
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +15,48 @@ from pyspark.sql import functions as F
 
 from .text import stored
 
-# Usual wordings of licence notices and the opening words of licence texts, by SPDX identifier.
-TEMPLATES = (
+WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
+
+# Whole licence texts: files named by SPDX identifier.
+TEXTS = tuple(
+    (file.name.removesuffix(".txt"), file.read_text("utf-8"))
+    for file in sorted(resources(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name)
+    if file.name.endswith(".txt")
+)
+
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} Public "
+    "License as published by the Free Software Foundation, either version {1} of the License, or (at your option) any "
+    "later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
+    "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} Public License "
+    "for more details. You should have received a copy of the GNU {0} Public License along with this program. If not, "
+    "see <https://www.gnu.org/licenses/>."
+)
+# The standard headers of source files.
+NOTICES = (
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+        "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+        '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
+        "specific language governing permissions and limitations under the License.",
+    ),
+    ("GPL-2.0", _GNU.format("General", "2")),
+    ("GPL-3.0", _GNU.format("General", "3")),
+    ("LGPL-2.1", _GNU.format("Lesser General", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser General", "3")),
+    ("AGPL-3.0", _GNU.format("Affero General", "3")),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+)
+
+# Usual one-line statements and titles.
+STATEMENTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MIT", "Released under the MIT License"),
@@ -34,12 +76,32 @@ TEMPLATES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
     ("LicenseRef-proprietary", "All rights reserved"),
 )
-WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
-# The words that templates consist of: the dimensions of all vectors.
-TERMS = sorted({w for _, text in TEMPLATES for w in WORD.findall(text.lower())})
+# Says nothing about the licence where one is stated or permission is given, so it counts last.
+RESERVED = "LicenseRef-proprietary"
+GRANT = re.compile(
+    r"hereby\s+grant|permission\s+is\s+granted|permission\s+to\s+use|(is|are)\s+permitted|licen[cs]ed\s+under|the\s+terms\s+of"
+)
+# A licence file whose text is none of the known ones.
+UNKNOWN = "LicenseRef-unknown"
+
+# The words of statements are the dimensions of their vectors.
+TERMS = sorted({w for _, text in STATEMENTS for w in WORD.findall(text.lower())})
 TERM_AT = {w: i for i, w in enumerate(TERMS)}
-# Names of files whose licence holds for their directory and everything below it.
-LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
+# Texts and notices are compared by pairs of words: licences share most words, but few pairs.
+WHOLE = tuple([(name, [*pairwise(WORD.findall(text.lower()))]) for name, text in kind] for kind in (TEXTS, NOTICES))
+PAIRS = sorted({p for kind in WHOLE for _, pairs in kind for p in pairs})
+PAIR_AT = {p: i for i, p in enumerate(PAIRS)}
+# All words that need a weight, those of statements first.
+WORDS = TERMS + sorted({w for p in PAIRS for w in p} - TERM_AT.keys())
+WORD_AT = {w: i for i, w in enumerate(WORDS)}
+# Every text and notice has one of these, so that other files need no comparison with them.
+CUE = re.compile("licen[cs]e|permission|redistribut|software")
+
+# Names of files whose licence holds for their directory and everything below it; not source code.
+LICENCE_FILE = (
+    r"(?i)(^|/)(licen[cs]e|copying|unlicense)"
+    r"(?![^/]*\.(c|cc|cpp|cs|css|go|h|hpp|java|jsx?|json|kt|lua|php|pl|py|rb|rs|scala|sh|sql|swift|tsx?|vue|xml|ya?ml)$)([.-][^/]*)?$"
+)
 
 
 def term_weights(files: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -50,23 +112,40 @@ def term_weights(files: DataFrame, text_col: str = "text") -> np.ndarray:
         for batch in batches:
             n += batch.num_rows
             for text in batch.column(0):
-                found.update(TERM_AT.keys() & set(WORD.findall((text.as_py() or "").lower())))
-        cells = [found[w] for w in TERMS] + [n]
+                found.update(WORD_AT.keys() & set(WORD.findall((text.as_py() or "").lower())))
+        cells = [found[w] for w in WORDS] + [n]
         yield pa.record_batch([pa.array(range(len(cells)), pa.int32()), pa.array(cells, pa.int64())], ["term", "n"])
 
     counted = files.select(F.col(text_col).cast("string")).mapInArrow(count, "term int, n long")
-    totals = np.zeros(len(TERMS) + 1)
+    totals = np.zeros(len(WORDS) + 1)
     for row in counted.groupBy("term").agg(F.sum("n").alias("n")).collect():  # one row per template word
         totals[row.term] = row.n
     return np.log((1 + totals[-1]) / (1 + totals[:-1])) + 1
 
 
+def kin(name: str, words: list[str]) -> str:
+    """Tells apart licences whose texts differ in a few passages only."""
+    text = " ".join(words)
+    if name == "GPL-3.0" and "remote network interaction" in text:
+        return "AGPL-3.0"
+    if name == "BSD-3-Clause" and "advertising materials mentioning" in text:
+        return "BSD-4-Clause"
+    if name == "BSD-3-Clause" and "endorse or promote" not in text:
+        return "BSD-2-Clause"
+    if name == "CC-BY-SA-4.0":
+        parts = {"noncommercial": "-NC", "noderivatives": "-ND", "sharealike": "-SA"}
+        return "CC-BY" + "".join(short for long, short in parts.items() if long in text) + "-4.0"
+    return name
+
+
 class Matcher:
-    """Compares passages with all templates by the cosine of their TF-IDF vectors."""
+    """Compares files with all templates by the cosine of their TF-IDF vectors."""
 
     def __init__(self, weights: np.ndarray):
-        self.weights = weights
-        self.templates = np.stack([self.vector(WORD.findall(text.lower())) for _, text in TEMPLATES])
+        self.weights = weights[: len(TERMS)]
+        self.statements = np.stack([self.vector(WORD.findall(text.lower())) for _, text in STATEMENTS])
+        self.pair_weights = np.array([weights[WORD_AT[a]] * weights[WORD_AT[b]] for a, b in PAIRS])
+        self.whole = [[(name, len(p), self.pair_vector(np.array([PAIR_AT[x] for x in p]))) for name, p in kind] for kind in WHOLE]
 
     def vector(self, words: list[str]) -> np.ndarray:
         out = np.zeros(len(TERMS))
@@ -76,28 +155,57 @@ class Matcher:
         out *= self.weights
         return out / (np.linalg.norm(out) or 1)
 
-    def best(self, text: str) -> tuple[str | None, float]:
-        """The template most like any line of the text, or like the text as a whole."""
-        passages = [WORD.findall(line) for line in text.lower().split("\n")]
-        passages.append([w for p in passages for w in p])
-        # A notice has at least two template words in a row, which leaves few lines to compare.
-        near = [p for p in passages if any(a in TERM_AT and b in TERM_AT for a, b in zip(p, p[1:]))]
+    def pair_vector(self, at: np.ndarray) -> np.ndarray:
+        out = np.bincount(at, minlength=len(PAIRS) + 1)[:-1] * self.pair_weights
+        return out / (np.linalg.norm(out) or 1)
+
+    def passage(self, at: np.ndarray, length: int, template: np.ndarray) -> tuple[float, int]:
+        """The similarity and the start of the passage of a template's length that is most like it."""
+        start = 0
+        if len(at) > length:
+            sums = np.cumsum(np.append(0, np.append(template * self.pair_weights, 0)[at]))
+            start = int((sums[length:] - sums[:-length]).argmax())
+        return float(self.pair_vector(at[start : start + length]) @ template), start
+
+    def best(self, text: str, min_score: float) -> tuple[str | None, float]:
+        """The licence that a file states, or None, and the similarity.
+
+        A whole licence text counts before a header, and a header before a single line.
+        """
+        text = text.lower()
+        lines = [WORD.findall(line) for line in text.split("\n")]
+        words = [w for line in lines for w in line]
+        most = 0.0
+        if CUE.search(text):
+            at = np.array([PAIR_AT.get(p, len(PAIRS)) for p in pairwise(words)], np.int64)
+            for kind, templates in zip((TEXTS, NOTICES), self.whole):
+                found = [(*self.passage(at, n, t), n, name) for name, n, t in templates if 2 * len(at) >= n]
+                score, start, n, name = max(found, default=(0.0, 0, 0, ""))
+                if score >= min_score:
+                    return kin(name, words[start : start + n + 1]) if kind is TEXTS else name, score
+                most = max(most, score)
+        # A statement has at least two template words in a row, which leaves few lines to compare.
+        near = [p for p in [*lines, words] if any(a in TERM_AT and b in TERM_AT for a, b in pairwise(p))]
         if not near:
-            return None, 0.0
-        scores = np.stack([self.vector(p) for p in near]) @ self.templates.T
-        at = int(scores.max(axis=0).argmax())
-        return TEMPLATES[at][0], float(scores[:, at].max())
+            return None, most
+        scores = (np.stack([self.vector(p) for p in near]) @ self.statements.T).max(axis=0)
+        for last in (False, True):
+            score, name = max((s, name) for s, (name, _) in zip(scores.tolist(), STATEMENTS) if (name == RESERVED) == last)
+            if score >= min_score and not (last and GRANT.search(text)):
+                return name, score
+            most = max(most, score)
+        return None, most
 
 
 def own_licenses(files: DataFrame, min_score: float, path_col: str, text_col: str) -> DataFrame:
-    """``path``, ``own`` and ``score`` of every file; ``own`` is NULL below ``min_score``."""
+    """``path``, ``own`` and ``score`` of every file; ``own`` is NULL if nothing reaches ``min_score``."""
     weights = term_weights(files, text_col)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(weights)
         for batch in batches:
-            found = [matcher.best(t.as_py() or "") for t in batch.column(1)]
-            names = pa.array([name if score >= min_score else None for name, score in found], pa.string())
+            found = [matcher.best(t.as_py() or "", min_score) for t in batch.column(1)]
+            names = pa.array([name for name, _ in found], pa.string())
             yield pa.record_batch([batch.column(0), names, pa.array([s for _, s in found], pa.float64())], ["path", "own", "score"])
 
     rows = files.select(F.col(path_col).cast("string").alias("path"), F.col(text_col).cast("string"))
@@ -109,14 +217,16 @@ def scan_licenses(files: DataFrame, min_score: float = 0.8, path_col: str = "pat
 
     A file has the licence of its own notice or else that of the licence file in the nearest
     directory above it; ``inherited_from`` is that directory, the root being the empty string.  Of
-    several licence files in a directory the best match counts, then the first name.  Files without
+    several licence files in a directory the best match counts, then the first name.  A licence file
+    that matches nothing is ``LicenseRef-unknown``, and so is what inherits from it.  Files without
     any, and with a NULL path, get a NULL licence unless they state one.  Repeated rows all stay,
     and an empty table gives no rows.
     """
     directory = F.regexp_replace(F.concat(F.lit("/"), F.col("path")), "/[^/]*$", "")
-    found = stored(own_licenses(files, min_score, path_col, text_col).withColumn("directory", directory))
-    stated = found.where(F.col("path").rlike(LICENCE_FILE) & F.col("own").isNotNull())
-    best = F.min(F.struct(-F.col("score"), F.col("own").alias("license"))).alias("best")
+    own = F.coalesce("own", F.when(F.col("path").rlike(LICENCE_FILE), UNKNOWN))
+    found = stored(own_licenses(files, min_score, path_col, text_col).withColumns({"own": own, "directory": directory}))
+    stated = found.where(F.col("path").rlike(LICENCE_FILE))
+    best = F.min(F.struct(F.col("own") == UNKNOWN, -F.col("score"), F.col("own").alias("license"))).alias("best")
     licensed = stated.groupBy(F.col("directory").alias("above")).agg(best).select("above", "best.license")
     # Directories are few beside files, so ancestors are searched once per directory.
     parts = F.split("directory", "/")
