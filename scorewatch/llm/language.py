@@ -104,10 +104,13 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang")
     """One machine per pair of families and per pair of languages in a family.
 
     Trained on a sample of about ``TRAINING_TEXTS`` texts a language, chosen by a hash of the text
-    after all labelled rows have been counted.  Rows without a text or a label teach nothing.
+    after all distinct labelled texts have been counted.  Copies of a text count and teach once, rows
+    without a text or a label not at all.
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("string").alias("lang")).dropna()
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row a language
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    distinct = rows.select("lang", "hash").distinct()
+    counts = {r.lang: r["count"] for r in distinct.groupBy("lang").count().collect()}  # one row a language
     languages = tuple(sorted(counts))
     families = Machines(languages, {}).families()
     roles = []  # which share of a language's texts takes which side in which machine
@@ -121,8 +124,9 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang")
     if not roles:
         return Machines(languages, {})
     table = labelled.sparkSession.createDataFrame(roles, "lang string, a string, b string, side int, share double")
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    chance = F.pmod("hash", F.lit(1 << 20)) / (1 << 20)
     sample = rows.withColumn("chance", chance).join(F.broadcast(table), "lang").where("chance < share")
+    sample = sample.dropDuplicates(["a", "b", "lang", "hash"])
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["side", "chance"])
