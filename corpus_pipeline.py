@@ -29,9 +29,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language that can be told.
+    """Documents whose text has a letter, which is all that telling its language takes.
 
-    If no document has a label there is nothing to learn from, and every text with a letter stays.
+    Without any labelled document there is nothing to learn from, and the same texts stay.
     """
     machines = train(docs.where(TRAINING_DOCUMENTS))
     if not machines.languages:
