@@ -16,9 +16,11 @@ from .bpe import encode_and_decode
 from .exact_dedup import exact_duplicates
 from .language import identify_languages, train
 from .line_dedup import apply_bitmaps, keep_bitmaps
+from .overlap_join import similar_documents
 from .packing import pack_documents
 from .quality import judge_quality
 from .simhash import near_duplicates
+from .whitening import fixed_point, whiten
 
 # Tokenizer files are found in this folder unless a caller names another.
 TOKENIZER_DIR = os.environ.get("TOKENIZER_DIR", "")
@@ -87,3 +89,16 @@ def line_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     cut = apply_bitmaps(docs, keep_bitmaps(docs))
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by three-word shingles of which nine tenths are the same."""
+    return similar_documents(read(spark, root, "documents"), shingle=3, percent=90)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their 16 strongest components, in steps of 1/64 of a unit."""
+    vectors = read(spark, root, "embeddings").select(
+        "vec_id", fixed_point(F.col("embedding"), scale=64, shift=1_000_000).alias("vector")
+    )
+    return whiten(vectors, components=16)
