@@ -5,10 +5,11 @@ lists, the documents of each shingle.  For one document it merges its short list
 counts in how many of them another document turns up.  The long lists aren't merged: the few
 documents that already turned up often enough are looked up in them by binary search.
 
-Which documents a task has to hold together follows from T as well.  If each set is ordered from
-rare to frequent shingles, similar ones have a shingle in common among the first of them.  Most
-documents share none of those and are done.  The others meet once at one common shingle, where near
-copies find each other, and then at every shingle whose documents aren't all linked yet.
+Which documents a task has to hold together follows from the shingles that similar sets may differ
+in.  Shingles are dealt into more parts than that by their hashes, so similar sets agree on at least
+one whole part, which other sets hardly ever do.  Most documents share no part and are done.  What
+common parts connect is a family, and each family is searched by one task.  Families that are too
+large for that are searched part by part, as far as they aren't linked yet.
 
 Sets are compared by 64-bit hashes of their shingles.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from hashlib import blake2b
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -29,13 +31,16 @@ from .components import connected_components
 from .text import stored
 
 SEED = 42
-# Shingles are counted by the last bits of their hashes, to tell frequent ones from rare ones.  The
-# table of counts always has this size.
-COUNTERS = 1 << 18
-# Documents that meet at one shingle are divided into parts with about so many shingles in all.
+# Steps of the greatest size ratio that one band of sizes covers.
+BAND_STEPS = 3
+# Parts on which similar sets agree at least, besides one.  That many may be empty.
+SPARE_PARTS = 2
+# Odd numbers that mix the sum of a part's hashes with its place.
+MIX, PLACE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+# Documents that meet at one part are divided into parts with about so many shingles in all.
 PART_SHINGLES = 2_000_000
 # Weight of merging against binary search when lists are divided into short and long ones.
-MERGE_WEIGHT = 0.01
+MERGE_WEIGHT = 0.001
 
 
 def shingle_hashes(text: str, shingle: int) -> np.ndarray:
@@ -62,60 +67,73 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def describe(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
-    """The id, size and digest of every document's set.  Rows with a ``counter`` add up how often
-    shingles with those last bits occur."""
+@lru_cache(100_000)
+def bands(size: int, percent: int) -> list[tuple[int, int]]:
+    """The bands in which a set of this size can meet similar ones, with their numbers of parts.
+
+    Two sets meet in the band of the smaller one, whose parts are enough for the largest pair.
+    """
+    out, start, band = [], 1, 0
+    while start <= size:
+        end = start
+        for _ in range(BAND_STEPS):
+            end = 100 * end // percent + 1
+        if least_overlap(size, percent) < end:
+            both = end - 1 + 100 * (end - 1) // percent
+            out.append((band, (100 - percent) * both // (100 + percent) + 1 + SPARE_PARTS))
+        start, band = end, band + 1
+    return out
+
+
+def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """One key per part of a set.  Any similar, but different set has at least one of them, too.
+
+    Empty parts say nothing about a set.  They are left out as long as similar sets must agree on
+    some other part.
+    """
+    size = len(hashes)
+    if 100 * size < percent * (size + 1):
+        return hashes[:0]
+    keys, hashes = [], hashes.view(np.uint64)
+    for band, parts in bands(size, percent):
+        part = (hashes % np.uint64(parts)).astype(np.int64)
+        sums, used = np.zeros(parts, np.uint64), np.bincount(part, minlength=parts) > 0
+        np.add.at(sums, part, hashes)
+        place = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
+        found = (sums * MIX) ^ (place * PLACE)
+        keys.append(found[used] if parts - used.sum() <= SPARE_PARTS else found)
+    return np.concatenate(keys).view(np.int64)
+
+
+def describe(docs: DataFrame, shingle: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """The ``id``, ``size`` and digest (``node``) of every document's set, and in further rows the
+    ``key`` of each of its parts.  ``head``, the start of the digest, is in both."""
     id_type = docs.schema[id_col].dataType
-    names = ["id", "size", "node", "counter", "n"]
+    names = ["id", "size", "node", "key", "head"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, ids = np.zeros(COUNTERS, np.int64), None
         for batch in batches:
+            if not batch.num_rows:
+                continue
             sets = [shingle_hashes(t.as_py() or "", shingle) for t in batch.column(1)]
-            if sets:
-                counts += np.bincount(np.concatenate(sets) & (COUNTERS - 1), minlength=COUNTERS)
-            ids, none = batch.column(0), pa.nulls(len(sets), pa.int64())
-            sizes = pa.array(map(len, sets), pa.int64())
-            yield pa.record_batch([ids, sizes, pa.array(map(set_digest, sets), pa.binary()), none, none], names)
-        used = np.flatnonzero(counts)
-        if ids is not None:
-            none = [pa.nulls(len(used), t) for t in (ids.type, pa.int64(), pa.binary())]
-            yield pa.record_batch([*none, pa.array(used), pa.array(counts[used])], names)
-
-    schema = f"id {id_type.simpleString()}, size long, node binary, counter long, n long"
+            ids, nodes, keys = batch.column(0), [set_digest(s) for s in sets], [part_keys(s, percent) for s in sets]
+            heads = np.array([int.from_bytes((n or b"")[:8], "little", signed=True) for n in nodes], np.int64)
+            columns = [pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.binary()), pa.nulls(len(sets), pa.int64())]
+            yield pa.record_batch([ids, *columns, pa.array(heads)], names)
+            heads = np.repeat(heads, [len(k) for k in keys])
+            none = [pa.nulls(len(heads), t) for t in (ids.type, pa.int64(), pa.binary())]
+            yield pa.record_batch([*none, pa.array(np.concatenate(keys)), pa.array(heads)], names)
+
+    schema = f"id {id_type.simpleString()}, size long, node binary, key long, head long"
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
 
 
-def shingle_counts(described: DataFrame) -> np.ndarray:
-    found = described.where("counter IS NOT NULL").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
-    return counts
-
-
-def rare_shingles(docs: DataFrame, counts: np.ndarray, shingle: int, percent: int, text_col: str) -> DataFrame:
-    """``key``, ``head`` (the start of the digest), ``node`` and ``size`` for the shingles of each
-    set of which a similar, but different set must have one."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, nodes, sizes, each = [], [], [], []
-            for text in batch.column(0):
-                hashes = shingle_hashes(text.as_py() or "", shingle)
-                size = len(hashes)
-                if 100 * size >= percent * (size + 1):
-                    order = np.lexsort((hashes, counts[hashes & (COUNTERS - 1)]))
-                    keys.append(hashes[order[: size - least_overlap(size, percent) + 1]])
-                    nodes.append(set_digest(hashes))
-                    sizes.append(size)
-                    each.append(len(keys[-1]))
-            if keys:
-                at = pa.array(np.repeat(np.arange(len(nodes)), each))
-                heads = np.frombuffer(b"".join(n[:8] for n in nodes), np.int64)
-                columns = [pa.array(heads), pa.array(nodes, pa.binary()), pa.array(sizes, pa.int64())]
-                yield pa.record_batch([pa.array(np.concatenate(keys)), *(c.take(at) for c in columns)], ["key", "head", "node", "size"])
-
-    return docs.select(F.col(text_col).cast("string")).mapInArrow(run, "key long, head long, node binary, size long")
+def shared_parts(described: DataFrame, classes: DataFrame) -> DataFrame:
+    """``key``, ``node`` and ``size`` wherever different sets have a part in common."""
+    parts = described.where("key IS NOT NULL").select("key", "head")
+    extremes = parts.groupBy("key").agg(F.min("head").alias("low"), F.max("head").alias("high"))
+    shared = parts.join(extremes.where("low != high").select("key"), "key").distinct()
+    return shared.join(classes.select("node", "size", "head"), "head").select("key", "node", "size")
 
 
 def full_sets(docs: DataFrame, shingle: int, text_col: str) -> DataFrame:
@@ -219,16 +237,41 @@ def in_parts(lists: DataFrame) -> DataFrame:
 
 
 def unresolved(lists: DataFrame, links: DataFrame) -> DataFrame:
-    """The lists whose documents aren't all linked, with the ``root`` of each document."""
+    """The lists whose documents aren't all linked, with the ``root`` of each document.
+
+    Of lists with the same documents only one is left.
+    """
     roots = stored(connected_components(links)).withColumnRenamed("root", "linked")
     rooted = lists.join(roots, "node", "left").select("key", "node", "size", F.coalesce("linked", "node").alias("root"))
     rooted = stored(rooted)
-    open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    members = F.struct(F.bit_xor(F.xxhash64("node")).alias("mixed"), F.count("*").alias("n")).alias("members")
+    described = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), members)
+    open_keys = described.where("low != high").groupBy("members").agg(F.min("key").alias("key"))
     return stored(rooted.join(open_keys.select("key"), "key"))
 
 
+def families(lists: DataFrame) -> DataFrame:
+    """``lists`` with the ``family`` of each document: all that common parts connect, and ``total``,
+    the shingles in it.  Similar documents are always of one family."""
+    first = lists.groupBy("key").agg(F.min("node").alias("a"))
+    links = stored(lists.join(first, "key").select("a", F.col("node").alias("b")).distinct())
+    found = lists.join(stored(connected_components(links)), "node", "left")
+    found = stored(found.select("key", "node", "size", F.coalesce("root", "node").alias("family")))
+    sizes = found.select("family", "node", "size").distinct().groupBy("family").agg(F.sum("size").alias("total"))
+    return found.join(sizes, "family")
+
+
 def all_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the same nodes as all similar pairs.
+    """Links that connect the same nodes as all similar pairs."""
+    lists = stored(families(lists))
+    small = lists.where(F.col("total") <= PART_SHINGLES).select(F.col("family").alias("key"), "node").distinct()
+    links = search(small.withColumns({"part": F.lit(0), "root": F.col("node")}), sets, percent)
+    large = lists.where(F.col("total") > PART_SHINGLES).select("key", "node", "size")
+    return links.union(links_in_large(stored(large), sets, percent)) if large.take(1) else links
+
+
+def links_in_large(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The same for families that are too large for one task.
 
     First each node goes to one of its keys only, and near copies mostly choose the same one.  Then
     one node of each linked group goes to the keys with too many documents for one part.  What is
@@ -259,12 +302,10 @@ def similar_documents(
     have no shingle and no link.  Rows with a NULL id are linked like others, but give no
     ``component_id``.  An empty table gives no rows.
     """
-    described = stored(describe(docs, shingle, id_col, text_col))
-    known = described.where("counter IS NULL").select("id", "size", "node")
-    classes = stored(known.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first_id")))
-    rare = stored(rare_shingles(docs, shingle_counts(described), shingle, percent, text_col))
-    shared = rare.groupBy("key").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low != high")
-    lists = stored(rare.join(shared.select("key"), "key").select("key", "node", "size").distinct())
+    described = stored(describe(docs, shingle, percent, id_col, text_col))
+    known = described.where("key IS NULL").select("id", "size", "node", "head")
+    classes = stored(known.where("node IS NOT NULL").groupBy("node", "size", "head").agg(F.min("id").alias("first_id")))
+    lists = stored(shared_parts(described, classes))
     wanted = stored(classes.join(lists.select("node").distinct(), "node").select("first_id"))
     chosen = docs.join(wanted, docs[id_col].eqNullSafe(wanted["first_id"]), "left_semi")
     sets = stored(full_sets(chosen, shingle, text_col).dropDuplicates(["node"]))
