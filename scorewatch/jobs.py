@@ -29,9 +29,9 @@ from .config import (
 from .operators.metrics import Roles, evaluate
 from .plans import analysis, audits, drift, labels, reports
 from .plans import base as B
-from .sources.sinks import materialize, merge_by_key, output_root, replace_tables, write_csv
+from .sources.sinks import materialize, output_root, replace_tables, write_csv
 from .sources.tables import read_sources
-from .streaming import decisions
+from .streaming import decisions, upkeep
 
 # Report date of reproducible runs; the live job passes today.
 PINNED_AS_OF = dt.date(2020, 7, 1)
@@ -40,7 +40,7 @@ LABEL_LAG_DAYS = 60
 # Age of the first installment after which a loan's label counts as mature.
 MATURITY_DAYS = 64
 # Raised when a job's stored tables or stream state change, so that it never resumes from old ones.
-OUTPUT_VERSION = 2
+OUTPUT_VERSION = 3
 
 PERIOD_COLUMNS = ("last30", "overall", "prev30")
 WEEKLY_RATE_METRICS = (
@@ -550,10 +550,13 @@ def decision_cleanup(spark: SparkSession, root: str) -> DataFrame:
     return decision_cleanup_to(spark, root, _run_folder(spark, "decision_cleanup", root))
 
 
-def weekly_metrics_merge_into(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Merge the recomputed weekly report into the table at ``path`` keyed by week."""
-    merge_by_key(spark, weekly_metrics(spark, root), path, ["created_week"])
-    return spark.read.parquet(path).orderBy("created_week")
+def weekly_metrics_merge_into(spark: SparkSession, root: str, path: str, files_per_batch=None) -> DataFrame:
+    """The weekly report kept under ``path``, after newly arrived source files have been applied.
+    Only weeks with a changed loan are computed and replaced."""
+    config = fraud_config()
+    current = upkeep.keep_current(spark, root, path, config, files_per_batch)
+    report = spark.read.parquet(f"{current}/report")
+    return report.select(config.bucket, *REPORT_METRICS).orderBy(config.bucket)
 
 
 def weekly_metrics_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -561,14 +564,12 @@ def weekly_metrics_merge(spark: SparkSession, root: str) -> DataFrame:
     return weekly_metrics_merge_into(spark, root, _run_folder(spark, "weekly_metrics_merge", root))
 
 
-def base_table_upsert_into(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Merge the base table recomputed from the current sources into the table at ``path``,
-    keyed by loan: changed labels and decisions update rows, loans that no longer qualify go.
-    The stored table is partitioned by week and only weeks holding a changed loan are
-    rewritten."""
-    fresh = base_table(spark, root)
-    merge_by_key(spark, fresh, path, ["loan_id"], partition_by="created_week")
-    return spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
+def base_table_upsert_into(spark: SparkSession, root: str, path: str, files_per_batch=None) -> DataFrame:
+    """The base table kept under ``path``, after newly arrived source files have been applied.
+    Only the loans that the new rows touch are computed again."""
+    config = fraud_config()
+    current = upkeep.keep_current(spark, root, path, config, files_per_batch)
+    return spark.read.parquet(f"{current}/base").select(*B.base_columns(config))
 
 
 def base_table_upsert(spark: SparkSession, root: str) -> DataFrame:

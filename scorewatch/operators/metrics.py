@@ -6,11 +6,11 @@ aggregation.  The two ranking metrics (ROC AUC and average precision) are exact:
 first reduced to one *cell* per distinct ``(group, score)`` with positive and negative counts,
 and running counts in descending score order are taken with a two-level prefix sum:
 
-1. each score gets a monotone *bucket* (a fine logarithmic grid, so equal scores always share
-   a bucket and bucket order is score order);
-2. per ``(group, bucket)`` totals are summed and a window over buckets gives the counts of
-   every higher bucket;
-3. a window inside each ``(group, bucket)`` adds the counts of higher scores in the bucket.
+1. the scores are cut into *ranges* at quantiles of their distinct values, so that ranges hold
+   about equally many cells wherever the scores bunch, and equal scores share a range;
+2. per ``(group, range)`` totals are summed and a window over ranges gives the counts of
+   every higher range;
+3. a window inside each ``(group, range)`` adds the counts of higher scores in the range.
 
 No window ever holds a whole group, so one huge group (the overall period, or a week that
 holds most of the data) is spread over many tasks while the result stays exact.  The cell
@@ -22,9 +22,11 @@ repeats rows without materialising the copies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,9 @@ PAIR_SUM_TYPE = "decimal(38,0)"
 BUCKETS_PER_OCTAVE = 1024
 _MAX_OCTAVES = 1100
 
+# Score ranges per shuffle partition, so that every task of a window gets several.
+RANGES_PER_PARTITION = 4
+
 COUNT_METRICS = ("tp", "fp", "fn", "tn", "n", "rows", "positives", "negatives")
 # Additive sums carried by a score cell; any grouping of cells can be summed again.
 CELL_SUMS = ("_pos", "_neg", "_tp", "_fp", "_fn", "_tn", "_sum_s", "_sum_large_s", "_a_missed", "_a_pos", "_a_all")
@@ -191,9 +196,25 @@ def score_cells(df: DataFrame, by: Sequence[str], roles: Roles) -> DataFrame:
     )
 
 
+def with_ranges(cells: DataFrame, name: str) -> DataFrame:
+    """``cells`` with the number of their score's range, rising with the score.
+
+    The cuts are approximate quantiles of the scores in all cells: only the balance of the ranges
+    depends on them, never a result.  The driver gets one number per range.
+    """
+    ranges = RANGES_PER_PARTITION * int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / ranges for i in range(1, ranges)]
+    found = cells.agg(F.percentile_approx("_s", shares, 10 * ranges)).first()[0] or []
+    cuts = sorted({c + 0.0 for c in found if math.isfinite(c)}) or [0.0]
+    splits = [-math.inf, *cuts, math.inf]
+    return Bucketizer(splits=splits, inputCol="_s", outputCol=name, handleInvalid="keep").transform(cells)
+
+
 def cumulative_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``_tp_cum`` and ``_fp_cum``: positives and negatives with score >= this cell's.
 
+    ``cells`` is read twice, once to find the score ranges.
+
     The group keys travel as one struct column ``_g``: struct equality treats NULL fields as
     equal, so a NULL segment still meets its own offsets, and the join and the running window
     share one partitioning on ``(_g, _b)`` instead of shuffling the cells twice.
@@ -201,7 +222,7 @@ def cumulative_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     by = list(by)
     group = ["_g"] if by else []
     extra = [F.struct(*by).alias("_g")] if by else []
-    bucketed = cells.select("*", *extra, score_bucket(F.col("_s")).alias("_b"))
+    bucketed = with_ranges(cells, "_b").select("*", *extra)
     totals = bucketed.groupBy(*group, "_b").agg(
         F.sum("_pos").alias("_bpos"), F.sum("_neg").alias("_bneg")
     )
@@ -242,7 +263,7 @@ def evaluate_cells(
 ) -> DataFrame:
     """Metrics per group of ``by`` from score cells (see :func:`score_cells`).
 
-    The cells feed both the bucket offsets and the running sums.  With ``shared_input`` they
+    The cells feed the score ranges, their offsets and the running sums.  With ``shared_input`` they
     are checkpointed first so their input is computed once; pass ``False`` when the cells are
     a cheap re-grouping of an already checkpointed table.
     """

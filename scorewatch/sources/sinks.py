@@ -18,7 +18,7 @@ from ..session import ensure_checkpoint_dir, materialize
 
 __all__ = [
     "ensure_checkpoint_dir", "materialize", "output_root", "replace_tables", "write_csv",
-    "table_exists", "merge_by_key",
+    "table_exists", "folder_exists", "merge_by_key", "replace_partitions",
 ]
 
 
@@ -63,6 +63,25 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark can read."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: str, values: Sequence) -> None:
+    """Make ``rows`` the whole content of the partitions ``values`` of the table at ``path``.
+
+    Other partitions aren't touched.  A partition without rows is replaced by an empty file, since
+    an overwrite by partition leaves alone what it has no rows for.
+    """
+    ready = materialize(rows)
+    ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+    filled = {r[0] for r in ready.select(partition_by).distinct().collect()}
+    for value in sorted(set(values) - filled):
+        ready.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
+
+
 def merge_by_key(
     spark: SparkSession,
     fresh: DataFrame,

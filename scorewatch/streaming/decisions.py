@@ -40,13 +40,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def decision_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The decision files at ``path`` as a stream, in file order.
+def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files of a source table at ``path`` as a stream, in file order.
 
     ``path`` is a folder of Parquet files; a single Parquet file is streamed from its folder
     with a file-name filter.
     """
-    reader = spark.readStream.schema(SCHEMAS["fraud_decisions"])
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not _is_directory(spark, path):
@@ -55,7 +55,7 @@ def decision_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
-def state_folder(spark: SparkSession, source: str, folder: str) -> str:
+def state_folder(spark: SparkSession, source: str | list[str], folder: str) -> str:
     """The folder under ``folder`` for the stream's progress and tables.
 
     A file stream reads every file name once, and the rows of a file cannot be taken out of its
@@ -140,7 +140,7 @@ def latest_decision_updates(stream: DataFrame) -> DataFrame:
 def run_latest_scores(spark: SparkSession, source: str, folder: str, files_per_batch=None, every=None):
     """Log the latest decision per application from the decision files under ``source``, with all
     state in ``folder``."""
-    updates = latest_decision_updates(decision_stream(spark, source, files_per_batch))
+    updates = latest_decision_updates(file_stream(spark, source, "fraud_decisions", files_per_batch))
     return _run(updates, folder, "latest_scores", every)
 
 
@@ -177,7 +177,7 @@ def run_weekly_scores(
 ):
     """Log per-week decision and score counts from the decision files under ``source``, with all
     state in ``folder``."""
-    updates = weekly_score_updates(decision_stream(spark, source, files_per_batch), config)
+    updates = weekly_score_updates(file_stream(spark, source, "fraud_decisions", files_per_batch), config)
     return _run(updates, folder, "weekly_scores", every)
 
 
