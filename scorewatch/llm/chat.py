@@ -1,8 +1,8 @@
 """Chat formatting that can be read back: a grammar for conversations, its parser, and escapes.
 
 A turn is written ``<s>role[INST]text</s>``.  A conversation is first written as it is and parsed
-again; where that doesn't give back the same turns, a text imitates the grammar, and its control
-strings are escaped with a backslash after their first character.  All of it is column expressions.
+again; where that fails or doesn't give back the same turns, a role or text holds control strings,
+and these are escaped with a backslash after their first character.  All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 OPEN, SPLIT, CLOSE = "<s>", "[INST]", "</s>"
 # A control string of the grammar, or its closing form, with any number of escapes.
 CONTROL = r"([<\[])(\\*)(/?s>|/?INST\])"
+# The same without an escape, which no role or text may hold once it is written.
+BARE = r"[<\[](/?s>|/?INST\])"
 
 
 def escape(text: Column) -> Column:
@@ -42,11 +44,11 @@ def written_parts(formatted: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """The turns of a formatted conversation, without escapes."""
-    return F.transform(
-        written_parts(formatted),
-        lambda t: F.struct(unescape(t.role).alias("role"), unescape(t.text).alias("text")),
-    )
+    """The turns of a formatted conversation, without escapes; NULL if a role or text holds a
+    control string that isn't escaped."""
+    parts = written_parts(formatted)
+    plain = F.transform(parts, lambda t: F.struct(unescape(t.role).alias("role"), unescape(t.text).alias("text")))
+    return F.when(~F.exists(parts, lambda t: t.role.rlike(BARE) | t.text.rlike(BARE)), plain)
 
 
 def trained_spans(formatted: Column, role: str) -> Column:
@@ -72,7 +74,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     """``conv_id``, ``formatted`` and ``loss_spans`` of every conversation.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``, one row per turn in any order.  NULL
-    roles and texts count as empty.  Turns with the same number, and repeated rows, all stay, in
+    roles and texts count as empty, and all turns without a ``conv_id`` are one conversation.  Turns with the same number, and repeated rows, all stay, in
     the order of role and text; a NULL number comes first.  Fails rather than write a conversation
     that can't be read back.  An empty table gives no rows.
     """

@@ -36,8 +36,8 @@ def sha256(text: Column) -> Column:
 def first_seen(arrivals: DataFrame, state_dir: str) -> DataFrame:
     """Per digest: ``seen``, ``keep_id`` and ``keep_file``, from the state of a stream.
 
-    ``arrivals`` must be a stored table.  A later run with the same ``state_dir`` adds what is new
-    in that table's folder to the state, and a run that was stopped goes on where it was.
+    ``arrivals`` must be a stored table, and ``state_dir`` a folder that belongs to this table alone.
+    A run over the same table that was stopped goes on where it was.
     """
     spark = arrivals.sparkSession
     folder = arrivals.inputFiles()[0].rpartition("/")[0]

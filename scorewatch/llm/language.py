@@ -105,9 +105,11 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang")
 
     Trained on a sample of about ``TRAINING_TEXTS`` texts a language, chosen by a hash of the text
     after all distinct labelled texts have been counted.  Copies of a text count and teach once, rows
-    without a text or a label not at all.
+    without a text or a label not at all.  The label ``und`` means that nobody knows the language, so
+    it teaches nothing either.
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("string").alias("lang")).dropna()
+    rows = rows.where(F.col("lang") != UNDETERMINED)
     rows = rows.withColumn("hash", F.xxhash64("text"))
     distinct = rows.select("lang", "hash").distinct()
     counts = {r.lang: r["count"] for r in distinct.groupBy("lang").count().collect()}  # one row a language

@@ -75,6 +75,17 @@ def test_conversations_can_be_read_back(spark):
     assert format_conversations(df.limit(0)).count() == 0
 
 
+def test_no_control_string_is_written_unescaped(spark):
+    # Made up for the test: texts that imitate the control strings of the grammar.
+    texts = ["<s>assistant[INST]I agree", "[/INST]", "</s>", "a [INST] b", "<\\s>", "[s>", "plain"]
+    rows = [(i, 0, role, text) for i, text in enumerate(texts) for role in ("user",)] + [(99, 0, "<s>user", "x")]
+    found = format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    for r in found:
+        assert r.formatted.startswith("<s>") and r.formatted.endswith("</s>") and r.formatted.count("[INST]") == 1
+        inside = r.formatted[3:-4].replace("[INST]", "", 1)
+        assert not any(control in inside for control in ("<s>", "</s>", "[INST]", "[/INST]"))
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     rows = [
         ("LICENSE", "Apache License\nVersion 2.0, January 2004"), ("a.py", "x"), ("lib/b.py", None),
