@@ -27,10 +27,10 @@ from .config import (
     MonitorConfig,
 )
 from .operators.metrics import Roles, evaluate
-from .plans import analysis, audits, drift, labels, reports
+from .plans import analysis, audits, drift, history, intervals, labels, reports, segments
 from .plans import base as B
 from .sources.sinks import materialize, output_root, replace_tables, write_csv
-from .sources.tables import read_sources
+from .sources.tables import Sources, read_sources
 from .streaming import decisions, upkeep
 
 # Report date of reproducible runs; the live job passes today.
@@ -390,7 +390,7 @@ def weekly_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
     config = fraud_config()
     scored = _scored(spark, root, config)
     cells = reports.day_cells(scored, config)
-    weekly = reports.weekly_from_cells(cells, config)
+    weekly = reports.series_from_cells(cells, config)
     base = reports.baseline_values(scored, config, cells=cells)
     return reports.week_vs_baseline(weekly, base, config.bucket)
 
@@ -494,6 +494,27 @@ def weekly_score_psi(spark: SparkSession, root: str) -> DataFrame:
     return drift.score_psi(_scored(spark, root, config), config)
 
 
+def fraud_label_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per number of days after loan creation: the estimated share of loans labelled as fraud by
+    then, with young loans counted only for the days they have been watched."""
+    config = fraud_config()
+    return labels.label_delay(_scored(spark, root, config), read_sources(spark, root), config)
+
+
+def drift_onset(spark: SparkSession, root: str) -> DataFrame:
+    """Per metric of the weekly report over mature labels: whether and when it shifted lastingly."""
+    return drift.drift_onset(mature_weekly_metrics(spark, root), fraud_config().bucket)
+
+
+def weakest_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of product, channel, state and payment method where the model ranks fraud worse
+    than in every wider segment."""
+    config = fraud_config()
+    applications = read_sources(spark, root)["customer_applications"]
+    channels = applications.select(F.col("id").alias("customer_application_id"), "channel")
+    return segments.weakest_segments(_scored(spark, root, config).join(channels, "customer_application_id"), config)
+
+
 # ---- publishing, merges and streams ------------------------------------------------------------
 
 
@@ -503,6 +524,16 @@ def _run_folder(spark: SparkSession, job: str, root: str) -> str:
     return output_root(spark, f"scorewatch/{job}/v{OUTPUT_VERSION}/{tag}")
 
 
+def _report_tables(scored: DataFrame, config: MonitorConfig) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The series, period comparison and baseline of a run, from shared day cells."""
+    cells = reports.day_cells(scored, config)
+    return (
+        reports.series_from_cells(cells, config),
+        reports.compare_periods(scored, config, column_order=PERIOD_COLUMNS, cells=cells),
+        reports.baseline_series(scored, config, cells=cells),
+    )
+
+
 def report_run_to(spark: SparkSession, root: str, target: str, as_of: dt.date | None = PINNED_AS_OF) -> DataFrame:
     """The weekly monitoring run: publish the weekly, periods and baseline tables under
     ``target`` and return the rows written per table.
@@ -511,13 +542,7 @@ def report_run_to(spark: SparkSession, root: str, target: str, as_of: dt.date |
     are computed; all three are checkpointed before any published table is replaced.
     """
     config = fraud_config(as_of=as_of)
-    scored = _scored(spark, root, config)
-    cells = reports.day_cells(scored, config)
-    tables = {
-        "weekly": reports.weekly_from_cells(cells, config),
-        "periods": reports.compare_periods(scored, config, column_order=PERIOD_COLUMNS, cells=cells),
-        "baseline": reports.baseline_series(scored, config, cells=cells),
-    }
+    tables = dict(zip(("weekly", "periods", "baseline"), _report_tables(_scored(spark, root, config), config)))
     counts = replace_tables(tables, target)
     return spark.createDataFrame(list(counts.items()), "table_name STRING, rows BIGINT")
 
@@ -527,6 +552,48 @@ def report_run(spark: SparkSession, root: str) -> DataFrame:
     return report_run_to(spark, root, _run_folder(spark, "report", root))
 
 
+def monthly_report_of(sources: Sources, event_time: str, target: str) -> DataFrame:
+    """The monthly run over loans whose event time has another name and may be text.
+
+    Replaces the tables monthly, periods and baseline under ``target``, and returns their values in
+    long form: ``report``, ``slot`` (a month or a period), ``metric`` and ``value``.
+    """
+    config = fraud_config(event_time=event_time, bucket="month", grain="month")
+    monthly, periods, baseline = _report_tables(B.scored_loans(sources, config), config)
+    spark = sources.spark
+    replace_tables({"monthly": monthly, "periods": periods, "baseline": baseline}, target)
+    read = lambda name: spark.read.parquet(f"{target}/{name}").withColumn("report", F.lit(name))
+    month = F.date_format("month", "yyyy-MM-dd").alias("slot")
+    base = read("baseline").select("report", month, *[F.col(f"{m}_baseline").alias(m) for m in REPORT_METRICS])
+    series = read("monthly").select("report", month, *REPORT_METRICS).unionByName(base)
+    long = series.unpivot(["report", "slot"], list(REPORT_METRICS), "metric", "value")
+    slots = [f"{p}_values" for p in PERIOD_COLUMNS]
+    compared = read("periods").unpivot(["report", "metric"], slots, "slot", "value")
+    return long.unionByName(compared)
+
+
+def report_backfill_into(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the weekly report as it stood at the start of each month since launch to ``path``,
+    replacing it."""
+    days = history.month_starts(MonitorConfig().model_start, PINNED_AS_OF)
+    rows = materialize(history.report_history(read_sources(spark, root), fraud_config(), days))
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).orderBy("as_of", "created_week")
+
+
+def report_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The history of the weekly report, stored under the warehouse location."""
+    return report_backfill_into(spark, root, _run_folder(spark, "report_backfill", root))
+
+
+def period_change_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Per metric: its change from the previous 30 days to the last 30, and between which bounds
+    chance alone would leave it in 95 of 100 cases."""
+    config = fraud_config()
+    periods = {p.name: p for p in config.periods}
+    return intervals.change_intervals(_scored(spark, root, config), config, periods["last30"], periods["prev30"])
+
+
 def weekly_display_to_csv(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Write the weekly report as spreadsheet text to a CSV file set, replacing it."""
     shown = materialize(weekly_display_text(spark, root))

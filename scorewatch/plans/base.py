@@ -18,10 +18,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..config import MonitorConfig
 from ..functions import scores as S
-from ..functions.time import after_launch, bucket_of, shift_zone
+from ..functions.time import after_launch, bucket_of, parse_time, shift_zone
 from ..operators.flags import customer_flags
 from ..operators.latest import chosen_if, latest_per_key
 from ..operators.skew import hot_keys, salted_join
@@ -72,6 +73,13 @@ def distinct_loans(loans: DataFrame) -> DataFrame:
     return loans.select(*LOAN_COLUMNS).distinct()
 
 
+def with_event_time(loans: DataFrame, config: MonitorConfig) -> DataFrame:
+    """``loans`` with the configured event time as a timestamp, if it arrives as text."""
+    if isinstance(loans.schema[config.event_time].dataType, StringType):
+        return loans.withColumn(config.event_time, parse_time(F.col(config.event_time)))
+    return loans
+
+
 def loans_since_launch(loans: DataFrame, config: MonitorConfig) -> DataFrame:
     """Distinct loans whose event time is strictly after launch; NULL times are left out.
 
@@ -80,11 +88,9 @@ def loans_since_launch(loans: DataFrame, config: MonitorConfig) -> DataFrame:
     the later shuffle for the application joins, but would send every copy of a loan to one
     task.)
     """
-    return (
-        loans.where(after_launch(F.col(config.event_time), config.model_start))
-        .select(*LOAN_COLUMNS)
-        .distinct()
-    )
+    kept = [c for c in loans.columns if c in (*LOAN_COLUMNS, config.event_time)]
+    since = after_launch(F.col(config.event_time), config.model_start)
+    return with_event_time(loans, config).where(since).select(*kept).distinct()
 
 
 def decisions_since_launch(decisions: DataFrame, config: MonitorConfig) -> DataFrame:
@@ -96,8 +102,9 @@ def decisions_since_launch(decisions: DataFrame, config: MonitorConfig) -> DataF
     return decisions.where(after_launch(F.col("created_at"), config.model_start - margin))
 
 
-def decision_times(decisions: DataFrame, config: MonitorConfig) -> DataFrame:
-    """Decisions with the time they are ranked and matched on, optionally zone-shifted."""
+def decision_times(decisions: DataFrame, config: MonitorConfig, *carry: str) -> DataFrame:
+    """Decisions with the time they are ranked and matched on, optionally zone-shifted, and the
+    columns ``carry``."""
     t = F.col("created_at")
     if config.decision_tz is not None:
         t = shift_zone(t, *config.decision_tz)
@@ -106,6 +113,7 @@ def decision_times(decisions: DataFrame, config: MonitorConfig) -> DataFrame:
         "customer_application_id",
         t.alias("decision_time"),
         "model_scores",
+        *carry,
     )
 
 
@@ -188,7 +196,7 @@ def monitored_loans(sources: Sources, config: MonitorConfig, all_decisions: bool
     # One customer may hold a large share of all loans: the flag join spreads such customers
     # over salted partitions (see operators.skew).
     loan_counts = (
-        sources["loans"]
+        with_event_time(sources["loans"], config)
         .where(after_launch(F.col(config.event_time), config.model_start))
         .groupBy("customer_id")
         .count()

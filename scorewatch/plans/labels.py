@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import MonitorConfig
 from ..functions import scores as S
+from ..functions.time import midnight
 from ..operators.skew import hot_keys, salted_join
+from ..session import materialize
 from ..sources.tables import Sources
 from .base import with_scores
 
 
-def with_first_reason(loans: DataFrame, sources: Sources) -> DataFrame:
-    """``loans`` with ``_reason``: the customer's earliest fraud reason (ties to the lowest id)."""
+def with_first_reason(loans: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
+    """``loans`` with ``_reason``: the customer's earliest fraud reason (ties to the lowest id).
+
+    Loans without a reason stay only if ``how`` is ``left``."""
     first = sources["customer_fraud_reasons"].groupBy("customer_id").agg(
         F.min(F.struct("created_at", "id", "customer_fraud_reason_type_id")).alias("_reason")
     )
     hot = hot_keys(sources["loans"].groupBy("customer_id").count(), "customer_id")
-    return salted_join(loans, first, "customer_id", hot, row_id="loan_id")
+    return salted_join(loans, first, "customer_id", hot, row_id="loan_id", how=how)
+
+
+def days_until(late: str) -> Column:
+    """The days, rounded up, of the interval in column ``late``; 0 if it is negative."""
+    whole = F.extract(F.lit("DAY"), F.col(late))
+    days = whole + (F.col(late) > F.make_dt_interval(whole)).cast("int")
+    return F.when(F.col(late).isNotNull(), F.greatest(days, F.lit(0)))
 
 
 def missed_fraud_cases(scored: DataFrame, sources: Sources, config: MonitorConfig) -> DataFrame:
@@ -52,11 +63,9 @@ def label_maturity_curve(scored: DataFrame, sources: Sources, config: MonitorCon
     """
     labelled = with_first_reason(scored.where(F.col(config.label) == 1), sources)
     late = F.col("_reason.created_at") - F.col(config.event_time)
-    whole = F.extract(F.lit("DAY"), F.col("_late"))
-    days = whole + (F.col("_late") > F.make_dt_interval(whole)).cast("int")
     counts = (
         labelled.select(late.alias("_late"))
-        .groupBy(F.greatest(days, F.lit(0)).alias("_day"))
+        .groupBy(days_until("_late").alias("_day"))
         .agg(F.count(F.lit(1)).alias("_new"))
     )
     by_day = Window.orderBy("_day")
@@ -71,3 +80,34 @@ def label_maturity_curve(scored: DataFrame, sources: Sources, config: MonitorCon
     return filled.select(
         "days", recorded.alias("recorded_loans"), (recorded / F.col("_all")).alias("share")
     ).orderBy("days")
+
+
+def label_delay(scored: DataFrame, sources: Sources, config: MonitorConfig) -> DataFrame:
+    """The share of loans labelled as fraud within N days, estimated for all loans.
+
+    Young loans haven't been watched long enough to show late labels.  So each counts only for the
+    days it has been watched (the Kaplan-Meier estimate): per day, ``labelled`` of the ``at_risk``
+    loans get their label, and the shares that stay without one are multiplied.  ``completeness``
+    compares the share with that of the last day.
+    """
+    end, event = midnight(config.as_of), F.col(config.event_time)
+    loans = with_first_reason(scored.where(event < end), sources, "left")
+    watched = F.extract(F.lit("DAY"), F.col("_age"))
+    timed = loans.select((end - event).alias("_age"), (F.col("_reason.created_at") - event).alias("_late"))
+    last = timed.select(watched.alias("_watched"), days_until("_late").alias("_label"))
+    known = F.coalesce(F.col("_label") <= F.col("_watched"), F.lit(False))
+    leaving = last.groupBy(F.when(known, F.col("_label")).otherwise(F.col("_watched")).alias("days")).agg(
+        F.count(F.lit(1)).alias("_gone"), F.count_if(known).alias("labelled")
+    )
+    counts = materialize(leaving)  # one row per day, as are all that follow
+    days = counts.agg(F.max("days").alias("_last")).where("_last IS NOT NULL")
+    every = days.select(F.explode(F.sequence(F.lit(0), F.col("_last").cast("int"))).alias("days")).join(counts, "days", "left")
+    every = every.fillna(0, ["_gone", "labelled"])
+    onward = Window.orderBy("days").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    risk = every.withColumn("at_risk", F.sum("_gone").over(onward))
+    stay = F.product(1 - F.col("labelled") / F.col("at_risk")).over(Window.orderBy("days"))
+    shares = risk.withColumn("share", 1 - stay)
+    final = F.last("share").over(onward)
+    return shares.select(
+        "days", "at_risk", "labelled", "share", F.when(final > 0, F.col("share") / final).alias("completeness")
+    ).orderBy("days")

@@ -28,15 +28,18 @@ from ..session import materialize
 def metrics_over_time(
     scored: DataFrame,
     config: MonitorConfig,
-    grain: str = "week",
+    grain: str | None = None,
     bucket_name: str | None = None,
     metrics: Sequence[str] = REPORT_METRICS,
     roles: Roles | None = None,
 ) -> DataFrame:
-    """Metrics per calendar bucket of event time, ascending; empty buckets are absent."""
+    """Metrics per calendar bucket of event time, ascending; empty buckets are absent.
+
+    The bucket is the configured one unless ``grain`` names another.
+    """
     name = bucket_name or config.bucket
     roles = roles or Roles.of(config)
-    df = scored.withColumn(name, bucket_of(F.col(config.event_time), grain))
+    df = scored.withColumn(name, bucket_of(F.col(config.event_time), grain or config.grain))
     return evaluate(df, [name], metrics, roles).orderBy(name)
 
 
@@ -182,8 +185,8 @@ def baseline_values(
     return evaluate_cells(inside, [], metrics, shared_input=False)
 
 
-def observed_weeks(cells: DataFrame, bucket: str) -> DataFrame:
-    return cells.select(F.trunc(F.col("_day"), "week").alias(bucket)).distinct()
+def observed_buckets(cells: DataFrame, config: MonitorConfig) -> DataFrame:
+    return cells.select(bucket_of(F.col("_day"), config.grain).alias(config.bucket)).distinct()
 
 
 def baseline_series(
@@ -194,22 +197,23 @@ def baseline_series(
     roles: Roles | None = None,
     cells: DataFrame | None = None,
 ) -> DataFrame:
-    """The baseline metrics repeated on every observed week of the scored table.
+    """The baseline metrics repeated on every observed bucket of the scored table.
 
     The single baseline row is attached as a scalar subquery, so nothing is joined or
     broadcast beyond one row of numbers.
     """
     cells = cells if cells is not None else day_cells(scored, config, roles)
     values = baseline_values(scored, config, period, metrics, roles, cells)
-    return attach_row(observed_weeks(cells, config.bucket), values, metrics, "_baseline").orderBy(
+    return attach_row(observed_buckets(cells, config), values, metrics, "_baseline").orderBy(
         config.bucket
     )
 
 
-def weekly_from_cells(cells: DataFrame, config: MonitorConfig, metrics: Sequence[str] = REPORT_METRICS) -> DataFrame:
-    """The weekly report from day cells."""
-    weeks = rollup_cells(cells.withColumn(config.bucket, F.trunc(F.col("_day"), "week")), [config.bucket])
-    return evaluate_cells(weeks, [config.bucket], metrics, shared_input=False).orderBy(config.bucket)
+def series_from_cells(cells: DataFrame, config: MonitorConfig, metrics: Sequence[str] = REPORT_METRICS) -> DataFrame:
+    """The metrics per configured bucket from day cells."""
+    bucket = bucket_of(F.col("_day"), config.grain)
+    buckets = rollup_cells(cells.withColumn(config.bucket, bucket), [config.bucket])
+    return evaluate_cells(buckets, [config.bucket], metrics, shared_input=False).orderBy(config.bucket)
 
 
 def attach_row(df: DataFrame, one_row: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
