@@ -27,7 +27,7 @@ from .config import (
     MonitorConfig,
 )
 from .operators.metrics import Roles, evaluate
-from .plans import analysis, audits, drift, history, intervals, labels, reports, segments
+from .plans import analysis, audits, changes, cuts, drift, history, intervals, labels, outcomes, reports, segments, versions
 from .plans import base as B
 from .sources.sinks import materialize, output_root, replace_tables, write_csv
 from .sources.tables import Sources, read_sources
@@ -39,6 +39,8 @@ PINNED_AS_OF = dt.date(2020, 7, 1)
 LABEL_LAG_DAYS = 60
 # Age of the first installment after which a loan's label counts as mature.
 MATURITY_DAYS = 64
+# First month with loans old enough to choose a score cut from.
+BACKTEST_START = dt.date(2018, 12, 1)
 # Raised when a job's stored tables or stream state change, so that it never resumes from old ones.
 OUTPUT_VERSION = 3
 
@@ -515,6 +517,46 @@ def weakest_segments(spark: SparkSession, root: str) -> DataFrame:
     return segments.weakest_segments(_scored(spark, root, config).join(channels, "customer_application_id"), config)
 
 
+def missed_fraud_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words in analysts' notes that set frauds the model missed apart from those it caught."""
+    config = fraud_config()
+    return labels.missed_fraud_words(_scored(spark, root, config), read_sources(spark, root), config)
+
+
+def decision_outcome_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: the decisions taken on applications, with or without a loan, against fraud found
+    later."""
+    return outcomes.decision_outcomes(read_sources(spark, root), fraud_config())
+
+
+def model_version_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The model versions in pairs, each on the loans that both of them scored."""
+    config = fraud_config()
+    return versions.compare_versions(B.monitored_loans(read_sources(spark, root), config, all_decisions=False), config)
+
+
+def change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What each segment adds to the change of fraud rate, mean score and missed-fraud rate between
+    the last two 30-day periods."""
+    config = fraud_config()
+    periods = {p.name: p for p in config.periods}
+    return changes.change_drivers(_scored(spark, root, config), config, periods["last30"], periods["prev30"])
+
+
+def score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """The fraud probability that each score stands for, from loans with mature labels."""
+    config, src = fraud_config(), read_sources(spark, root)
+    mature = audits.mature_loans(src["loans"], src["installments"], PINNED_AS_OF, MATURITY_DAYS)
+    scored = B.scored_loans(src, config).join(mature.select("loan_id"), "loan_id", "left_semi")
+    return cuts.score_calibration(scored, config)
+
+
+def threshold_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: a score cut chosen from what was known by then, against the fixed one."""
+    months = history.month_starts(BACKTEST_START, PINNED_AS_OF - dt.timedelta(days=1))
+    return cuts.threshold_backtest(read_sources(spark, root), fraud_config(), months)
+
+
 # ---- publishing, merges and streams ------------------------------------------------------------
 
 

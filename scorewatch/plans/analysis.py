@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import REPORT_METRICS, MonitorConfig
@@ -21,6 +21,16 @@ HISTOGRAM_PER_OCTAVE = 1 << 14
 SWEEP_THRESHOLDS = tuple(k / 100 for k in range(1, 21))
 
 
+def segment_entries(dimensions: Sequence[str]) -> Column:
+    """An array with the row's (dimension, segment) entry for each dimension."""
+    return F.array(
+        *[
+            F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("segment"))
+            for d in dimensions
+        ]
+    )
+
+
 def segment_metrics(
     scored: DataFrame,
     config: MonitorConfig,
@@ -32,14 +42,8 @@ def segment_metrics(
     Each row is expanded to one entry per dimension, so every dimension's segments partition
     the whole table; a NULL value forms its own segment.
     """
-    entries = F.array(
-        *[
-            F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("segment"))
-            for d in dimensions
-        ]
-    )
     keep = [config.label, config.prediction, config.score, config.amount]
-    expanded = scored.select(*keep, F.inline(entries))
+    expanded = scored.select(*keep, F.inline(segment_entries(dimensions)))
     return evaluate(expanded, ["dimension", "segment"], ["rows", *metrics], Roles.of(config))
 
 

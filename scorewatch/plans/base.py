@@ -182,7 +182,8 @@ def monitored_loans(sources: Sources, config: MonitorConfig, all_decisions: bool
 
     One row per loan since launch whose application and customer exist.  Besides the
     published columns it keeps customer_application_id, customer_id, amount_cents,
-    confirmed_logs, decision_id, decision_time and has_decisions for audits and variants.
+    confirmed_logs, score_retired, decision_id, decision_time and has_decisions for audits and
+    variants.
     """
     loans = loans_since_launch(sources["loans"], config).withColumnRenamed("id", "loan_id")
     apps = sources["customer_applications"].select(
@@ -223,6 +224,7 @@ def monitored_loans(sources: Sources, config: MonitorConfig, all_decisions: bool
         "high_confidence_fraud_indicator",
         "suspected_fraud",
         "confirmed_logs",
+        "score_retired",
         F.col("score_old").alias("score_5_old"),
         F.col("score_new").alias("score_5_new"),
         F.col("score").alias(config.score),

@@ -57,9 +57,12 @@ def first_reasons(customers: DataFrame, reasons: DataFrame) -> DataFrame:
     return customers.select(F.col("id").alias("customer_id")).join(first, "customer_id", "left")
 
 
-def report_history(sources: Sources, config: MonitorConfig, days: Sequence[dt.date]) -> DataFrame:
-    """The ten metrics per day of ``days`` (ascending) and bucket, from what was recorded before
-    that day."""
+def scored_spans(sources: Sources, config: MonitorConfig, days: Sequence[dt.date], age: int = 0) -> DataFrame:
+    """The scored loans with the range of snapshots, ``from`` to ``to``, in which they had this score
+    and label.
+
+    ``days`` ascend.  A loan is left out of snapshots in which it isn't older than ``age`` days.
+    """
     event = F.col(config.event_time)
     loans = B.loans_since_launch(sources["loans"], config).withColumnRenamed("id", "loan_id")
     applications = sources["customer_applications"].select(F.col("id").alias("customer_application_id"))
@@ -73,7 +76,7 @@ def report_history(sources: Sources, config: MonitorConfig, days: Sequence[dt.da
         first_reasons(sources["customers"], sources["customer_fraud_reasons"]),
         "customer_id", hot_keys(counts, "customer_id"), row_id="loan_id",
     )
-    start = F.greatest("shown", first_snapshot(event, days))
+    start = F.greatest("shown", first_snapshot(event + F.make_dt_interval(F.lit(age)), days))
     fraud = F.when(F.col("fraud_since").isNull(), len(days)).otherwise(first_snapshot(F.col("fraud_since"), days))
     spans = F.array(
         F.struct(start.alias("from"), F.least(F.col("until"), fraud - 1).alias("to"), F.lit(0).alias(config.label)),
@@ -83,8 +86,18 @@ def report_history(sources: Sources, config: MonitorConfig, days: Sequence[dt.da
         bucket_of(event, config.grain).alias(config.bucket), F.col("score").alias(config.score), config.amount,
         F.inline(spans),
     )
-    scored = B.score_loans(spread.where(F.col("from") <= F.col("to")), config)
-    cells = score_cells(scored, [config.bucket, "from", "to"], Roles.of(config))
+    return B.score_loans(spread.where(F.col("from") <= F.col("to")), config)
+
+
+def per_snapshot(sums: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """``sums`` once for every snapshot in their range, with its day as ``as_of``."""
     shown = F.slice(F.array(*map(F.lit, days)), F.col("from") + 1, F.col("to") - F.col("from") + 1)
+    return sums.withColumn("as_of", F.explode(shown)).drop("from", "to")
+
+
+def report_history(sources: Sources, config: MonitorConfig, days: Sequence[dt.date]) -> DataFrame:
+    """The ten metrics per day of ``days`` (ascending) and bucket, from what was recorded before
+    that day."""
+    cells = score_cells(scored_spans(sources, config, days), [config.bucket, "from", "to"], Roles.of(config))
     by = ["as_of", config.bucket]
-    return evaluate_cells(rollup_cells(cells.withColumn("as_of", F.explode(shown)), by), by, REPORT_METRICS).orderBy(*by)
+    return evaluate_cells(rollup_cells(per_snapshot(cells, days), by), by, REPORT_METRICS).orderBy(*by)

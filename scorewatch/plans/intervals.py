@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import REPORT_METRICS, MonitorConfig, Period
-from ..functions.time import midnight
 from ..operators.metrics import CELL_SUMS, Roles, evaluate_cells, rollup_cells, score_cells
 from ..session import materialize
-from .reports import tag_periods
+from .reports import dated, tag_periods
 
 # With so many resamples the 2.5% quantile found is one between 1% and 4%, by more than four
 # standard errors.
@@ -55,9 +54,7 @@ def change_intervals(
 
     All are NULL where the metric is undefined in one of the periods.
     """
-    time = F.col(config.event_time)
-    dated = scored.withColumn("_day", F.to_date(time)).withColumn("_at_midnight", time == midnight(F.to_date(time)))
-    tagged = tag_periods(dated, config, [later, earlier])
+    tagged = tag_periods(dated(scored, config), config, [later, earlier])
     cells = materialize(score_cells(tagged, [customer, "period"], Roles.of(config)))
     weight = F.col("copies").cast("decimal(3,0)")
     weighted = resampled(cells, customer, resamples).select(

@@ -13,6 +13,9 @@ from ..session import materialize
 from ..sources.tables import Sources
 from .base import with_scores
 
+# Letters with their combining marks, and decimal digits, of any script.
+WORD = r"[\p{L}\p{M}\p{Nd}]+"
+
 
 def with_first_reason(loans: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
     """``loans`` with ``_reason``: the customer's earliest fraud reason (ties to the lowest id).
@@ -111,3 +114,37 @@ def label_delay(scored: DataFrame, sources: Sources, config: MonitorConfig) -> D
     return shares.select(
         "days", "at_risk", "labelled", "share", F.when(final > 0, F.col("share") / final).alias("completeness")
     ).orderBy("days")
+
+
+def noted_words(sources: Sources) -> DataFrame:
+    """Every analyst's note on a customer as ``note_id``, ``customer_id`` and its distinct ``words``."""
+    reasons = sources["customer_fraud_reasons"].select("id", "customer_id", F.col("detail").alias("_text"))
+    logs = sources["confirmed_fraud_logs"].select("id", "customer_id", F.col("note").alias("_text"))
+    notes = reasons.unionByName(logs).where(F.col("_text").isNotNull())
+    words = F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(WORD), F.lit(0)))
+    return notes.select(F.col("id").alias("note_id"), "customer_id", words.alias("words"))
+
+
+def missed_fraud_words(scored: DataFrame, sources: Sources, config: MonitorConfig) -> DataFrame:
+    """Per word of the analysts' notes: fraudulent customers with it whom the model missed at least
+    once, those whom it always caught, and the log odds ratio between the two.
+
+    Above 0 the word is more typical of missed fraud.  Half a customer is added to every count, so
+    rare words have finite odds.
+    """
+    missed = F.max(F.col(config.prediction) == 0)
+    # One row per fraudulent customer.
+    customers = materialize(
+        scored.where(F.col(config.label) == 1).groupBy("customer_id").agg(missed.alias("missed"))
+    )
+    notes = noted_words(sources)
+    hot = hot_keys(notes.groupBy("customer_id").count(), "customer_id")
+    known = salted_join(notes, customers, "customer_id", hot, row_id="note_id")
+    once = known.select("customer_id", "missed", F.explode("words").alias("word")).distinct()
+    counts = once.groupBy("word").agg(
+        F.count_if("missed").alias("missed_customers"), F.count_if(~F.col("missed")).alias("caught_customers")
+    )
+    totals = customers.agg(F.struct(F.count_if("missed").alias("m"), F.count_if(~F.col("missed")).alias("c"))).scalar()
+    log_odds = lambda with_it, all_: F.ln((F.col(with_it) + 0.5) / (all_ - F.col(with_it) + 0.5))
+    odds = log_odds("missed_customers", totals["m"]) - log_odds("caught_customers", totals["c"])
+    return counts.withColumn("log_odds", odds)

@@ -43,6 +43,13 @@ def metrics_over_time(
     return evaluate(df, [name], metrics, roles).orderBy(name)
 
 
+def dated(scored: DataFrame, config: MonitorConfig) -> DataFrame:
+    """``scored`` with what decides about its periods: the day, and whether it is exactly midnight."""
+    t = F.col(config.event_time)
+    day = F.to_date(t)
+    return scored.withColumn("_day", day).withColumn("_at_midnight", t == midnight(day))
+
+
 def day_cells(scored: DataFrame, config: MonitorConfig, roles: Roles | None = None) -> DataFrame:
     """The scored rows reduced to one cell per (day, at-midnight flag, score), checkpointed.
 
@@ -51,10 +58,7 @@ def day_cells(scored: DataFrame, config: MonitorConfig, roles: Roles | None = No
     carry all additive sums, so the comparison, baseline and weekly reports are computed from
     this small table instead of the loan-level rows.
     """
-    t = F.col(config.event_time)
-    day = F.to_date(t)
-    rows = scored.withColumn("_day", day).withColumn("_at_midnight", t == midnight(day))
-    return materialize(score_cells(rows, ["_day", "_at_midnight"], roles or Roles.of(config)))
+    return materialize(score_cells(dated(scored, config), ["_day", "_at_midnight"], roles or Roles.of(config)))
 
 
 def first_seen(cells: DataFrame) -> Column:
