@@ -26,8 +26,9 @@ from .config import (
     TRIAL_PERIODS,
     MonitorConfig,
 )
+from .functions.time import midnight
 from .operators.metrics import Roles, evaluate
-from .plans import analysis, audits, changes, cuts, drift, history, intervals, labels, outcomes, reports, segments, versions
+from .plans import analysis, audits, challenger, changes, cuts, drift, history, intervals, labels, outcomes, reports, segments, versions
 from .plans import base as B
 from .sources.sinks import materialize, output_root, replace_tables, write_csv
 from .sources.tables import Sources, read_sources
@@ -39,6 +40,10 @@ PINNED_AS_OF = dt.date(2020, 7, 1)
 LABEL_LAG_DAYS = 60
 # Age of the first installment after which a loan's label counts as mature.
 MATURITY_DAYS = 64
+# The challenger learns from loans made before the first day, with labels recorded before the second,
+# and is compared on loans made from then on.
+CHALLENGER_LOANS_BEFORE = dt.date(2019, 11, 1)
+CHALLENGER_TEST_FROM = dt.date(2020, 1, 1)
 # First month with loans old enough to choose a score cut from.
 BACKTEST_START = dt.date(2018, 12, 1)
 # Raised when a job's stored tables or stream state change, so that it never resumes from old ones.
@@ -628,6 +633,33 @@ def report_backfill(spark: SparkSession, root: str) -> DataFrame:
     return report_backfill_into(spark, root, _run_folder(spark, "report_backfill", root))
 
 
+def challenger_model_into(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Learn a new score from past loans and apply it to later ones.
+
+    Replaces the learned ``model``, the ``scores`` of the later loans, which are returned, and the
+    ``comparison`` of both scores' AUCs under ``path``.
+    """
+    config, src = fraud_config(), read_sources(spark, root)
+    event = F.col(config.event_time)
+    features = materialize(challenger.loan_features(_scored(spark, root, config), src, config))
+    later = features.where(event >= midnight(CHALLENGER_TEST_FROM))
+    past = features.where(event < midnight(CHALLENGER_LOANS_BEFORE))
+    if past.isEmpty():
+        raise ValueError(f"no scored loans before {CHALLENGER_LOANS_BEFORE} to learn from")
+    model = challenger.fit_challenger(past, CHALLENGER_TEST_FROM)
+    model.write().overwrite().save(f"{path}/model")
+    scores = challenger.challenger_scores(model, later, config)
+    scores.write.mode("overwrite").parquet(f"{path}/scores")
+    written = spark.read.schema(scores.schema).parquet(f"{path}/scores")
+    challenger.compare_scores(written, config).write.mode("overwrite").parquet(f"{path}/comparison")
+    return written
+
+
+def challenger_model(spark: SparkSession, root: str) -> DataFrame:
+    """A newly learned fraud score beside the present one, kept under the warehouse location."""
+    return challenger_model_into(spark, root, _run_folder(spark, "challenger_model", root))
+
+
 def period_change_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Per metric: its change from the previous 30 days to the last 30, and between which bounds
     chance alone would leave it in 95 of 100 cases."""

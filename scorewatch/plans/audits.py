@@ -189,15 +189,17 @@ def existence_flags(sources: Sources) -> DataFrame:
     )
 
 
+TIER_COLUMNS = ("risk_summary_identity_high", "risk_summary_identity_medium", "risk_summary_identity_low")
+
+
 def risk_tiers(sources: Sources) -> DataFrame:
     """Per application: the tier flags of its most recent verification decision marked
     ``row_num_recent = 1`` (latest time, then highest id); NULL when it has none."""
     marked = sources["verification_decisions"].where(F.col("row_num_recent") == 1)
-    flags = ["risk_summary_identity_high", "risk_summary_identity_medium", "risk_summary_identity_low"]
-    latest = latest_per_key(marked, "customer_application_id", ["created_at", "id"], flags)
+    latest = latest_per_key(marked, "customer_application_id", ["created_at", "id"], TIER_COLUMNS)
     apps = sources["customer_applications"].select(F.col("id").alias("customer_application_id"))
     return apps.join(latest, "customer_application_id", "left").select(
-        "customer_application_id", F.col("id").alias("verification_id"), *flags
+        "customer_application_id", F.col("id").alias("verification_id"), *TIER_COLUMNS
     )
 
 

@@ -654,6 +654,151 @@ shares AS (
     + "SELECT created_week, n AS rows, sum((w - b) * ln(w / b)) AS psi FROM shares GROUP BY ALL"
 )
 
+_KEY_OF_VERSION = {"retired": "risk/en-US/1.0.0", "old": "risk/en-US/2.0.0", "new": "risk/en-US/2.0.0/alt"}
+
+DECISION_OUTCOME_METRICS_SQL = "SELECT created_month, rows AS applications, * EXCLUDE (created_month, rows) FROM (" + _metrics_query(
+    f"""SELECT date_trunc('month', a.created_at)::DATE AS created_month, f.suspected_fraud,
+  CASE WHEN d.decision = 'approve' THEN 0 ELSE 1 END AS prediction, j.score AS score_5, 0 AS loan_amount
+FROM customer_applications a JOIN flags f ON f.customer_id = a.customer_id
+JOIN (SELECT * FROM fraud_decisions
+      QUALIFY row_number() OVER (PARTITION BY customer_application_id ORDER BY created_at DESC, id DESC) = 1) d
+  ON d.customer_application_id = a.id
+JOIN ({JSON_SCORES_SQL}) j ON j.decision_id = d.id
+WHERE a.created_at > {LAUNCH} AND j.score IS NOT NULL AND NOT isnan(j.score)""",
+    ["created_month"],
+    ["rows", "precision", "recall", "f1score", "auc_pr", "auc_roc", "fraud_rate", "avg_score", "false_positive_rate"],
+) + ")"
+
+_PAIRS = [("retired", "old"), ("retired", "new"), ("old", "new")]
+MODEL_VERSION_COMPARISON_SQL = (
+    "WITH found AS ("
+    + _metrics_query(
+        " UNION ALL ".join(
+            f"SELECT '{a}' AS va, '{b}' AS vb, {side} AS side, b.suspected_fraud, j.score_{v} AS score_5, 0 AS loan_amount,"
+            f" CASE WHEN (j.score_{a} > 0.05) <> (j.score_{b} > 0.05) THEN 1 ELSE 0 END AS prediction"
+            f" FROM base b JOIN ({JSON_SCORES_SQL}) j ON j.decision_id = b.decision_id"
+            f" WHERE NOT isnan(j.score_{a}) AND NOT isnan(j.score_{b})"
+            for a, b in _PAIRS
+            for side, v in enumerate((a, b))
+        ),
+        ["va", "vb", "side"], ["rows", "positives", "tp", "fp", "auc_roc", "auc_pr"], order=False,
+    )
+    + f""")
+SELECT p.a AS version_a, p.b AS version_b, coalesce(x.rows, 0) AS loans, coalesce(x.positives, 0) AS positives,
+  x.auc_roc AS auc_roc_a, y.auc_roc AS auc_roc_b, x.auc_pr AS auc_pr_a, y.auc_pr AS auc_pr_b,
+  coalesce(x.tp + x.fp, 0) AS disagreements
+FROM (VALUES {", ".join(map(str, _PAIRS))}) p(a, b)
+LEFT JOIN found x ON x.va = p.a AND x.vb = p.b AND x.side = 0
+LEFT JOIN found y ON y.va = p.a AND y.vb = p.b AND y.side = 1"""
+)
+
+CHANGE_DRIVERS_SQL = (
+    _with(
+        base_ctes(),
+        f"""
+recent AS (
+  SELECT *, (created_date >= {AS_OF} - INTERVAL 30 DAY)::INTEGER AS late FROM scored
+  WHERE created_date >= {AS_OF} - INTERVAL 60 DAY AND created_date < {AS_OF}),
+entries AS ("""
+        + " UNION ALL ".join(
+            f"SELECT '{m}' AS metric, '{d}' AS dimension, CAST({d} AS VARCHAR) AS segment, late, ({x})::DOUBLE AS x FROM recent"
+            for d in ("product_type", "state", "payment_method", "status", "issued")
+            for m, x in (
+                ("fraud_rate", "suspected_fraud"), ("avg_score", "score_5"),
+                ("fraudmissed_rate", "suspected_fraud * (1 - prediction)"),
+            )
+        )
+        + """),
+whole AS (
+  SELECT metric, dimension, count(*) FILTER (late = 0) AS n0, count(*) FILTER (late = 1) AS n1,
+         avg(x) FILTER (late = 0) AS v0, avg(x) FILTER (late = 1) AS v1 FROM entries GROUP BY ALL),
+parts AS (
+  SELECT metric, dimension, segment, count(*) FILTER (late = 0) AS n0, count(*) FILTER (late = 1) AS n1,
+         coalesce(avg(x) FILTER (late = 0), avg(x)) AS v0, coalesce(avg(x) FILTER (late = 1), avg(x)) AS v1
+  FROM entries GROUP BY ALL)""",
+    )
+    + """SELECT p.metric, p.dimension, p.segment,
+  (p.n0 / nullif(w.n0, 0) + p.n1 / nullif(w.n1, 0)) / 2 * (p.v1 - p.v0) AS within_change,
+  (p.n1 / nullif(w.n1, 0) - p.n0 / nullif(w.n0, 0)) * ((p.v0 + p.v1) / 2 - (w.v0 + w.v1) / 2) AS mix_change
+FROM parts p JOIN whole w USING (metric, dimension)"""
+)
+
+MISSED_FRAUD_WORDS_SQL = (
+    _with(
+        base_ctes(),
+        """
+cases AS (SELECT customer_id, bool_or(prediction = 0) AS missed FROM scored WHERE suspected_fraud = 1 GROUP BY 1),
+notes AS (SELECT customer_id, detail AS t FROM customer_fraud_reasons UNION ALL SELECT customer_id, note FROM confirmed_fraud_logs),
+words AS (SELECT DISTINCT customer_id, unnest(regexp_extract_all(lower(replace(t, 'İ', 'i̇')), '[\\p{L}\\p{M}\\p{Nd}]+')) AS word FROM notes),
+counts AS (
+  SELECT word, count(*) FILTER (missed) AS m, count(*) FILTER (NOT missed) AS c
+  FROM words JOIN cases USING (customer_id) GROUP BY 1),
+totals AS (SELECT count(*) FILTER (missed) AS m, count(*) FILTER (NOT missed) AS c FROM cases)""",
+    )
+    + """SELECT word, x.m AS missed_customers, x.c AS caught_customers,
+  ln((x.m + 0.5) / (t.m - x.m + 0.5)) - ln((x.c + 0.5) / (t.c - x.c + 0.5)) AS log_odds
+FROM counts x, totals t"""
+)
+
+# The isotonic fit at a score is the greatest, over all starts up to it, of the least mean from that
+# start to any end from the score on.
+SCORE_CALIBRATION_SQL = (
+    _with(
+        base_ctes(),
+        f"""
+points AS (
+  SELECT score_5 AS score, count(*) AS loans, sum(suspected_fraud)::BIGINT AS positives FROM scored
+  WHERE loan_id IN (SELECT loan_id FROM ({MATURE_LOANS_SQL})) GROUP BY 1),
+sums AS (SELECT *, sum(loans) OVER (ORDER BY score) AS n, sum(positives) OVER (ORDER BY score) AS p FROM points),
+means AS (
+  SELECT a.score AS first, b.score AS last, (b.p - a.p + a.positives) / (b.n - a.n + a.loans) AS mean
+  FROM sums a JOIN sums b ON b.score >= a.score),
+least_means AS (
+  SELECT last AS score, min(mean) OVER (PARTITION BY first ORDER BY last ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS mean
+  FROM means)""",
+    )
+    + """SELECT p.score, p.loans, p.positives, max(m.mean)::DOUBLE AS fraud_probability
+FROM points p JOIN least_means m USING (score) GROUP BY ALL"""
+)
+
+THRESHOLD_BACKTEST_SQL = (
+    _with(
+        base_ctes(),
+        """
+months AS (SELECT unnest(range(DATE '2018-12-01', DATE '2020-07-01', INTERVAL 1 MONTH))::DATE AS month),
+first_reason AS (SELECT customer_id, min(created_at) AS since FROM customer_fraud_reasons GROUP BY 1),
+seen AS (
+  SELECT m.month, b.loan_id, b.customer_id, d.id
+  FROM months m JOIN base b ON b.created_date < m.month - INTERVAL 60 DAY
+  JOIN dec d ON d.customer_application_id = b.customer_application_id
+    AND d.created_at >= b.created_date AND d.created_at < m.month
+  QUALIFY row_number() OVER (PARTITION BY m.month, b.loan_id ORDER BY d.created_at DESC, d.id DESC) = 1),"""
+        + f"""
+past AS (
+  SELECT s.month, j.score, coalesce(r.since < s.month, FALSE)::INTEGER AS y
+  FROM seen s JOIN ({JSON_SCORES_SQL}) j ON j.decision_id = s.id
+  LEFT JOIN first_reason r ON r.customer_id = s.customer_id
+  WHERE j.score IS NOT NULL AND NOT isnan(j.score)),"""
+        + """
+tried AS (
+  SELECT month, k, sum(y) AS frauds,
+         2 * sum(y) FILTER (score > k / 100) / (sum(y) + count(*) FILTER (score > k / 100)) AS f1
+  FROM past, range(1, 100) ks(k) GROUP BY ALL),
+best AS (
+  SELECT month, k FROM tried WHERE frauds > 0
+  QUALIFY row_number() OVER (PARTITION BY month ORDER BY coalesce(f1, 0) DESC, k) = 1),
+judged AS (
+  SELECT m.month, coalesce(b.k, 5) / 100 AS threshold, s.suspected_fraud AS y, s.score_5 AS score
+  FROM months m JOIN scored s ON date_trunc('month', s.created_date) = m.month LEFT JOIN best b ON b.month = m.month)""",
+    )
+    + """SELECT month, threshold, count(*) AS loans,
+  coalesce(sum(y) FILTER (score > threshold) / nullif(count(*) FILTER (score > threshold), 0), 0) AS precision,
+  coalesce(coalesce(sum(y) FILTER (score > threshold), 0) / nullif(sum(y), 0), 0) AS recall,
+  coalesce(2 * sum(y) FILTER (score > threshold) / nullif(sum(y) + count(*) FILTER (score > threshold), 0), 0) AS f1score,
+  coalesce(2 * sum(y) FILTER (score > 0.05) / nullif(sum(y) + count(*) FILTER (score > 0.05), 0), 0) AS f1score_fixed
+FROM judged GROUP BY ALL ORDER BY month"""
+)
+
 EXPECTED_SQL = {
     "base_table": BASE_TABLE_SQL,
     "base_table_log_duplicates": BASE_TABLE_LOG_DUPLICATES_SQL,
@@ -719,4 +864,10 @@ EXPECTED_SQL = {
     "missed_fraud_cases": MISSED_FRAUD_CASES_SQL,
     "label_maturity_curve": LABEL_MATURITY_CURVE_SQL,
     "weekly_score_psi": WEEKLY_SCORE_PSI_SQL,
+    "missed_fraud_words": MISSED_FRAUD_WORDS_SQL,
+    "decision_outcome_metrics": DECISION_OUTCOME_METRICS_SQL,
+    "model_version_comparison": MODEL_VERSION_COMPARISON_SQL,
+    "change_drivers": CHANGE_DRIVERS_SQL,
+    "score_calibration": SCORE_CALIBRATION_SQL,
+    "threshold_backtest": THRESHOLD_BACKTEST_SQL,
 }
