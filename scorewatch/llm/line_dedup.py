@@ -126,10 +126,11 @@ def repeated_lines(hashes: DataFrame, min_docs: int) -> DataFrame:
     order = ["high", "low", F.desc("doc")]
     ranges = hashes.repartitionByRange(*order).sortWithinPartitions(*order, "line")
     found = stored(ranges.mapInArrow(scan, "high long, low long, doc long, line long, docs long"))
-    # At most two reports a range.
+    # At most two reports a range, so they are broadcast, and a line in very many documents stays
+    # spread over tasks.
     reports = found.where("docs IS NOT NULL").groupBy("high", "low").agg(F.sum("docs").alias("n"), F.max("doc").alias("first"))
     undecided = found.where("docs IS NULL AND high IS NOT NULL").select("high", "low", "doc", "line")
-    more = undecided.join(reports.where(F.col("n") >= min_docs), ["high", "low"]).where("doc != first")
+    more = undecided.join(F.broadcast(reports.where(F.col("n") >= min_docs)), ["high", "low"]).where("doc != first")
     return found.where("high IS NULL").select("doc", "line").union(more.select("doc", "line"))
 
 
