@@ -60,20 +60,24 @@ def resolve_revisits(captures: DataFrame, block: str = "day") -> DataFrame:
             F.coalesce("is_revisit", F.lit(False)).alias("is_revisit"), lower_names(F.col("headers")).alias("headers"),
         ).withColumn("block", F.date_trunc(block, "captured_at"))
     )
+    # Rows without a URL or time can't meet a response, and would all share one window.
+    can_meet = F.col("url_key").isNotNull() & F.col("captured_at").isNotNull()
+    placed, unplaced = rows.where(can_meet), rows.where(~can_meet & F.col("is_revisit"))
     full = F.when(~F.col("is_revisit"), response)
     inside = Window.partitionBy("url_key", "block").orderBy("captured_at", "record_id").rowsBetween(Window.unboundedPreceding, -1)
-    seen = rows.withColumn("found", F.last(full, ignorenulls=True).over(inside)).where("is_revisit")
+    seen = placed.withColumn("found", F.last(full, ignorenulls=True).over(inside)).where("is_revisit")
 
-    blocks = rows.groupBy("url_key", "block").agg(F.max_by(full, F.when(~F.col("is_revisit"), when)).alias("last"))
+    blocks = placed.groupBy("url_key", "block").agg(F.max_by(full, F.when(~F.col("is_revisit"), when)).alias("last"))
     across = Window.partitionBy("url_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = stored(blocks.withColumn("carried", F.last("last", ignorenulls=True).over(across)).select("url_key", "block", "carried"))
-    known = seen.join(carried, ["url_key", "block"], "left").withColumn("found", F.coalesce("found", "carried"))
+    known = seen.join(carried, ["url_key", "block"], "left").withColumn("found", F.coalesce("found", "carried")).drop("carried")
+    known = known.unionByName(unplaced, allowMissingColumns=True)
 
     tag = lambda headers: F.regexp_replace(headers["etag"], "^W/", "")
     own, theirs = F.col("headers"), F.col("found.headers")
     same = F.coalesce(tag(own) == tag(theirs), own["last-modified"] == theirs["last-modified"])
     status = (
-        F.when(F.col("found").isNull() | F.col("url_key").isNull() | F.col("captured_at").isNull(), "no earlier response")
+        F.when(F.col("found").isNull(), "no earlier response")
         .when(same.isNull(), "no validator").when(same, "resolved").otherwise("validator differs")
     )
     update = F.map_filter(own, lambda name, _: ~name.isin(*NOT_MERGED))
