@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.skew import hot_keys, salted_join
 from .text import stored
 
 WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
@@ -97,6 +98,12 @@ WORD_AT = {w: i for i, w in enumerate(WORDS)}
 # Every text and notice has one of these, so that other files need no comparison with them.
 CUE = re.compile("licen[cs]e|permission|redistribut|software")
 
+# A machine-readable statement: licence identifiers, joined by operators and grouped by brackets.
+_NAMED = r"\(* *[A-Za-z0-9][A-Za-z0-9.+:-]*(?: *\))*"
+SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_NAMED}(?: +(?:AND|OR|WITH) +{_NAMED})*)")
+# Values that say that nothing is stated.
+NOT_STATED = ("NONE", "NOASSERTION")
+
 # Names of files whose licence holds for their directory and everything below it; not source code.
 LICENCE_FILE = (
     r"(?i)(^|/)(licen[cs]e|copying|unlicense)"
@@ -123,6 +130,20 @@ def term_weights(files: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log((1 + totals[-1]) / (1 + totals[:-1])) + 1
 
 
+def spdx_expression(text: str) -> str | None:
+    """The licence expression that a file's SPDX tags give; several tags hold together."""
+    found = []
+    for expression in SPDX.findall(text):
+        while expression.count(")") > expression.count("("):  # closes a bracket before the tag
+            expression = expression[: expression.rindex(")")].rstrip()
+        whole = expression.count("(") == expression.count(")")
+        if whole and expression not in NOT_STATED and expression not in found:
+            found.append(expression)
+    if len(found) > 1:
+        found = [f"({e})" if " OR " in e else e for e in found]
+    return " AND ".join(found) or None
+
+
 def kin(name: str, words: list[str]) -> str:
     """Tells apart licences whose texts differ in a few passages only."""
     text = " ".join(words)
@@ -141,11 +162,12 @@ def kin(name: str, words: list[str]) -> str:
 class Matcher:
     """Compares files with all templates by the cosine of their TF-IDF vectors."""
 
-    def __init__(self, weights: np.ndarray):
+    def __init__(self, weights: np.ndarray, min_score: float):
+        self.min_score = min_score
         self.weights = weights[: len(TERMS)]
         self.statements = np.stack([self.vector(WORD.findall(text.lower())) for _, text in STATEMENTS])
         self.pair_weights = np.array([weights[WORD_AT[a]] * weights[WORD_AT[b]] for a, b in PAIRS])
-        self.whole = [[(name, len(p), self.pair_vector(np.array([PAIR_AT[x] for x in p]))) for name, p in kind] for kind in WHOLE]
+        self.whole = [[self.template(name, np.array([PAIR_AT[x] for x in p])) for name, p in kind] for kind in WHOLE]
 
     def vector(self, words: list[str]) -> np.ndarray:
         out = np.zeros(len(TERMS))
@@ -159,6 +181,12 @@ class Matcher:
         out = np.bincount(at, minlength=len(PAIRS) + 1)[:-1] * self.pair_weights
         return out / (np.linalg.norm(out) or 1)
 
+    def template(self, name: str, at: np.ndarray) -> tuple[str, int, np.ndarray, int]:
+        """Name, length, vector, and the fewest pairs that can reach ``min_score``: the heaviest ones."""
+        vector = self.pair_vector(at)
+        reached = np.cumsum(np.sort(vector**2)[::-1])
+        return name, len(at), vector, int(np.searchsorted(reached, self.min_score**2 - 1e-9)) + 1
+
     def passage(self, at: np.ndarray, length: int, template: np.ndarray) -> tuple[float, int]:
         """The similarity and the start of the passage of a template's length that is most like it."""
         start = 0
@@ -167,19 +195,21 @@ class Matcher:
             start = int((sums[length:] - sums[:-length]).argmax())
         return float(self.pair_vector(at[start : start + length]) @ template), start
 
-    def best(self, text: str, min_score: float) -> tuple[str | None, float]:
+    def best(self, text: str) -> tuple[str | None, float]:
         """The licence that a file states, or None, and the similarity.
 
-        A whole licence text counts before a header, and a header before a single line.
+        SPDX tags count first, then a whole licence text, a header, and last a single line.
         """
-        text = text.lower()
+        if tagged := spdx_expression(text):
+            return tagged, 1.0
+        text, min_score = text.lower(), self.min_score
         lines = [WORD.findall(line) for line in text.split("\n")]
         words = [w for line in lines for w in line]
         most = 0.0
         if CUE.search(text):
             at = np.array([PAIR_AT.get(p, len(PAIRS)) for p in pairwise(words)], np.int64)
             for kind, templates in zip((TEXTS, NOTICES), self.whole):
-                found = [(*self.passage(at, n, t), n, name) for name, n, t in templates if 2 * len(at) >= n]
+                found = [(*self.passage(at, n, t), n, name) for name, n, t, fewest in templates if len(at) >= fewest]
                 score, start, n, name = max(found, default=(0.0, 0, 0, ""))
                 if score >= min_score:
                     return kin(name, words[start : start + n + 1]) if kind is TEXTS else name, score
@@ -202,9 +232,9 @@ def own_licenses(files: DataFrame, min_score: float, path_col: str, text_col: st
     weights = term_weights(files, text_col)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(weights)
+        matcher = Matcher(weights, min_score)
         for batch in batches:
-            found = [matcher.best(t.as_py() or "", min_score) for t in batch.column(1)]
+            found = [matcher.best(t.as_py() or "") for t in batch.column(1)]
             names = pa.array([name for name, _ in found], pa.string())
             yield pa.record_batch([batch.column(0), names, pa.array([s for _, s in found], pa.float64())], ["path", "own", "score"])
 
@@ -215,12 +245,13 @@ def own_licenses(files: DataFrame, min_score: float, path_col: str, text_col: st
 def scan_licenses(files: DataFrame, min_score: float = 0.8, path_col: str = "path", text_col: str = "text") -> DataFrame:
     """``path``, ``license``, ``score`` and ``inherited_from`` of every file.
 
-    A file has the licence of its own notice or else that of the licence file in the nearest
-    directory above it; ``inherited_from`` is that directory, the root being the empty string.  Of
-    several licence files in a directory the best match counts, then the first name.  A licence file
-    that matches nothing is ``LicenseRef-unknown``, and so is what inherits from it.  Files without
-    any, and with a NULL path, get a NULL licence unless they state one.  Repeated rows all stay,
-    and an empty table gives no rows.
+    A file has the licence of its SPDX tags (an expression such as ``MIT OR Apache-2.0``), of its own
+    notice or else that of the licence file in the nearest directory above it; ``inherited_from`` is
+    that directory, the root being the empty string.  Of several licence files in a directory the best
+    match counts, then the first name.  A licence file that matches nothing is ``LicenseRef-unknown``,
+    and so is what inherits from it.  Files without any, and with a NULL path, get a NULL licence
+    unless they state one.  A NULL or empty text states nothing, and texts are read whole.  Repeated
+    rows all stay, and an empty table gives no rows.
     """
     directory = F.regexp_replace(F.concat(F.lit("/"), F.col("path")), "/[^/]*$", "")
     own = F.coalesce("own", F.when(F.col("path").rlike(LICENCE_FILE), UNKNOWN))
@@ -232,7 +263,9 @@ def scan_licenses(files: DataFrame, min_score: float = 0.8, path_col: str = "pat
     parts = F.split("directory", "/")
     ancestors = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     above = found.select("directory").where("directory IS NOT NULL").distinct().withColumn("above", F.explode(ancestors))
-    nearest = above.join(licensed, "above").groupBy("directory").agg(F.max(F.struct(F.length("above"), "above", "license")).alias("near"))
+    # A top directory is above very many others.
+    hot = hot_keys(above.groupBy("above").count(), "above")
+    nearest = salted_join(above, licensed, "above", hot, row_id="directory").groupBy("directory").agg(F.max(F.struct(F.length("above"), "above", "license")).alias("near"))
     joined = found.join(stored(nearest), "directory", "left")
     inherits = F.col("own").isNull()
     return joined.select(

@@ -1,5 +1,6 @@
 """Whole licence texts, headers of source files, and licence files that nobody knows."""
 
+from hashlib import md5
 from textwrap import fill
 
 from scorewatch.llm.licenses import NOTICES, TEXTS, scan_licenses
@@ -31,3 +32,19 @@ def test_unrecognised_licence_files_stop_inheritance(spark):
         "odd/COPYING": ("LicenseRef-unknown", None), "odd/deep/c.py": ("LicenseRef-unknown", "odd"),
         "own/d.py": ("LicenseRef-proprietary", None),
     }
+
+
+def test_spdx_tags_count_before_similarity(spark):
+    tag = "SPDX-License-" + "Identifier:"
+    rows = {
+        f"# {tag} MIT\n{CODE}": "MIT",
+        f"/* {tag} (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */\n": "(GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause",
+        f"// ({tag} Apache-2.0)\n": "Apache-2.0",
+        f"<!-- {tag} MIT -->\n# {tag} CC0-1.0 OR ISC\n# {tag} MIT\n": "MIT AND (CC0-1.0 OR ISC)",
+        f"# {tag} NOASSERTION\n# Released under the MIT License\n": "MIT",
+        f"# {tag} <id> goes here\n": None,
+        f"# {tag} (MIT OR\n": None,
+    }
+    name = lambda text: md5(text.encode()).hexdigest()
+    found = scan_licenses(spark.createDataFrame([(name(t), t) for t in rows], "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {name(t): licence for t, licence in rows.items()}
