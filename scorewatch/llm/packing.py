@@ -22,6 +22,8 @@ from .text import CHUNKS, split_punctuation
 
 # Distinct chunks remembered per Python worker, about 200 bytes each.
 REMEMBERED_CHUNKS = 700_000
+# Longer chunks, such as whole passages in scripts without spaces, seldom come back.
+LONGEST_REMEMBERED = 64
 
 
 class ChunkIds(dict):
@@ -41,7 +43,8 @@ class ChunkIds(dict):
             ids = self[word] + self[signs]
         else:
             ids = array("I", self._encode(chunk, add_special_tokens=False).ids).tobytes()
-        self[chunk] = ids
+        if len(chunk) <= LONGEST_REMEMBERED:
+            self[chunk] = ids
         return ids
 
     def of(self, text: str) -> bytes:
