@@ -33,11 +33,13 @@ def parse_scores(text: Column) -> Column:
     return F.when(element.isNotNull(), F.try_variant_get(field, "$.value", "variant"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True for a valid JSON object, false for other non-NULL text, NULL for NULL."""
-    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(
-        parse_scores(text).isNotNull() & text.rlike(OBJECT_START)
-    )
+def is_json_object(text: Column, parsed: Column | None = None) -> Column:
+    """True for a valid JSON object, false for other non-NULL text, NULL for NULL.
+
+    ``parsed`` may name a column that holds :func:`parse_scores` of the text, to save parsing again.
+    """
+    parsed = parse_scores(text) if parsed is None else parsed
+    return F.when(text.isNull(), F.lit(None).cast("boolean")).otherwise(parsed.isNotNull() & text.rlike(OBJECT_START))
 
 
 def _key_path(key: str, *fields: str) -> str:

@@ -384,11 +384,11 @@ def baseline_series_trial(spark: SparkSession, root: str) -> DataFrame:
 def metric_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per metric: the launch baseline value, the last-30-days value and their absolute difference."""
     config = fraud_config()
-    scored = _scored(spark, root, config)
+    last30 = [p for p in config.periods if p.name == "last30"]
+    scored = reports.rows_of_periods(_scored(spark, root, config), config, [config.baseline, *last30])
     cells = reports.day_cells(scored, config)
     base = reports.baseline_values(scored, config, cells=cells)
-    comparison = reports.compare_periods(scored, config, column_order=PERIOD_COLUMNS, cells=cells)
-    return reports.metric_drift(base, comparison)
+    return reports.metric_drift(base, reports.compare_periods(scored, config, last30, cells=cells))
 
 
 def weekly_vs_baseline(spark: SparkSession, root: str) -> DataFrame:

@@ -59,7 +59,7 @@ def decision_quality(decisions: DataFrame, config: MonitorConfig) -> DataFrame:
     has_current_key = reduce(Column.__or__, (S.has_key(v, key) for key in config.score_keys))
     quality = (
         F.when(text.isNull(), "null_text")
-        .when(~S.is_json_object(text), "invalid_json")
+        .when(~S.is_json_object(text, v), "invalid_json")
         .when(~has_current_key, "no_current_key")
         .when(F.isnan(score), "nan")
         .when(S.is_finite(score), "usable")
@@ -90,8 +90,9 @@ def score_key_usage(decisions: DataFrame) -> DataFrame:
             S.is_finite(S.text_to_score(F.try_variant_get(e.value, "$.score", "string"))).alias("numeric"),
         ),
     )
-    # Copies of a decision are removed after parsing: keys are shuffled, not JSON text.
-    d = decisions.where(S.is_json_object(F.col("model_scores"))).select(
+    # Text that isn't a JSON object has no entries, so it drops out here.  Copies of a decision are
+    # removed after parsing: keys are shuffled, not JSON text.
+    d = decisions.select(
         "id", week_start(F.col("created_at")).alias("decision_week"), F.explode(entries).alias("e")
     )
     return (

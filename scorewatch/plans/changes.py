@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..config import MonitorConfig, Period
 from ..operators.metrics import Roles, evaluate
 from .analysis import SEGMENT_DIMENSIONS, segment_entries
-from .reports import dated, tag_periods
+from .reports import dated, rows_of_periods, tag_periods
 
 # Means over loans, so that a period's value is the mean of its segments' values by size.
 MEAN_METRICS = ("fraud_rate", "avg_score", "fraudmissed_rate")
@@ -27,7 +27,8 @@ def change_drivers(
     segment that is missing in one period has no change within.  If a period holds no loan at all,
     both are NULL.
     """
-    tagged = tag_periods(dated(scored, config), config, [later, earlier])
+    recent = rows_of_periods(scored, config, [later, earlier])
+    tagged = tag_periods(dated(recent, config), config, [later, earlier])
     keep = [config.label, config.prediction, config.score, config.amount, "period"]
     spread = tagged.select(*keep, F.inline(segment_entries(dimensions)))
     found = evaluate(spread, ["dimension", "segment", "period"], ["rows", *metrics], Roles.of(config))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import REPORT_METRICS, MonitorConfig, Period
 from ..operators.metrics import CELL_SUMS, Roles, evaluate_cells, rollup_cells, score_cells
 from ..session import materialize
-from .reports import dated, tag_periods
+from .reports import dated, rows_of_periods, tag_periods
 
 # With so many resamples the 2.5% quantile found is one between 1% and 4%, by more than four
 # standard errors.
@@ -54,7 +54,8 @@ def change_intervals(
 
     All are NULL where the metric is undefined in one of the periods.
     """
-    tagged = tag_periods(dated(scored, config), config, [later, earlier])
+    recent = rows_of_periods(scored, config, [later, earlier])
+    tagged = tag_periods(dated(recent, config), config, [later, earlier])
     cells = materialize(score_cells(tagged, [customer, "period"], Roles.of(config)))
     weight = F.col("copies").cast("decimal(3,0)")
     weighted = resampled(cells, customer, resamples).select(

@@ -38,10 +38,12 @@ def days_until(late: str) -> Column:
 def missed_fraud_cases(scored: DataFrame, sources: Sources, config: MonitorConfig) -> DataFrame:
     """Fraud loans that the model let through, each with its customer's first fraud reason and the
     highest score that any decision gave to its application."""
-    missed = scored.where((F.col(config.label) == 1) & (F.col(config.prediction) == 0))
+    missed = materialize(scored.where((F.col(config.label) == 1) & (F.col(config.prediction) == 0)))
     score = F.col("score")
+    # Few loans are missed, so only their applications' decisions are parsed.
+    decisions = sources["fraud_decisions"].select("customer_application_id", "model_scores")
     highest = (
-        with_scores(sources["fraud_decisions"].select("customer_application_id", "model_scores"), config)
+        with_scores(decisions.join(missed, "customer_application_id", "left_semi"), config)
         .where(S.is_usable(score))
         .groupBy("customer_application_id")
         .agg(F.max(score).alias("highest_score"))

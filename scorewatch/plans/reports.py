@@ -14,6 +14,7 @@ materialised table, see :func:`scorewatch.session.materialize`.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,6 +104,21 @@ def in_period(period: Period, config: MonitorConfig, seen: Column | None) -> Col
     return lo if end is None else lo & (day < end)
 
 
+def rows_of_periods(scored: DataFrame, config: MonitorConfig, periods: Sequence[Period]) -> DataFrame:
+    """The scored rows from the days of ``periods``, so that other days are never read.
+
+    Where a period starts or ends with the first scored row, all rows are needed to find that.
+    """
+    if _needs_first_seen(periods):
+        return scored
+    t, spans = F.col(config.event_time), []
+    for period in periods:
+        start, end = period_bounds(period, config, None)
+        after = t >= midnight(start)
+        spans.append(after if end is None else after & (t < midnight(end)))
+    return scored.where(reduce(Column.__or__, spans))
+
+
 def _needs_first_seen(periods: Sequence[Period]) -> bool:
     return any(
         p.start[0] == FIRST_SEEN or (p.end is not None and p.end[0] == FIRST_SEEN) for p in periods
@@ -142,7 +158,7 @@ def compare_periods(
     ``cells`` may pass day cells already built from ``scored`` (see :func:`day_cells`).
     """
     periods = list(periods or config.periods)
-    cells = cells if cells is not None else day_cells(scored, config, roles)
+    cells = cells if cells is not None else day_cells(rows_of_periods(scored, config, periods), config, roles)
     by_period = period_metrics(cells, config, periods, metrics)
     names = list(column_order or sorted(p.name for p in periods))
     # A global aggregate always yields one row, so every metric row exists even when a

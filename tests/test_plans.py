@@ -2,6 +2,8 @@
 
 from compare import data_dir
 from scorewatch import jobs
+from scorewatch.plans import base, reports
+from scorewatch.sources.tables import read_sources
 
 
 def plan_text(df) -> str:
@@ -13,6 +15,15 @@ def test_launch_filter_is_pushed_into_the_loan_scan(spark):
     assert "PushedFilters: [IsNotNull(created_date), GreaterThan(created_date," in text
 
 
+def test_only_loans_of_the_compared_periods_are_read(spark):
+    config = jobs.fraud_config()
+    scored = base.scored_loans(read_sources(spark, data_dir("odd")), config)
+    recent = [p for p in config.periods if p.name != "overall"]
+    text = plan_text(reports.rows_of_periods(scored, config, recent))
+    assert "GreaterThan(created_date,2018-09-15T00:00), Or(And(GreaterThanOrEqual(c" in text
+    assert reports.rows_of_periods(scored, config, config.periods) is scored
+
+
 def test_old_decisions_are_not_read(spark):
     for job in (jobs.base_table, jobs.scored_table, jobs.latest_decision):
         text = plan_text(job(spark, data_dir("odd")))
