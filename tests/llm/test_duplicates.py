@@ -5,12 +5,13 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from scorewatch.llm import simhash
+from scorewatch.llm import exact_dedup, simhash
 from scorewatch.llm.components import connected_components
-from scorewatch.llm.exact_dedup import exact_duplicates
+from scorewatch.llm.exact_dedup import add_batch, exact_duplicates
 from scorewatch.llm.line_dedup import apply_bitmaps, keep_bitmaps
 
 SCHEMA = "doc_id long, text string, seen int, line int, fingerprint int"
@@ -31,6 +32,36 @@ def test_exact_duplicates_even_if_digests_clash(spark):
     assert exact_duplicates(df.limit(0)).count() == 0
 
 
+def test_batches_on_one_state_equal_one_run(spark, workdir, monkeypatch):
+    batches = {
+        "monday": [(5, "a b"), (6, "c d"), (7, None), (8, "a  b")],
+        "tuesday": [(3, "a b"), (9, "x y"), (10, "c d"), (11, "x y"), (12, "long text"), (13, "long text")],
+        "friday": [(1, "x\ty"), (14, ""), (None, "c d"), (15, "z z"), (2, "z z")],
+    }
+    # All texts of one length share this digest, in one batch and across batches.
+    weak = lambda text: F.lpad(F.length(text).cast("string"), 8, "0").cast("binary")
+    for name, rows in batches.items():
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{workdir}/new files/{name}")
+    tables = {name: spark.read.parquet(f"{workdir}/new files/{name}") for name in batches}
+    columns = ("doc_id", "keep_id", "group_size", "kept")
+    for kind, digest in (("weak", weak), ("strong", exact_dedup.sha256)):
+        state = f"{workdir}/{kind}"
+        add_batch(tables["monday"], "monday", state, digest=digest)
+        with monkeypatch.context() as patch:  # stops once the new digests are written
+            unequal = exact_dedup.with_exact_keys
+            def then_stop(*tables):
+                patch.setattr(exact_dedup, "first_seen", None)
+                return unequal(*tables)
+            patch.setattr(exact_dedup, "with_exact_keys", then_stop)
+            with pytest.raises(TypeError):
+                add_batch(tables["tuesday"], "tuesday", state, digest=digest)
+        for name in ("friday", "tuesday", "friday"):
+            found = add_batch(tables[name], name, state, digest=digest)
+        wanted = exact_duplicates(spark.read.parquet(*(f"{workdir}/new files/{name}" for name in batches)))
+        assert sorted(map(str, found.select(*columns).collect())) == sorted(map(str, wanted.select(*columns).collect()))
+        assert {r.batch: r["count"] for r in found.groupBy("batch").count().collect()} == {n: len(r) for n, r in batches.items()}
+
+
 def brute_lines(rows, min_chars, min_docs):
     key = lambda line: line.strip(" \t\n\r\x0b\x0c").translate({c: c + 32 for c in range(65, 91)})
     holders = defaultdict(set)
