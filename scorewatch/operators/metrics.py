@@ -281,10 +281,11 @@ def evaluate_cells(
         )
     else:
         agg = cells.groupBy(*by).agg(*_resum(names))
-    return _finish(agg, by, metrics)
+    return metrics_of_sums(agg, by, metrics)
 
 
-def _finish(agg: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+def metrics_of_sums(agg: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """The metrics of each row of ``agg``, which holds the sums of one group of ``by``."""
     n = F.col("_tp") + F.col("_fp") + F.col("_fn") + F.col("_tn")
     # A global aggregate over no rows still yields one row: counts of zero and undefined ratios.
     cols = [
@@ -310,7 +311,7 @@ def evaluate(
         return evaluate_cells(score_cells(df, by, roles), by, metrics)
     sums = _row_sums(roles)
     agg = df.groupBy(*by).agg(*[v.alias(k) for k, v in sums.items()])
-    return _finish(agg, by, metrics)
+    return metrics_of_sums(agg, by, metrics)
 
 
 def curve_points(df: DataFrame, roles: Roles) -> DataFrame:

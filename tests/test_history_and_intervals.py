@@ -7,7 +7,7 @@ import numpy as np
 from compare import data_dir, diff_rows
 from scorewatch import jobs
 from scorewatch.config import MonitorConfig, Period
-from scorewatch.plans import base, history, reports
+from scorewatch.plans import base, history, intervals, reports
 from scorewatch.plans.intervals import change_intervals
 from scorewatch.sources.tables import BASE_TABLES, Sources, read_sources
 
@@ -78,6 +78,42 @@ def test_intervals_match_brute_force_resampling(spark):
         assert low[0] <= got.lower <= low[1] and high[0] <= got.upper <= high[1]
 
 
+def test_every_resample_is_ranked_exactly_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(intervals, "CELLS_PER_RANGE", 20)
+    draw = np.random.default_rng(5)
+    # Made-up customers; a third of them share one score, which fills several ranges.
+    cells = [
+        (period, int(draw.integers(-(2**62), 2**62)), 0.25 if i % 3 == 0 else round(float(draw.random()), 2), int(draw.random() < 0.3))
+        for period in ("earlier", "later")
+        for i in range(200)
+    ]
+    df = spark.createDataFrame(cells, "period string, _key long, _s double, _pos long").selectExpr(
+        "*", "1 - _pos AS _neg", "IF(_s > 0.5, _pos, 0) AS _tp", "IF(_s > 0.5, 1 - _pos, 0) AS _fp", "IF(_s > 0.5, 0, _pos) AS _fn",
+        "IF(_s > 0.5, 0, 1 - _pos) AS _tn", "_s AS _sum_s", "CAST(NULL AS DOUBLE) AS _sum_large_s",
+    )
+    dealt = intervals.with_pieces(df).groupBy("period", "_b", "_piece").count().collect()
+    assert max(r["count"] for r in dealt) <= 2 * 20
+    found = intervals.resampled_metrics(df, ["n", "avg_score", "auc_roc", "auc_pr"], 10).collect()
+    assert len(found) == 20
+    for r in found:
+        mine = [c for c in cells if c[0] == r.period]
+        s, y = np.array([c[2] for c in mine]), np.array([c[3] for c in mine])
+        w = intervals.copies(np.array([c[1] for c in mine]), 0, 10)[:, r.resample]
+        pos, neg = w * y, w * (1 - y)
+        roc = (pos[:, None] * neg * ((s[:, None] > s) + 0.5 * (s[:, None] == s))).sum() / (pos.sum() * neg.sum())
+        over = s[:, None] <= s
+        pr = sum(p * (over[i] @ pos) / (over[i] @ w) for i, p in enumerate(pos) if p) / pos.sum()
+        assert np.allclose([r.n, r.avg_score, r.auc_roc, r.auc_pr], [w.sum(), w @ s / w.sum(), roc, pr], atol=1e-12)
+
+
+def test_customers_are_drawn_as_with_replacement():
+    drawn = intervals.copies(np.arange(2000), 0, 1000)
+    shares = [float((drawn == k).mean()) for k in range(4)]
+    assert np.allclose(shares, [0.3679, 0.3679, 0.1839, 0.0613], atol=0.002)
+    assert np.array_equal(intervals.copies(np.arange(2000), 100, 10), drawn[:, 100:110])
+    assert abs(np.corrcoef(drawn[:, :8].T) - np.eye(8)).max() < 0.12
+
+
 def test_no_interval_without_rows(spark):
     config = MonitorConfig(as_of=dt.date(2020, 3, 1))
     df = base.scored_loans(read_sources(spark, data_dir("odd")), config).limit(0)
