@@ -98,11 +98,15 @@ class Upkeep:
             self.update_base(changes, weeks)
             self.update_report(changes, weeks, batch)
 
+    def first_loans(self, batch: int) -> bool:
+        """Whether no loan arrived before the batch, so that all loans are touched."""
+        return self.arrived("loans").where(F.col("batch") < batch).isEmpty()
+
     def touched_loans(self, batch: int) -> DataFrame:
         """The loans whose row can differ because of the batch."""
         loans = self.arrived("loans").where(F.col("batch") <= batch)
         found = loans.where(F.col("batch") == batch)
-        if loans.where(F.col("batch") < batch).isEmpty():
+        if self.first_loans(batch):
             return found.drop("batch").distinct()
         for key, tables in (("customer_application_id", APPLICATION_KEYS), ("customer_id", CUSTOMER_KEYS)):
             changed = []
@@ -116,14 +120,20 @@ class Upkeep:
         return found.drop("batch").distinct()
 
     def changed_rows(self, batch: int) -> DataFrame:
-        """Rows that leave the base table (``change`` -1) and rows that enter it (+1)."""
-        loans = materialize(self.touched_loans(batch))
+        """Rows that leave the base table (``change`` -1) and rows that enter it (+1).
+
+        Where all loans are touched, the other tables are taken whole: to look for the rows of touched
+        loans would only add joins, whose sorts all take memory in the same tasks.
+        """
+        loans, everything = materialize(self.touched_loans(batch)), self.first_loans(batch)
         tables = {"loans": loans}
         for key, owners in (("customer_application_id", APPLICATION_KEYS), ("customer_id", CUSTOMER_KEYS)):
             wanted = loans.select(F.col(key).alias("_wanted")).distinct()
             for table, column in owners.items():
                 rows = self.arrived(table).where(F.col("batch") <= batch).drop("batch")
-                tables[table] = rows.join(wanted, rows[column] == wanted["_wanted"], "left_semi").distinct()
+                if not everything:
+                    rows = rows.join(wanted, rows[column] == wanted["_wanted"], "left_semi")
+                tables[table] = rows.distinct()
         columns = B.base_columns(self.config)
         rows = B.base_table(Sources.of(self.spark, **tables), self.config).withColumn("change", F.lit(1))
         if folder_exists(self.spark, f"{self.folder}/base"):

@@ -53,6 +53,23 @@ def test_batches_and_restarts_equal_a_rebuild(spark, workdir, monkeypatch):
     assert diff_rows(rows(base), rows(jobs.base_table(spark, data_dir("odd")))) is None
 
 
+def test_only_later_batches_look_for_the_rows_of_touched_loans(spark, workdir, monkeypatch):
+    root, out, plans = f"{workdir}/source", f"{workdir}/out", []
+    compute = Upkeep.changed_rows
+
+    def noted(self, batch):
+        rows = compute(self, batch)
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(Upkeep, "changed_rows", noted)
+    for part in range(2):
+        land(root, 2, [part])
+        base = jobs.base_table_upsert_into(spark, root, out)
+        assert diff_rows(rows(base), rows(jobs.base_table(spark, root))) is None
+    assert ["LeftSemi" in plan for plan in plans] == [False, True]
+
+
 def test_one_reason_changes_only_its_customers_weeks(spark, workdir):
     root, out = f"{workdir}/source", f"{workdir}/out"
     land(root, 1, [0])
