@@ -12,7 +12,9 @@ inputs are plain shuffles, which an aggregated dimension is not, so the split is
 3. the dimension row of each hot key is repeated once per salt, other rows once;
 4. the join runs on ``(key, salt)``.
 
-The result is the plain join's result; only the partitioning differs.
+The dimension may be as large as the facts, so it is always shuffled, never broadcast: every task
+would hold all of it.  The number of partitions is given, or adaptive execution could merge those of
+a hot key again.  The result is the plain join's result; only the partitioning differs.
 """
 
 from __future__ import annotations
@@ -70,4 +72,6 @@ def salted_join(
         )
         .drop("_hot")
     )
-    return salted_facts.join(spread_dims, [key, "_salt"], how).drop("_salt")
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted_facts = salted_facts.repartition(partitions, key, "_salt")
+    return salted_facts.join(spread_dims.hint("merge"), [key, "_salt"], how).drop("_salt")

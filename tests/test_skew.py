@@ -24,3 +24,11 @@ def test_hot_key_is_spread_and_result_is_unchanged(spark):
     assert spread > 1
     left = salted_join(facts, dims, "k", hot, row_id="fact_id", how="left")
     assert left.count() == facts.count()
+
+
+def test_dimension_is_never_copied_to_every_task(spark):
+    facts = spark.range(1000).select(F.col("id").alias("fact_id"), (F.col("id") % 10).alias("k"))
+    dims = spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    joined = salted_join(facts, dims, "k", hot_keys(facts.groupBy("k").count(), "k", top=1), row_id="fact_id")
+    assert "SortMergeJoin [k" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 1000
